@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 from collections import Counter
 
 import duckdb
@@ -43,18 +44,42 @@ def normalise(value):
     return value
 
 
-def spark_rows(df: DataFrame) -> tuple[list[str], Counter]:
-    return df.columns, Counter(tuple(normalise(v) for v in row) for row in df.collect())
+def json_value(text):
+    """A JSON document as a comparable value; key order and number spelling do not matter."""
+    if text is None:
+        return None
+
+    def canonical(value):
+        if isinstance(value, dict):
+            return tuple(sorted((k, canonical(v)) for k, v in value.items()))
+        if isinstance(value, list):
+            return tuple(canonical(v) for v in value)
+        if isinstance(value, (int, float)) and not isinstance(value, bool):
+            return float(value)
+        return value
+
+    return canonical(json.loads(text))
+
+
+def _row(values, columns, json_columns):
+    return tuple(
+        json_value(v) if c in json_columns else normalise(v) for v, c in zip(values, columns)
+    )
+
+
+def spark_rows(df: DataFrame, json_columns=()) -> tuple[list[str], Counter]:
+    columns = df.columns
+    return columns, Counter(_row(row, columns, json_columns) for row in df.collect())
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], Counter]:
+def duckdb_rows(root: str, sql: str, json_columns=()) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in LANDING_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     result = con.sql(sql)
     columns = list(result.columns)
-    rows = Counter(tuple(normalise(v) for v in row) for row in result.fetchall())
+    rows = Counter(_row(row, columns, json_columns) for row in result.fetchall())
     con.close()
     return columns, rows
 
