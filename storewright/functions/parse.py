@@ -30,25 +30,31 @@ def instant_text(c: Column, source_type: T.DataType | None = None) -> Column:
     """ISO-8601 text to a UTC instant; anything else is NULL.
 
     A column that already holds timestamps is passed through, so the cleaning
-    rules apply unchanged to typed bronze logs.
+    rules apply unchanged to typed bronze logs. Text without an offset gets
+    'Z' appended, so the result never depends on the session time zone.
     """
     if isinstance(source_type, (T.TimestampType, T.TimestampNTZType)):
         return c.cast(T.TimestampType())
     text = c.cast(T.StringType())
-    zoned = F.when(text.rlike(HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    # After the shape check, an offset is a trailing 'Z' or a sign six
+    # characters from the end; plain substring tests avoid a second regex.
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(INSTANT_SHAPE), zoned.try_cast(T.TimestampType()))
 
 
 def number_text(c: Column, source_type: T.DataType | None = None) -> Column:
-    """Number text to a finite double; '', 'NaN', '12d' and '1e999' are NULL."""
+    """Number text to a finite double; '', 'NaN', '12d' and '1e999' are NULL.
+
+    The shape's capture group is empty exactly when the text does not match,
+    and an empty string casts to NULL, so one regex call does both jobs.
+    NaN and infinities fail the ``< inf`` test.
+    """
     if isinstance(source_type, T.NumericType):
         value = c.cast(T.DoubleType())
     else:
-        text = c.cast(T.StringType())
-        core = F.regexp_extract(text, NUMBER_SHAPE, 1)
-        value = F.when(text.rlike(NUMBER_SHAPE), core.try_cast(T.DoubleType()))
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value)
+        value = F.regexp_extract(c.cast(T.StringType()), NUMBER_SHAPE, 1).try_cast(T.DoubleType())
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def truncate_to_long(c: Column) -> Column:

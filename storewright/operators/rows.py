@@ -57,9 +57,22 @@ def _ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Data
     return df.withColumn("_rank", F.row_number().over(window)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], arrival: str = "ingest_seq") -> DataFrame:
-    """Per key, the row that arrived last. NULL keys form one group."""
-    return _ranked(df, keys, [F.col(arrival).desc()])
+def keep_last(
+    df: DataFrame, keys: Sequence[str], arrival: str = "ingest_seq", valid: Column | None = None
+) -> DataFrame:
+    """Per key, the row that arrived last. NULL keys form one group.
+
+    With ``valid``, only valid rows compete: valid rows rank first and an
+    invalid winner is dropped after the ranking. Filtering after the shuffle
+    keeps Spark from pushing the condition below the projection that parses
+    the row, which would evaluate every parse expression twice.
+    """
+    if valid is None:
+        return _ranked(df, keys, [F.col(arrival).desc()])
+    flagged = df.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    window = Window.partitionBy(*keys).orderBy(F.col("_valid").desc(), F.col(arrival).desc())
+    ranked = flagged.withColumn("_rank", F.row_number().over(window))
+    return ranked.filter((F.col("_rank") == 1) & F.col("_valid")).drop("_rank", "_valid")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], arrival: str = "ingest_seq") -> DataFrame:

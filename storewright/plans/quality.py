@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from storewright.plans.silver import (
     achievement_is_valid,
+    by_app,
     parse_achievement_log,
     parse_player_log,
     parse_review_rows,
@@ -34,7 +35,9 @@ def _audit_counts(groups: DataFrame) -> list:
 
 def player_counts_audit(log: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the player-count cleaning."""
-    parsed = parse_player_log(log).withColumn("_valid", F.coalesce(player_count_is_valid(), F.lit(False)))
+    parsed = parse_player_log(by_app(log)).withColumn(
+        "_valid", F.coalesce(player_count_is_valid(), F.lit(False))
+    )
     groups = parsed.groupBy("_valid", "appid", "fetched_at").agg(F.count(F.lit(1)).alias("_rows"))
     return groups.agg(
         *_audit_counts(groups),
@@ -45,7 +48,9 @@ def player_counts_audit(log: DataFrame) -> DataFrame:
 
 def achievements_audit(log: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the achievement cleaning, and the scale rule."""
-    parsed = parse_achievement_log(log).withColumn("_valid", F.coalesce(achievement_is_valid(), F.lit(False)))
+    parsed = parse_achievement_log(log.repartition("appid", "achievement_name")).withColumn(
+        "_valid", F.coalesce(achievement_is_valid(), F.lit(False))
+    )
     groups = parsed.groupBy("_valid", "appid", "achievement_name", "fetched_at").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("percent_value").alias("_max")
     )
@@ -59,7 +64,7 @@ def achievements_audit(log: DataFrame) -> DataFrame:
 
 def reviews_audit(snapshots: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the review cleaning of the newest snapshot."""
-    parsed = parse_review_rows(latest_snapshot(snapshots)).withColumn(
+    parsed = parse_review_rows(by_app(latest_snapshot(snapshots), "source_appid")).withColumn(
         "_valid", F.col("fetched_at").isNotNull()
     )
     groups = parsed.groupBy("_valid", "appid", "fetched_at").agg(

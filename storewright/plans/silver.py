@@ -68,11 +68,24 @@ def valid_player_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def by_app(df: DataFrame, column: str = "appid") -> DataFrame:
+    """Hash-partition raw rows by app before they are parsed.
+
+    Every deduplication key starts with the app, so the keep-last window and
+    later per-app aggregates reuse this partitioning instead of shuffling
+    again; parsing runs after the exchange, spread over all shuffle partitions
+    however few splits the scan has; and a second consumer of the parsed rows
+    (the whole-log percent check) reuses the same exchange instead of
+    rescanning. Rows per app are bounded by its polls, so no partition is hot.
+    """
+    return df.repartition(column)
+
+
 def silver_player_counts(log: DataFrame) -> DataFrame:
     """One observation per (appid, fetched_at instant): the valid row that arrived last."""
-    return keep_last(valid_player_counts(log), ["appid", "fetched_at"]).select(
-        "appid", "fetched_at", "player_count"
-    )
+    parsed = parse_player_log(by_app(log)).withColumn("player_count", truncate_to_long(F.col("count_value")))
+    kept = keep_last(parsed, ["appid", "fetched_at"], valid=player_count_is_valid())
+    return kept.select("appid", "fetched_at", "player_count")
 
 
 def parse_achievement_log(log: DataFrame) -> DataFrame:
@@ -102,31 +115,30 @@ def valid_achievements(log: DataFrame) -> DataFrame:
     return parse_achievement_log(log).filter(achievement_is_valid())
 
 
-def percent_scale_applies(valid: DataFrame) -> Column:
+def percent_scale_applies(parsed: DataFrame) -> Column:
     """True when the greatest valid percent of the whole log is at most 1 (a 0-1 scale).
 
-    It is a scalar subquery: one aggregate over the log, joined to every row
-    as a constant, instead of a window that would gather the log in one task.
+    It is a scalar subquery over the same partitioned, parsed rows as the
+    deduplication. The validity test sits inside the aggregate rather than in
+    a filter, and it also reads ``ingest_seq`` (never NULL), so the subquery
+    needs exactly the columns of the main query: its exchange is then the
+    same exchange, reused, and the log is scanned and parsed once.
     """
-    return F.coalesce(valid.select(F.max("percent_value") <= 1).scalar(), F.lit(False))
+    valid = achievement_is_valid() & F.col("ingest_seq").isNotNull()
+    greatest = F.max(F.when(valid, F.col("percent_value")))
+    return F.coalesce(parsed.select(greatest <= 1).scalar(), F.lit(False))
 
 
 def silver_achievements(log: DataFrame) -> DataFrame:
     """Valid rows, scaled to 0-100 when the log is on a 0-1 scale, clamped, then keep-last."""
-    valid = valid_achievements(log)
-    scaled = F.when(percent_scale_applies(valid), F.col("percent_value") * 100).otherwise(
-        F.col("percent_value")
-    )
-    rows = valid.select(
-        "appid",
-        "achievement_name",
-        clip(scaled, 0.0, 100.0).alias("percent"),
-        "fetched_at",
-        "ingest_seq",
-    )
-    return keep_last(rows, ["appid", "achievement_name", "fetched_at"]).select(
-        "appid", "achievement_name", "percent", "fetched_at"
+    parsed = parse_achievement_log(log.repartition("appid", "achievement_name"))
+    scaled = parsed.withColumn(
+        "scaled",
+        F.when(percent_scale_applies(parsed), F.col("percent_value") * 100).otherwise(F.col("percent_value")),
     )
+    rows = scaled.withColumn("percent", clip(F.col("scaled"), 0.0, 100.0))
+    kept = keep_last(rows, ["appid", "achievement_name", "fetched_at"], valid=achievement_is_valid())
+    return kept.select("appid", "achievement_name", "percent", "fetched_at")
 
 
 def parse_review_rows(snapshots: DataFrame) -> DataFrame:
@@ -164,8 +176,8 @@ REVIEW_COLUMNS = [
 
 def clean_reviews(snapshots: DataFrame) -> DataFrame:
     """Typed review rows with a valid instant, keep-last per (appid, fetched_at); ``ingest_seq`` kept."""
-    rows = parse_review_rows(snapshots).filter(F.col("fetched_at").isNotNull())
-    return keep_last(rows, ["appid", "fetched_at"])
+    rows = parse_review_rows(by_app(snapshots, "source_appid"))
+    return keep_last(rows, ["appid", "fetched_at"], valid=F.col("fetched_at").isNotNull())
 
 
 def silver_reviews(snapshots: DataFrame) -> DataFrame:
