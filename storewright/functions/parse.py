@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# ISO-8601 instant: yyyy-MM-dd, 'T' or a space, a time, an optional fraction
+# ISO-8601 instant: yyyy-MM-dd, 'T' or a space, HH:mm:ss, an optional fraction
 # and an optional offset (Z or +hh:mm); no offset means UTC.
-INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
+INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 # Number text: optional surrounding white space, optional sign, digits with an

@@ -26,6 +26,7 @@ from storewright.sources.files import (
     sink_log_append,
     sink_parquet_overwrite,
 )
+from storewright.sources.landing import read_landing
 
 Loader = Callable[[], DataFrame]
 
@@ -104,7 +105,7 @@ def load_bronze(spark: SparkSession, responses: DataFrame, root: str) -> DataFra
     ]
     for dataset, df in logs:
         keys = ("ingest_seq", "pos") if "pos" in df.columns else ("ingest_seq",)
-        appended = sink_log_append(spark, df, f"{root}/{dataset}", keys).count()
+        appended = sink_log_append(spark, df, f"{root}/{dataset}", keys)
         if appended:
             results.append((dataset, None, appended))
     return spark.createDataFrame(results, LOAD_STATUS)
@@ -112,8 +113,6 @@ def load_bronze(spark: SparkSession, responses: DataFrame, root: str) -> DataFra
 
 def landing_loaders(spark: SparkSession, root: str) -> dict[str, Loader]:
     """Loaders of the four cleaning sources from a folder of landing tables."""
-    from storewright.sources.landing import read_landing
-
     names = ("app_details", "review_snapshots", "player_log", "achievement_log")
     return {name: (lambda n=name: read_landing(spark, root, n)) for name in names}
 

@@ -6,7 +6,7 @@ chosen AS (
     SELECT * FROM latest_details
     QUALIFY row_number() OVER (
         PARTITION BY source_appid
-        ORDER BY (CASE WHEN regexp_full_match(extracted_timestamp, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?') THEN try_cast(CASE WHEN regexp_matches(extracted_timestamp, '(Z|[+-]\d{2}:\d{2})$') THEN extracted_timestamp ELSE extracted_timestamp || 'Z' END AS TIMESTAMPTZ) END) DESC NULLS LAST, ingest_seq DESC) = 1
+        ORDER BY (CASE WHEN regexp_full_match(extracted_timestamp, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?') THEN try_cast(CASE WHEN regexp_matches(extracted_timestamp, '(Z|[+-]\d{2}:\d{2})$') THEN extracted_timestamp ELSE extracted_timestamp || 'Z' END AS TIMESTAMPTZ) END) DESC NULLS LAST, ingest_seq DESC) = 1
 ),
 games AS (
     SELECT source_appid AS appid, name, is_free, type,

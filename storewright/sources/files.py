@@ -115,12 +115,12 @@ def sink_csv_append(df: DataFrame, path: str) -> None:
 
 def sink_log_append(
     spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str] = ("ingest_seq",)
-) -> DataFrame:
-    """Append rows not yet in the log, so a replayed run adds nothing; returns the appended rows.
+) -> int:
+    """Append rows not yet in the log, so a replayed run adds nothing; returns the rows appended.
 
-    The caller counts the returned frame after this call. It is computed from
-    a staging copy written first, so the count does not re-read the log that
-    the append has already changed.
+    New rows are first written to a staging folder and counted there; the
+    log is touched only when there is something to add, so an empty run
+    leaves it exactly as it was.
     """
     incoming = df
     if path_exists(spark, path):
@@ -131,6 +131,8 @@ def sink_log_append(
             incoming = df
     staging = fresh_work_dir(spark, "log-append")
     incoming.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    staged.write.mode("append").parquet(path)
-    return staged
+    staged = spark.read.schema(df.schema).parquet(staging)
+    appended = staged.count()
+    if appended:
+        staged.write.mode("append").parquet(path)
+    return appended
