@@ -9,6 +9,10 @@ from storewright.operators.aggregates import (
 from storewright.operators.keys import assign_surrogate_keys, lookup_surrogate_key
 from storewright.operators.rows import (
     conform_columns,
+    distinct_pairs,
+    explode_list,
+    flatten_struct,
+    stamp_lineage,
     drop_blank,
     drop_invalid,
     filter_entity_type,
@@ -31,6 +35,10 @@ __all__ = [
     "column_extent",
     "concat_pools",
     "conform_columns",
+    "distinct_pairs",
+    "explode_list",
+    "flatten_struct",
+    "stamp_lineage",
     "drop_blank",
     "drop_invalid",
     "exclude_keys",

@@ -52,6 +52,53 @@ def conform_columns(
     )
 
 
+def distinct_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct combinations of the given columns (bridge pairs, names)."""
+    return df.select(*columns).distinct()
+
+
+def explode_list(df: DataFrame, key: str, column: str, element: str = "element") -> DataFrame:
+    """One row per non-NULL list element; NULL and empty lists give none.
+
+    Struct elements become columns; other elements land in ``element``.
+    """
+    exploded = df.select(key, F.explode(column).alias("_e")).filter(F.col("_e").isNotNull())
+    field = exploded.schema["_e"].dataType
+    if isinstance(field, T.StructType):
+        return exploded.select(key, "_e.*")
+    return exploded.select(key, F.col("_e").alias(element))
+
+
+def flatten_struct(
+    df: DataFrame,
+    column: str,
+    fields: Mapping[str, str],
+    defaults: Mapping[str, object] | None = None,
+) -> list[Column]:
+    """Columns lifting struct fields to the top level, renamed, with optional defaults.
+
+    ``fields`` maps a field of ``column`` to its output name.
+    """
+    defaults = defaults or {}
+    lifted = []
+    for field, name in fields.items():
+        value = F.col(column).getField(field)
+        if field in defaults:
+            value = F.coalesce(value, F.lit(defaults[field]))
+        lifted.append(value.alias(name))
+    return lifted
+
+
+def stamp_lineage(df: DataFrame, **columns: Column | object) -> DataFrame:
+    """Add lineage columns such as the source app, its name or the run instant.
+
+    Values may be columns or constants; the clock is an argument, never read.
+    """
+    return df.withColumns(
+        {name: value if isinstance(value, Column) else F.lit(value) for name, value in columns.items()}
+    )
+
+
 def _ranked(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(window)).filter(F.col("_rank") == 1).drop("_rank")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from storewright.functions.calendar import utc_date, utc_minute_label
 from storewright.functions.json import is_json, is_json_object
-from storewright.operators.rows import keep_first, keep_last
+from storewright.operators.rows import keep_first, keep_last, stamp_lineage
 from storewright.schemas import (
     ACHIEVEMENTS_PAYLOAD,
     CATALOG_PAGE,
@@ -147,13 +147,8 @@ def bronze_player_counts(responses: DataFrame) -> DataFrame:
     )
     result = F.try_variant_get(F.col("_v"), "$.response.result", "int")
     count = F.try_variant_get(F.col("_v"), "$.response.player_count", "bigint")
-    return parsed.filter(result == 1).select(
-        "appid",
-        "name",
-        count.alias("player_count"),
-        F.col("run_at").alias("fetched_at"),
-        "ingest_seq",
-    )
+    rows = stamp_lineage(parsed.filter(result == 1), player_count=count, fetched_at=F.col("run_at"))
+    return rows.select("appid", "name", "player_count", "fetched_at", "ingest_seq")
 
 
 def bronze_reviews(responses: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from storewright.functions.calendar import calendar_attributes, date_key, date_s
 from storewright.functions.parse import truncate_to_long
 from storewright.functions.text import strip_whitespace
 from storewright.operators.keys import assign_surrogate_keys, lookup_surrogate_key
-from storewright.operators.rows import keep_first
-from storewright.operators.aggregates import most_common_label
+from storewright.operators.rows import distinct_pairs, explode_list, keep_first
+from storewright.operators.aggregates import column_extent, most_common_label
 from storewright.operators.sampling import normal, seeded_sample, uniform
 
 DIM_GAME_COLUMNS = [
@@ -46,16 +46,8 @@ def dim_game(games: DataFrame) -> DataFrame:
 
 
 def _coded_occurrences(games: DataFrame, column: str, id_name: str, label_name: str) -> DataFrame:
-    element = F.col("_e")
-    return (
-        games.select("appid", F.explode(column).alias("_e"))
-        .filter(element.isNotNull())
-        .select(
-            "appid",
-            element.getField("id").alias(id_name),
-            element.getField("description").alias(label_name),
-        )
-    )
+    occurrences = explode_list(games, "appid", column)
+    return occurrences.select("appid", F.col("id").alias(id_name), F.col("description").alias(label_name))
 
 
 def dim_genre(games: DataFrame) -> DataFrame:
@@ -66,7 +58,7 @@ def dim_genre(games: DataFrame) -> DataFrame:
 
 def game_genre(games: DataFrame) -> DataFrame:
     """Distinct (appid, genre_id) pairs; an element with a NULL id gives a NULL genre_id."""
-    return _coded_occurrences(games, "genres", "genre_id", "genre_name").select("appid", "genre_id").distinct()
+    return distinct_pairs(_coded_occurrences(games, "genres", "genre_id", "genre_name"), ["appid", "genre_id"])
 
 
 def dim_category(games: DataFrame) -> DataFrame:
@@ -77,22 +69,14 @@ def dim_category(games: DataFrame) -> DataFrame:
 
 def game_category(games: DataFrame) -> DataFrame:
     """Distinct (appid, category_id) pairs."""
-    return (
-        _coded_occurrences(games, "categories", "category_id", "category_name")
-        .select("appid", "category_id")
-        .distinct()
-    )
+    occurrences = _coded_occurrences(games, "categories", "category_id", "category_name")
+    return distinct_pairs(occurrences, ["appid", "category_id"])
 
 
 def company_names(games: DataFrame, column: str) -> DataFrame:
     """(appid, name) for every non-NULL list element, stripped, empty results dropped."""
-    stripped = strip_whitespace(F.col("_raw"))
-    return (
-        games.select("appid", F.explode(column).alias("_raw"))
-        .filter(F.col("_raw").isNotNull())
-        .select("appid", stripped.alias("name"))
-        .filter(F.length("name") > 0)
-    )
+    raw = explode_list(games, "appid", column, "raw")
+    return raw.select("appid", strip_whitespace(F.col("raw")).alias("name")).filter(F.length("name") > 0)
 
 
 def company_dimension(games: DataFrame, column: str, entity: str) -> DataFrame:
@@ -103,7 +87,7 @@ def company_dimension(games: DataFrame, column: str, entity: str) -> DataFrame:
 
 def company_bridge(games: DataFrame, dim: DataFrame, column: str, entity: str) -> DataFrame:
     """Distinct (appid, id) pairs through the dimension built from the same games."""
-    pairs = company_names(games, column).distinct()
+    pairs = distinct_pairs(company_names(games, column), ["appid", "name"])
     return lookup_surrogate_key(pairs, dim, "name", f"{entity}_name", f"{entity}_id")
 
 
@@ -125,9 +109,8 @@ def game_publisher(games: DataFrame, dim: DataFrame) -> DataFrame:
 
 def dim_date(games: DataFrame, as_of: dt.date) -> DataFrame:
     """Every day from the earliest release (2000-01-01 if none) through ``as_of``."""
-    start = F.coalesce(F.min("release_date"), F.lit(DEFAULT_CALENDAR_START))
-    bounds = games.agg(start.alias("start"))
-    days = bounds.select(F.explode(date_spine(F.col("start"), F.lit(as_of))).alias("date"))
+    bounds = column_extent(games, "release_date", fallback_min=DEFAULT_CALENDAR_START)
+    days = bounds.select(F.explode(date_spine(F.col("min_value"), F.lit(as_of))).alias("date"))
     attributes = calendar_attributes(F.col("date"))
     return days.select(
         date_key(F.col("date")).alias("date_id"),

@@ -21,6 +21,7 @@ from storewright.session import fresh_work_dir
 from storewright.sources.files import (
     MissingSource,
     path_exists,
+    rebalanced,
     scan_parquet,
     sink_dated_snapshot,
     sink_log_append,
@@ -71,7 +72,7 @@ def write_snapshot(
         touched = df.select(partition).distinct()
         merged = resume_snapshot(stored.join(touched, partition, "left_semi"), df, resume_keys)
     staging = fresh_work_dir(spark, "snapshot")
-    merged.write.partitionBy(partition).parquet(staging)
+    rebalanced(merged, partition).write.partitionBy(partition).parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
     sink_dated_snapshot(staged, path, partition)
     label = F.col(partition)

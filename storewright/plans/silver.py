@@ -21,7 +21,7 @@ from storewright.functions.parse import (
     truncate_to_long,
 )
 from storewright.functions.text import strip_html
-from storewright.operators.rows import filter_entity_type, keep_last, latest_per_key
+from storewright.operators.rows import filter_entity_type, flatten_struct, keep_last, latest_per_key
 from storewright.sources.files import latest_snapshot
 
 
@@ -129,13 +129,15 @@ def percent_scale_applies(parsed: DataFrame) -> Column:
     return F.coalesce(parsed.select(greatest <= 1).scalar(), F.lit(False))
 
 
+def rescale_percent(parsed: DataFrame, value: str = "percent_value") -> Column:
+    """The percent on a 0-100 scale: multiplied by 100 when the whole log is on a 0-1 scale."""
+    return F.when(percent_scale_applies(parsed), F.col(value) * 100).otherwise(F.col(value))
+
+
 def silver_achievements(log: DataFrame) -> DataFrame:
     """Valid rows, scaled to 0-100 when the log is on a 0-1 scale, clamped, then keep-last."""
     parsed = parse_achievement_log(log.repartition("appid", "achievement_name"))
-    scaled = parsed.withColumn(
-        "scaled",
-        F.when(percent_scale_applies(parsed), F.col("percent_value") * 100).otherwise(F.col("percent_value")),
-    )
+    scaled = parsed.withColumn("scaled", rescale_percent(parsed))
     rows = scaled.withColumn("percent", clip(F.col("scaled"), 0.0, 100.0))
     kept = keep_last(rows, ["appid", "achievement_name", "fetched_at"], valid=achievement_is_valid())
     return kept.select("appid", "achievement_name", "percent", "fetched_at")
@@ -216,21 +218,18 @@ def flatten_game(details: DataFrame) -> DataFrame:
     """One details row flattened into the typed game columns (``ingest_seq`` kept)."""
     release = F.col("release_date")
     price = F.col("price_overview")
-    platforms = F.col("platforms")
     return details.select(
         F.col("source_appid").alias("appid"),
         "name",
         "is_free",
         "type",
-        F.coalesce(release.getField("coming_soon"), F.lit(False)).alias("coming_soon"),
+        *flatten_struct(details, "release_date", {"coming_soon": "coming_soon"}, {"coming_soon": False}),
         parse_release_date(release.getField("date")).alias("release_date"),
         minor_to_major_units(price.getField("final")).alias("price_final"),
-        price.getField("currency").alias("currency"),
+        *flatten_struct(details, "price_overview", {"currency": "currency"}),
         _number(details, "required_age").alias("required_age"),
         strip_html(F.col("short_description")).alias("short_description"),
-        platforms.getField("windows").alias("on_windows"),
-        platforms.getField("mac").alias("on_mac"),
-        platforms.getField("linux").alias("on_linux"),
+        *flatten_struct(details, "platforms", {"windows": "on_windows", "mac": "on_mac", "linux": "on_linux"}),
         "genres",
         "developers",
         "publishers",

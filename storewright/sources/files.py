@@ -91,6 +91,16 @@ def sink_parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def rebalanced(df: DataFrame, partition: str) -> DataFrame:
+    """Lay rows out by partition value before a partitioned write.
+
+    The rebalance hint lets adaptive execution size the output: small periods
+    are coalesced into one file each instead of one file per task and period,
+    and a hot period is split into several files rather than one task.
+    """
+    return df.hint("rebalance", partition)
+
+
 def sink_dated_snapshot(df: DataFrame, path: str, partition: str) -> None:
     """Write one partition per period, replacing only the periods present in ``df``."""
     (

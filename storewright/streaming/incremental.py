@@ -22,7 +22,7 @@ from storewright.plans.bronze import bronze_player_counts, response_outcomes
 from storewright.plans.gold import FACT_REVIEW_COLUMNS
 from storewright.functions.calendar import date_key, utc_date
 from storewright.plans.silver import parse_review_rows, valid_player_counts
-from storewright.sources.files import path_exists, sink_dated_snapshot
+from storewright.sources.files import path_exists, rebalanced, sink_dated_snapshot
 
 Merge = Callable[[DataFrame, int], None]
 
@@ -67,7 +67,7 @@ def merge_into_partitions(
         touched = rows.select(partition).distinct()
         stored = spark.read.schema(rows.schema).parquet(path).join(touched, partition, "left_semi")
         merged = stored.unionByName(rows)
-    keep_last(merged, keys).write.mode("overwrite").partitionBy(partition).parquet(staging)
+    rebalanced(keep_last(merged, keys), partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     sink_dated_snapshot(staged, path, partition)
     return staged
@@ -128,7 +128,7 @@ def incremental_player_facts(
         if peaks_path:
             peaks = staged.groupBy("appid", "date_id").agg(F.max("player_count").alias("peak_players"))
             peaks_staging = f"{staging_root}/peaks-{batch_id}"
-            peaks.write.mode("overwrite").partitionBy("date_id").parquet(peaks_staging)
+            rebalanced(peaks, "date_id").write.mode("overwrite").partitionBy("date_id").parquet(peaks_staging)
             sink_dated_snapshot(spark.read.schema(peaks.schema).parquet(peaks_staging), peaks_path, "date_id")
 
     run_available(file_stream(spark, log_path, max_files_per_trigger), merge, checkpoint)
