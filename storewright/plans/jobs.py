@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storewright.functions.calendar import utc_date
 from storewright.operators.sets import resume_snapshot
 from storewright.plans import bronze, gold, silver
 from storewright.session import fresh_work_dir
@@ -23,6 +24,8 @@ from storewright.sources.files import (
     path_exists,
     rebalanced,
     scan_parquet,
+    stored_periods,
+    touched_periods,
     sink_dated_snapshot,
     sink_log_append,
     sink_parquet_overwrite,
@@ -67,10 +70,10 @@ def write_snapshot(
     keys are added. Returns (period, rows) for every period written.
     """
     merged = df
-    if resume_keys and path_exists(spark, path):
-        stored = spark.read.schema(df.schema).parquet(path)
-        touched = df.select(partition).distinct()
-        merged = resume_snapshot(stored.join(touched, partition, "left_semi"), df, resume_keys)
+    if resume_keys:
+        stored = stored_periods(spark, path, df.schema, partition, touched_periods(df, partition))
+        if stored is not None:
+            merged = resume_snapshot(stored, df, resume_keys)
     staging = fresh_work_dir(spark, "snapshot")
     rebalanced(merged, partition).write.partitionBy(partition).parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
@@ -104,7 +107,8 @@ def load_bronze(spark: SparkSession, responses: DataFrame, root: str) -> DataFra
         ("player_log", bronze.bronze_player_counts(responses)),
         ("achievement_log", bronze.bronze_achievements(responses)),
     ]
-    for dataset, df in logs:
+    for dataset, rows in logs:
+        df = rows.withColumn("run_date", utc_date(F.col("fetched_at")))
         keys = ("ingest_seq", "pos") if "pos" in df.columns else ("ingest_seq",)
         appended = sink_log_append(spark, df, f"{root}/{dataset}", keys)
         if appended:
@@ -123,8 +127,8 @@ def bronze_loaders(spark: SparkSession, root: str) -> dict[str, Loader]:
     return {
         "app_details": lambda: bronze.details_records(scan_parquet(spark, f"{root}/details")),
         "review_snapshots": lambda: bronze.review_records(scan_parquet(spark, f"{root}/reviews")),
-        "player_log": lambda: scan_parquet(spark, f"{root}/player_log"),
-        "achievement_log": lambda: scan_parquet(spark, f"{root}/achievement_log"),
+        "player_log": lambda: scan_parquet(spark, f"{root}/player_log").drop("run_date"),
+        "achievement_log": lambda: scan_parquet(spark, f"{root}/achievement_log").drop("run_date"),
     }
 
 

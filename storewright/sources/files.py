@@ -101,6 +101,24 @@ def rebalanced(df: DataFrame, partition: str) -> DataFrame:
     return df.hint("rebalance", partition)
 
 
+def touched_periods(df: DataFrame, partition: str) -> list:
+    """The distinct period values of incoming rows: one per day or minute of a run, a short list."""
+    return [row[0] for row in df.select(partition).distinct().collect()]
+
+
+def stored_periods(
+    spark: SparkSession, path: str, schema: T.StructType, partition: str, periods: list
+) -> DataFrame | None:
+    """Stored rows of the given periods only; a literal partition filter prunes every other period."""
+    if not periods or not path_exists(spark, path):
+        return None
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+    return stored.filter(F.col(partition).isin(*periods))
+
+
 def sink_dated_snapshot(df: DataFrame, path: str, partition: str) -> None:
     """Write one partition per period, replacing only the periods present in ``df``."""
     (
@@ -124,25 +142,28 @@ def sink_csv_append(df: DataFrame, path: str) -> None:
 
 
 def sink_log_append(
-    spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str] = ("ingest_seq",)
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    keys: Sequence[str] = ("ingest_seq",),
+    partition: str = "run_date",
 ) -> int:
     """Append rows not yet in the log, so a replayed run adds nothing; returns the rows appended.
 
-    New rows are first written to a staging folder and counted there; the
-    log is touched only when there is something to add, so an empty run
-    leaves it exactly as it was.
+    The log is partitioned by ``partition`` (the run's UTC date), so checking
+    for already stored replies reads only the days of the incoming runs, not
+    the whole history. New rows are written to a staging folder and counted
+    there; the log is touched only when there is something to add.
     """
+    periods = touched_periods(df, partition)
     incoming = df
-    if path_exists(spark, path):
-        try:
-            stored = spark.read.parquet(path).select(*keys)
-            incoming = df.join(stored, list(keys), "left_anti")
-        except AnalysisException:
-            incoming = df
+    stored = stored_periods(spark, path, df.schema, partition, periods)
+    if stored is not None:
+        incoming = df.join(stored.select(*keys, partition), [*keys, partition], "left_anti")
     staging = fresh_work_dir(spark, "log-append")
-    incoming.write.mode("overwrite").parquet(staging)
+    rebalanced(incoming, partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
     appended = staged.count()
     if appended:
-        staged.write.mode("append").parquet(path)
+        staged.write.mode("append").partitionBy(partition).parquet(path)
     return appended

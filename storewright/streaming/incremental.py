@@ -22,7 +22,7 @@ from storewright.plans.bronze import bronze_player_counts, response_outcomes
 from storewright.plans.gold import FACT_REVIEW_COLUMNS
 from storewright.functions.calendar import date_key, utc_date
 from storewright.plans.silver import parse_review_rows, valid_player_counts
-from storewright.sources.files import path_exists, rebalanced, sink_dated_snapshot
+from storewright.sources.files import rebalanced, sink_dated_snapshot, stored_periods, touched_periods
 
 Merge = Callable[[DataFrame, int], None]
 
@@ -63,9 +63,8 @@ def merge_into_partitions(
     Returns the staged partitions that replaced the stored ones.
     """
     merged = rows
-    if path_exists(spark, path):
-        touched = rows.select(partition).distinct()
-        stored = spark.read.schema(rows.schema).parquet(path).join(touched, partition, "left_semi")
+    stored = stored_periods(spark, path, rows.schema, partition, touched_periods(rows, partition))
+    if stored is not None:
         merged = stored.unionByName(rows)
     rebalanced(keep_last(merged, keys), partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
