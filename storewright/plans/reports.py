@@ -333,3 +333,27 @@ def review_growth(history: DataFrame) -> DataFrame:
         F.min_by("total_reviews", "fetched_at").alias("first_total"),
         F.max_by("total_reviews", "fetched_at").alias("last_total"),
     ).withColumn("growth", F.col("last_total") - F.col("first_total"))
+
+
+PLATFORMS = ("windows", "mac", "linux")
+
+
+def report_platform_performance(metrics: DataFrame, dim_game_df: DataFrame) -> DataFrame:
+    """Per platform: games that run on it, their summed peak players and pooled positive ratio.
+
+    A game counts in every platform it supports; a NULL flag counts as not
+    supported. The three platforms are unpivoted with ``stack`` so one
+    aggregate covers them all.
+    """
+    flags = dim_game_df.select(
+        "appid",
+        F.expr(
+            "stack(3, 'windows', on_windows, 'mac', on_mac, 'linux', on_linux) as (platform, supported)"
+        ),
+    ).filter(F.coalesce(F.col("supported"), F.lit(False)))
+    members = flags.join(metrics, "appid", "inner")
+    return members.groupBy("platform").agg(
+        F.count_distinct("appid").alias("games"),
+        F.coalesce(F.sum("peak_players"), F.lit(0)).cast(T.LongType()).alias("total_peak_players"),
+        pooled_ratio(F.col("latest_total_positive"), F.col("latest_total_reviews")).alias("positive_ratio"),
+    )

@@ -388,6 +388,11 @@ def report_developer_publisher_pairs(spark: SparkSession, root: str) -> DataFram
     )
 
 
+def report_platform_performance(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return R.report_platform_performance(w.metrics, w.dim_game)
+
+
 # Jobs -----------------------------------------------------------------------
 
 
