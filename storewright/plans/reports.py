@@ -314,14 +314,23 @@ def approx_price_quantiles(dim_game_df: DataFrame, accuracy: int = 10000) -> Dat
 
 
 def rarest_achievements(achievements: DataFrame, k: int = 3) -> DataFrame:
-    """Per game, the k rarest achievements at its latest collection (ties by name)."""
-    latest = achievements.groupBy("appid").agg(F.max("fetched_at").alias("fetched_at"))
-    # Joining on (appid, fetched_at) spreads a game with many collections over
-    # many keys; only its latest collection survives the join.
-    current = achievements.join(latest, ["appid", "fetched_at"], "inner")
-    order = Window.partitionBy("appid").orderBy(F.col("percent").asc(), F.col("achievement_name").asc())
-    ranked = current.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    return ranked.select("appid", "rank", "achievement_name", "percent")
+    """Per game, the k rarest achievements at its latest collection (ties by name).
+
+    The top k is ranked per (game, collection) first: that rank filter is a
+    window group limit, so each map task keeps at most k rows per collection
+    before any exchange, and a game with far more achievements than any other
+    never moves as raw rows. Only those few rows per collection then compete
+    for the game's latest collection.
+    """
+    per_collection = Window.partitionBy("appid", "fetched_at").orderBy(
+        F.col("percent").asc(), F.col("achievement_name").asc()
+    )
+    top = achievements.withColumn("rank", F.row_number().over(per_collection)).filter(F.col("rank") <= k)
+    latest = Window.partitionBy("appid")
+    current = top.withColumn("_latest", F.max("fetched_at").over(latest)).filter(
+        F.col("fetched_at") == F.col("_latest")
+    )
+    return current.select("appid", F.col("rank").cast(T.IntegerType()).alias("rank"), "achievement_name", "percent")
 
 
 def review_growth(history: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from storewright.operators.rows import keep_last
 from storewright.plans.bronze import bronze_player_counts, response_outcomes
 from storewright.plans.gold import FACT_REVIEW_COLUMNS
 from storewright.functions.calendar import date_key, utc_date
-from storewright.plans.silver import parse_review_rows, valid_player_counts
+from storewright.functions.parse import truncate_to_long
+from storewright.plans.silver import parse_player_log, parse_review_rows, player_count_is_valid
 from storewright.sources.files import rebalanced, sink_dated_snapshot, stored_periods, touched_periods
 
 Merge = Callable[[DataFrame, int], None]
@@ -83,22 +84,38 @@ def run_available(
 
 
 def player_fact_rows(batch: DataFrame) -> DataFrame:
-    """Valid, truncated player-log rows with their date key; ``ingest_seq`` kept for merging."""
-    valid = valid_player_counts(batch)
-    return valid.select(
+    """Parsed player-log rows with their date key, ``ingest_seq`` and a ``_valid`` flag."""
+    parsed = parse_player_log(batch)
+    return parsed.select(
         "appid",
         date_key(utc_date(F.col("fetched_at"))).alias("date_id"),
         "fetched_at",
-        "player_count",
+        truncate_to_long(F.col("count_value")).alias("player_count"),
         "ingest_seq",
+        F.coalesce(player_count_is_valid(), F.lit(False)).alias("_valid"),
     )
 
 
 def review_fact_rows(batch: DataFrame) -> DataFrame:
-    """Valid review rows as review facts with their date key; ``ingest_seq`` kept."""
-    rows = parse_review_rows(batch).filter(F.col("fetched_at").isNotNull())
-    with_key = rows.withColumn("date_id", date_key(utc_date(F.col("fetched_at"))))
-    return with_key.select(*FACT_REVIEW_COLUMNS, "ingest_seq")
+    """Parsed review rows as review facts with their date key, ``ingest_seq`` and a ``_valid`` flag."""
+    rows = parse_review_rows(batch)
+    return rows.select(
+        *[
+            date_key(utc_date(F.col("fetched_at"))).alias("date_id") if c == "date_id" else F.col(c)
+            for c in FACT_REVIEW_COLUMNS
+        ],
+        "ingest_seq",
+        F.col("fetched_at").isNotNull().alias("_valid"),
+    )
+
+
+def valid_rows(flagged: DataFrame) -> DataFrame:
+    """The valid rows of a persisted, flagged batch.
+
+    Filtering the cached batch reads the stored flag; filtering before the
+    cache would let Spark push the test below the parsing and parse twice.
+    """
+    return flagged.filter(F.col("_valid")).drop("_valid")
 
 
 def incremental_player_facts(
@@ -118,17 +135,23 @@ def incremental_player_facts(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = player_fact_rows(batch)
-        if rows.isEmpty():
-            return
-        staged = merge_into_partitions(
-            spark, rows, fact_path, ["appid", "fetched_at"], "date_id", f"{staging_root}/facts-{batch_id}"
-        )
-        if peaks_path:
-            peaks = staged.groupBy("appid", "date_id").agg(F.max("player_count").alias("peak_players"))
-            peaks_staging = f"{staging_root}/peaks-{batch_id}"
-            rebalanced(peaks, "date_id").write.mode("overwrite").partitionBy("date_id").parquet(peaks_staging)
-            sink_dated_snapshot(spark.read.schema(peaks.schema).parquet(peaks_staging), peaks_path, "date_id")
+        # The cleaned batch is read three times (its dates, its emptiness and
+        # the merge), so it is parsed once and kept for the batch.
+        flagged = player_fact_rows(batch).persist()
+        try:
+            rows = valid_rows(flagged)
+            if rows.isEmpty():
+                return
+            staged = merge_into_partitions(
+                spark, rows, fact_path, ["appid", "fetched_at"], "date_id", f"{staging_root}/facts-{batch_id}"
+            )
+            if peaks_path:
+                peaks = staged.groupBy("appid", "date_id").agg(F.max("player_count").alias("peak_players"))
+                peaks_staging = f"{staging_root}/peaks-{batch_id}"
+                rebalanced(peaks, "date_id").write.mode("overwrite").partitionBy("date_id").parquet(peaks_staging)
+                sink_dated_snapshot(spark.read.schema(peaks.schema).parquet(peaks_staging), peaks_path, "date_id")
+        finally:
+            flagged.unpersist()
 
     run_available(file_stream(spark, log_path, max_files_per_trigger), merge, checkpoint)
 
@@ -144,12 +167,16 @@ def incremental_review_facts(
     """Fold arriving review snapshot files into a review fact history partitioned by date_id."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = review_fact_rows(batch)
-        if rows.isEmpty():
-            return
-        merge_into_partitions(
-            spark, rows, fact_path, ["appid", "fetched_at"], "date_id", f"{staging_root}/reviews-{batch_id}"
-        )
+        flagged = review_fact_rows(batch).persist()
+        try:
+            rows = valid_rows(flagged)
+            if rows.isEmpty():
+                return
+            merge_into_partitions(
+                spark, rows, fact_path, ["appid", "fetched_at"], "date_id", f"{staging_root}/reviews-{batch_id}"
+            )
+        finally:
+            flagged.unpersist()
 
     run_available(file_stream(spark, snapshots_path, max_files_per_trigger), merge, checkpoint)
 
