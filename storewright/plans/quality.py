@@ -13,11 +13,11 @@ from pyspark.sql import types as T
 
 from storewright.plans.silver import (
     achievement_is_valid,
-    by_app,
     parse_achievement_log,
     parse_player_log,
     parse_review_rows,
     player_count_is_valid,
+    spread,
 )
 from storewright.sources.files import latest_snapshot
 
@@ -35,7 +35,7 @@ def _audit_counts(groups: DataFrame) -> list:
 
 def player_counts_audit(log: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the player-count cleaning."""
-    parsed = parse_player_log(by_app(log)).withColumn(
+    parsed = parse_player_log(spread(log)).withColumn(
         "_valid", F.coalesce(player_count_is_valid(), F.lit(False))
     )
     groups = parsed.groupBy("_valid", "appid", "fetched_at").agg(F.count(F.lit(1)).alias("_rows"))
@@ -48,7 +48,7 @@ def player_counts_audit(log: DataFrame) -> DataFrame:
 
 def achievements_audit(log: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the achievement cleaning, and the scale rule."""
-    parsed = parse_achievement_log(log.repartition("appid", "achievement_name")).withColumn(
+    parsed = parse_achievement_log(spread(log)).withColumn(
         "_valid", F.coalesce(achievement_is_valid(), F.lit(False))
     )
     groups = parsed.groupBy("_valid", "appid", "achievement_name", "fetched_at").agg(
@@ -64,7 +64,7 @@ def achievements_audit(log: DataFrame) -> DataFrame:
 
 def reviews_audit(snapshots: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the review cleaning of the newest snapshot."""
-    parsed = parse_review_rows(by_app(latest_snapshot(snapshots), "source_appid")).withColumn(
+    parsed = parse_review_rows(spread(latest_snapshot(snapshots))).withColumn(
         "_valid", F.col("fetched_at").isNotNull()
     )
     groups = parsed.groupBy("_valid", "appid", "fetched_at").agg(
@@ -80,7 +80,7 @@ def reviews_audit(snapshots: DataFrame) -> DataFrame:
 
 def player_log_rejects(log: DataFrame) -> DataFrame:
     """Player-log rows dropped as invalid, each with the first failing check."""
-    parsed = parse_player_log(log)
+    parsed = parse_player_log(spread(log))
     reason = (
         F.when(F.col("fetched_at").isNull(), F.lit("bad_timestamp"))
         .when(F.col("count_value").isNull(), F.lit("bad_count"))
@@ -97,7 +97,7 @@ def player_log_rejects(log: DataFrame) -> DataFrame:
 
 def achievement_log_rejects(log: DataFrame) -> DataFrame:
     """Achievement-log rows dropped as invalid, each with the first failing check."""
-    parsed = parse_achievement_log(log)
+    parsed = parse_achievement_log(spread(log))
     reason = (
         F.when(F.col("fetched_at").isNull(), F.lit("bad_timestamp"))
         .when(F.col("percent_value").isNull(), F.lit("bad_percent"))

@@ -68,22 +68,22 @@ def valid_player_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def by_app(df: DataFrame, column: str = "appid") -> DataFrame:
-    """Hash-partition raw rows by app before they are parsed.
-
-    Every deduplication key starts with the app, so the keep-last window and
-    later per-app aggregates reuse this partitioning instead of shuffling
-    again; parsing runs after the exchange, spread over all shuffle partitions
-    however few splits the scan has; and a second consumer of the parsed rows
-    (the whole-log percent check) reuses the same exchange instead of
-    rescanning. Rows per app are bounded by its polls, so no partition is hot.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has task slots.
+
+    A large input already arrives in many splits and is returned unchanged;
+    a small file written as one row group would otherwise be parsed by a
+    single task. The round-robin spread has no key, so it cannot be skewed.
     """
-    return df.repartition(column)
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def silver_player_counts(log: DataFrame) -> DataFrame:
     """One observation per (appid, fetched_at instant): the valid row that arrived last."""
-    parsed = parse_player_log(by_app(log)).withColumn("player_count", truncate_to_long(F.col("count_value")))
+    parsed = parse_player_log(spread(log)).withColumn("player_count", truncate_to_long(F.col("count_value")))
     kept = keep_last(parsed, ["appid", "fetched_at"], valid=player_count_is_valid())
     return kept.select("appid", "fetched_at", "player_count")
 
@@ -134,12 +134,20 @@ def rescale_percent(parsed: DataFrame, value: str = "percent_value") -> Column:
     return F.when(percent_scale_applies(parsed), F.col(value) * 100).otherwise(F.col(value))
 
 
+ACHIEVEMENT_KEY = ["appid", "achievement_name", "fetched_at"]
+
+
 def silver_achievements(log: DataFrame) -> DataFrame:
-    """Valid rows, scaled to 0-100 when the log is on a 0-1 scale, clamped, then keep-last."""
-    parsed = parse_achievement_log(log.repartition("appid", "achievement_name"))
+    """Valid rows, scaled to 0-100 when the log is on a 0-1 scale, clamped, then keep-last.
+
+    Rows are parsed where they are scanned and then hash-partitioned on the
+    whole deduplication key, which spreads even a game holding a large share
+    of the log over its achievements and collections.
+    """
+    parsed = parse_achievement_log(spread(log)).repartition(*ACHIEVEMENT_KEY)
     scaled = parsed.withColumn("scaled", rescale_percent(parsed))
     rows = scaled.withColumn("percent", clip(F.col("scaled"), 0.0, 100.0))
-    kept = keep_last(rows, ["appid", "achievement_name", "fetched_at"], valid=achievement_is_valid())
+    kept = keep_last(rows, ACHIEVEMENT_KEY, valid=achievement_is_valid())
     return kept.select("appid", "achievement_name", "percent", "fetched_at")
 
 
@@ -178,7 +186,7 @@ REVIEW_COLUMNS = [
 
 def clean_reviews(snapshots: DataFrame) -> DataFrame:
     """Typed review rows with a valid instant, keep-last per (appid, fetched_at); ``ingest_seq`` kept."""
-    rows = parse_review_rows(by_app(snapshots, "source_appid"))
+    rows = parse_review_rows(spread(snapshots))
     return keep_last(rows, ["appid", "fetched_at"], valid=F.col("fetched_at").isNotNull())
 
 
