@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from storewright.functions.calendar import utc_date
 from storewright.operators.sets import resume_snapshot
 from storewright.plans import bronze, gold, silver
-from storewright.session import fresh_work_dir
+from storewright.session import fresh_work_dir, remove_run_folder
 from storewright.sources.files import (
     MissingSource,
     path_exists,
@@ -82,7 +82,9 @@ def write_snapshot(
     if isinstance(df.schema[partition].dataType, T.DateType):
         label = F.date_format(label, "yyyyMMdd")
     counts = staged.groupBy(label.alias("period")).agg(F.count(F.lit(1)).alias("rows"))
-    return [(r["period"], int(r["rows"])) for r in counts.collect()]
+    written = [(r["period"], int(r["rows"])) for r in counts.collect()]
+    remove_run_folder(spark, staging)
+    return written
 
 
 def load_bronze(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:

@@ -436,7 +436,7 @@ def incremental_player_facts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = fresh_work_dir(spark, "incremental_player_facts")
     ST.incremental_player_facts(
-        spark, landing_path(root, "player_log"), f"{work}/fact", f"{work}/checkpoint", f"{work}/staging"
+        spark, landing_path(root, "player_log"), f"{work}/fact", f"{work}/checkpoint"
     )
     return spark.read.schema(PLAYER_FACT).parquet(f"{work}/fact").select(
         "appid", "date_id", "fetched_at", "player_count"
@@ -451,7 +451,6 @@ def stream_daily_peak_players(spark: SparkSession, root: str) -> DataFrame:
         landing_path(root, "player_log"),
         f"{work}/fact",
         f"{work}/checkpoint",
-        f"{work}/staging",
         peaks_path=f"{work}/peaks",
     )
     schema = "appid bigint, peak_players bigint, date_id int"
@@ -462,7 +461,7 @@ def incremental_review_facts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = fresh_work_dir(spark, "incremental_review_facts")
     ST.incremental_review_facts(
-        spark, landing_path(root, "review_snapshots"), f"{work}/fact", f"{work}/checkpoint", f"{work}/staging"
+        spark, landing_path(root, "review_snapshots"), f"{work}/fact", f"{work}/checkpoint"
     )
     return spark.read.parquet(f"{work}/fact").select(*G.FACT_REVIEW_COLUMNS).withColumn(
         "date_id", F.col("date_id").cast(T.IntegerType())

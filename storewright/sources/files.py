@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storewright.session import fresh_work_dir
+from storewright.session import fresh_work_dir, remove_run_folder
 
 
 class MissingSource(Exception):
@@ -166,4 +166,5 @@ def sink_log_append(
     appended = staged.count()
     if appended:
         staged.write.mode("append").partitionBy(partition).parquet(path)
+    remove_run_folder(spark, staging)
     return appended

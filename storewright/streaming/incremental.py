@@ -4,10 +4,10 @@ Keep-last deduplication cannot use streaming ``dropDuplicates`` (it keeps the
 first row) or a watermark (it drops late rows). These jobs therefore hold no
 Spark state: each micro-batch cleans its rows, merges them with the stored
 rows of the date partitions it touches, writes the merged partitions to a
-staging folder keyed by batch id, and then swaps those partitions in. A
-replayed batch rewrites the same partitions with the same rows, so replays
-are idempotent, and the checkpoint makes a restart resume after the last
-committed batch.
+fresh staging folder named after the batch, swaps those partitions in and
+removes the staging copy. A replayed batch rewrites the same partitions with
+the same rows, so replays are idempotent, and the checkpoint makes a restart
+resume after the last committed batch.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from storewright.plans.gold import FACT_REVIEW_COLUMNS
 from storewright.functions.calendar import date_key, utc_date
 from storewright.functions.parse import truncate_to_long
 from storewright.plans.silver import parse_player_log, parse_review_rows, player_count_is_valid
+from storewright.session import fresh_work_dir, remove_run_folder
 from storewright.sources.files import rebalanced, sink_dated_snapshot, stored_periods, touched_periods
 
 Merge = Callable[[DataFrame, int], None]
@@ -123,7 +124,6 @@ def incremental_player_facts(
     log_path: str,
     fact_path: str,
     checkpoint: str,
-    staging_root: str,
     max_files_per_trigger: int | None = None,
     peaks_path: str | None = None,
 ) -> None:
@@ -142,14 +142,15 @@ def incremental_player_facts(
             rows = valid_rows(flagged)
             if rows.isEmpty():
                 return
-            staged = merge_into_partitions(
-                spark, rows, fact_path, ["appid", "fetched_at"], "date_id", f"{staging_root}/facts-{batch_id}"
-            )
+            facts_staging = fresh_work_dir(spark, f"facts-batch-{batch_id}")
+            staged = merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id", facts_staging)
             if peaks_path:
                 peaks = staged.groupBy("appid", "date_id").agg(F.max("player_count").alias("peak_players"))
-                peaks_staging = f"{staging_root}/peaks-{batch_id}"
+                peaks_staging = fresh_work_dir(spark, f"peaks-batch-{batch_id}")
                 rebalanced(peaks, "date_id").write.mode("overwrite").partitionBy("date_id").parquet(peaks_staging)
                 sink_dated_snapshot(spark.read.schema(peaks.schema).parquet(peaks_staging), peaks_path, "date_id")
+                remove_run_folder(spark, peaks_staging)
+            remove_run_folder(spark, facts_staging)
         finally:
             flagged.unpersist()
 
@@ -161,7 +162,6 @@ def incremental_review_facts(
     snapshots_path: str,
     fact_path: str,
     checkpoint: str,
-    staging_root: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Fold arriving review snapshot files into a review fact history partitioned by date_id."""
@@ -172,9 +172,9 @@ def incremental_review_facts(
             rows = valid_rows(flagged)
             if rows.isEmpty():
                 return
-            merge_into_partitions(
-                spark, rows, fact_path, ["appid", "fetched_at"], "date_id", f"{staging_root}/reviews-{batch_id}"
-            )
+            reviews_staging = fresh_work_dir(spark, f"reviews-batch-{batch_id}")
+            merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id", reviews_staging)
+            remove_run_folder(spark, reviews_staging)
         finally:
             flagged.unpersist()
 

@@ -36,7 +36,7 @@ def _run_in_two_halves(df, scratch, run):
 def test_incremental_player_facts_equal_batch(spark, scratch, player_log):
     def run(source):
         streaming.incremental_player_facts(
-            spark, source, f"{scratch}/fact", f"{scratch}/cp", f"{scratch}/staging", max_files_per_trigger=1,
+            spark, source, f"{scratch}/fact", f"{scratch}/cp", max_files_per_trigger=1,
             peaks_path=f"{scratch}/peaks")
 
     _run_in_two_halves(player_log, scratch, run)
@@ -52,7 +52,7 @@ def test_incremental_review_facts_equal_batch(spark, scratch, data_root):
 
     def run(source):
         streaming.incremental_review_facts(
-            spark, source, f"{scratch}/fact", f"{scratch}/cp", f"{scratch}/staging", max_files_per_trigger=2)
+            spark, source, f"{scratch}/fact", f"{scratch}/cp", max_files_per_trigger=2)
 
     _run_in_two_halves(snapshots, scratch, run)
     facts = spark.read.parquet(f"{scratch}/fact").select(*gold.FACT_REVIEW_COLUMNS)
