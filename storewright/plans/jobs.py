@@ -63,15 +63,20 @@ def write_snapshot(
     path: str,
     partition: str,
     resume_keys: list[str] | None = None,
+    periods: list | None = None,
 ) -> list[tuple[str, int]]:
     """Write ``df`` as dated partitions, replacing only its periods.
 
     With ``resume_keys``, records already stored for a period win and only new
-    keys are added. Returns (period, rows) for every period written.
+    keys are added; ``periods`` (a superset of the periods in ``df``, cheap to
+    know up front) bounds which stored partitions are read. Returns (period,
+    rows) for every period written.
     """
     merged = df
     if resume_keys:
-        stored = stored_periods(spark, path, df.schema, partition, touched_periods(df, partition))
+        if periods is None:
+            periods = touched_periods(df, partition)
+        stored = stored_periods(spark, path, df.schema, partition, periods)
         if stored is not None:
             merged = resume_snapshot(stored, df, resume_keys)
     staging = fresh_work_dir(spark, "snapshot")
@@ -87,32 +92,56 @@ def write_snapshot(
     return written
 
 
+def run_days(responses: DataFrame, endpoint: str) -> list:
+    """The UTC days of the runs that sent replies to ``endpoint``: a short list from two small columns.
+
+    Every dated snapshot and log row takes its day from its run, so these
+    days bound the stored partitions a load can touch.
+    """
+    replies = responses.filter(F.col("endpoint") == endpoint)
+    return touched_periods(replies.select(utc_date(F.col("run_at")).alias("day")), "day")
+
+
 def load_bronze(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Unpack all landed replies into bronze snapshots and logs under ``root``."""
     results: list[tuple[str, str | None, int]] = []
     snapshots = [
-        ("catalog", bronze.bronze_catalog(responses), "snapshot_date", None),
-        ("details", bronze.bronze_app_details(responses), "snapshot_date", ["snapshot_date", "source_appid"]),
-        ("reviews", bronze.bronze_reviews(responses), "snapshot_date", ["snapshot_date", "source_appid"]),
+        ("catalog", bronze.bronze_catalog(responses), "snapshot_date", None, None),
+        (
+            "details",
+            bronze.bronze_app_details(responses),
+            "snapshot_date",
+            ["snapshot_date", "source_appid"],
+            "details",
+        ),
+        (
+            "reviews",
+            bronze.bronze_reviews(responses),
+            "snapshot_date",
+            ["snapshot_date", "source_appid"],
+            "reviews",
+        ),
         (
             "owner_estimates",
             bronze.bronze_owner_estimates(responses),
             "snapshot_date",
             ["snapshot_date", "requested_appid"],
+            "owner_estimates",
         ),
-        ("featured", bronze.bronze_featured(responses), "period", None),
+        ("featured", bronze.bronze_featured(responses), "period", None, None),
     ]
-    for dataset, df, partition, keys in snapshots:
-        for period, rows in write_snapshot(spark, df, f"{root}/{dataset}", partition, keys):
+    for dataset, df, partition, keys, endpoint in snapshots:
+        periods = run_days(responses, endpoint) if endpoint else None
+        for period, rows in write_snapshot(spark, df, f"{root}/{dataset}", partition, keys, periods):
             results.append((dataset, period, rows))
     logs = [
-        ("player_log", bronze.bronze_player_counts(responses)),
-        ("achievement_log", bronze.bronze_achievements(responses)),
+        ("player_log", bronze.bronze_player_counts(responses), "player_counts"),
+        ("achievement_log", bronze.bronze_achievements(responses), "achievements"),
     ]
-    for dataset, rows in logs:
+    for dataset, rows, endpoint in logs:
         df = rows.withColumn("run_date", utc_date(F.col("fetched_at")))
         keys = ("ingest_seq", "pos") if "pos" in df.columns else ("ingest_seq",)
-        appended = sink_log_append(spark, df, f"{root}/{dataset}", keys)
+        appended = sink_log_append(spark, df, f"{root}/{dataset}", keys, periods=run_days(responses, endpoint))
         if appended:
             results.append((dataset, None, appended))
     return spark.createDataFrame(results, LOAD_STATUS)
@@ -151,9 +180,8 @@ def refresh_silver(spark: SparkSession, loaders: dict[str, Loader], silver_root:
         except MissingSource:
             results.append((table, "skipped", None))
             continue
-        path = f"{silver_root}/{table}"
-        sink_parquet_overwrite(build(df), path)
-        results.append((table, "written", spark.read.parquet(path).count()))
+        rows = sink_parquet_overwrite(build(df), f"{silver_root}/{table}")
+        results.append((table, "written", rows))
     return spark.createDataFrame(results, STATUS)
 
 
@@ -181,10 +209,11 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str, as_of: d
     against the written dimension, so the two always agree on ids.
     """
     written: dict[str, str] = {}
+    counts: dict[str, int] = {}
 
     def write(name: str, df: DataFrame) -> None:
         path = f"{gold_root}/{name}"
-        sink_parquet_overwrite(df, path)
+        counts[name] = sink_parquet_overwrite(df, path)
         written[name] = path
 
     try:
@@ -215,7 +244,7 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str, as_of: d
     results = []
     for name in GOLD_TABLES:
         if name in written:
-            results.append((name, "written", spark.read.parquet(written[name]).count()))
+            results.append((name, "written", counts[name]))
         else:
             results.append((name, "skipped", None))
     return spark.createDataFrame(results, STATUS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,9 +86,16 @@ def latest_snapshot(df: DataFrame, column: str = "snapshot_date") -> DataFrame:
     return df.filter(F.col(column) == newest)
 
 
-def sink_parquet_overwrite(df: DataFrame, path: str) -> None:
-    """Replace a whole table, so reruns are idempotent."""
-    df.write.mode("overwrite").parquet(path)
+def sink_parquet_overwrite(df: DataFrame, path: str) -> int:
+    """Replace a whole table, so reruns are idempotent; returns the rows written.
+
+    The count is observed while the table is written, so no second job reads
+    it back. Observed metrics come from the final stage of the write, where
+    each task's update counts once.
+    """
+    observation = Observation()
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(observation.get["rows"])
 
 
 def rebalanced(df: DataFrame, partition: str) -> DataFrame:
@@ -147,6 +154,7 @@ def sink_log_append(
     path: str,
     keys: Sequence[str] = ("ingest_seq",),
     partition: str = "run_date",
+    periods: list | None = None,
 ) -> int:
     """Append rows not yet in the log, so a replayed run adds nothing; returns the rows appended.
 
@@ -154,8 +162,10 @@ def sink_log_append(
     for already stored replies reads only the days of the incoming runs, not
     the whole history. New rows are written to a staging folder and counted
     there; the log is touched only when there is something to add.
+    ``periods`` may name a cheap superset of the incoming run dates.
     """
-    periods = touched_periods(df, partition)
+    if periods is None:
+        periods = touched_periods(df, partition)
     incoming = df
     stored = stored_periods(spark, path, df.schema, partition, periods)
     if stored is not None:
