@@ -92,18 +92,22 @@ def company_bridge(games: DataFrame, dim: DataFrame, column: str, entity: str) -
 
 
 def dim_developer(games: DataFrame) -> DataFrame:
+    """Cleaned developer names with dense ids 1..N in code-point order."""
     return company_dimension(games, "developers", "developer")
 
 
 def game_developer(games: DataFrame, dim: DataFrame) -> DataFrame:
+    """Distinct (appid, developer_id) pairs through ``dim``, built from the same games."""
     return company_bridge(games, dim, "developers", "developer")
 
 
 def dim_publisher(games: DataFrame) -> DataFrame:
+    """Cleaned publisher names with dense ids 1..N in code-point order."""
     return company_dimension(games, "publishers", "publisher")
 
 
 def game_publisher(games: DataFrame, dim: DataFrame) -> DataFrame:
+    """Distinct (appid, publisher_id) pairs through ``dim``, built from the same games."""
     return company_bridge(games, dim, "publishers", "publisher")
 
 

@@ -35,7 +35,12 @@ AS_OF = dt.date(2026, 5, 31)
 
 
 class Warehouse:
-    """Lazily derived silver and gold tables of one landing folder."""
+    """Lazily derived silver and gold tables of one landing folder.
+
+    Each property builds its table's plan once per instance, from the landing
+    tables or from other properties, so a report that needs several tables
+    shares their plans; nothing is computed until an action runs.
+    """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date = AS_OF):
         use_utc(spark)
@@ -44,6 +49,7 @@ class Warehouse:
         self.as_of = as_of
 
     def landing(self, name: str) -> DataFrame:
+        """A landing table of this folder, with its declared column types."""
         return read_landing(self.spark, self.root, name)
 
     @cached_property
@@ -133,58 +139,72 @@ class Warehouse:
 
 
 def bronze_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Paged catalog replies as one dated snapshot per UTC day, in page order."""
     return B.bronze_catalog(Warehouse(spark, root).responses)
 
 
 def bronze_top_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Popularity-list replies as ordered (rank, appid, name) rows, lists numbered per run."""
     return B.bronze_top_lists(Warehouse(spark, root).responses)
 
 
 def bronze_app_details(spark: SparkSession, root: str) -> DataFrame:
+    """Successful store-details replies, the first per app and UTC day."""
     return B.bronze_app_details(Warehouse(spark, root).responses)
 
 
 def bronze_player_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One player-log row per successful player-count reply."""
     return B.bronze_player_counts(Warehouse(spark, root).responses)
 
 
 def bronze_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review replies with success 1, the first per app and UTC day, whole payload kept."""
     return B.bronze_reviews(Warehouse(spark, root).responses).drop("ingest_seq")
 
 
 def bronze_achievements(spark: SparkSession, root: str) -> DataFrame:
+    """One achievement-log row per listed achievement, in list order."""
     return B.bronze_achievements(Warehouse(spark, root).responses)
 
 
 def bronze_owner_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Non-empty owner-estimate payloads, the first per requested app and UTC day."""
     return B.bronze_owner_estimates(Warehouse(spark, root).responses).drop("ingest_seq")
 
 
 def bronze_featured(spark: SparkSession, root: str) -> DataFrame:
+    """One featured-lists document per collection minute, the last to arrive."""
     return B.bronze_featured(Warehouse(spark, root).responses).drop("ingest_seq")
 
 
 def response_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Replies counted per endpoint and outcome (ok, no data, rate limited, failed, error)."""
     return B.response_outcomes(Warehouse(spark, root).responses)
 
 
 def resume_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Details records merged into day snapshots where the first stored record of an app wins."""
     return B.resume_snapshot_merge(Warehouse(spark, root).landing("app_details"))
 
 
 def featured_appearances(spark: SparkSession, root: str) -> DataFrame:
+    """Which apps appear in which featured lists, at which position, per collected document."""
     return B.featured_appearances(B.bronze_featured(Warehouse(spark, root).responses))
 
 
 def owner_estimate_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Owner ranges, playtimes, concurrent users and tags parsed from owner-estimate payloads."""
     return B.owner_estimate_ranges(B.bronze_owner_estimates(Warehouse(spark, root).responses))
 
 
 def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apps added, removed or renamed between the two newest catalog snapshots."""
     return H.catalog_changes(Warehouse(spark, root).landing("app_catalog"))
 
 
 def select_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Apps to poll: popular apps from the ranked lists up to a quota, then a seeded random fill."""
     w = Warehouse(spark, root)
     return TG.select_targets(w.landing("app_catalog"), w.landing("top_lists"))
 
@@ -193,46 +213,57 @@ def select_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_games(spark: SparkSession, root: str) -> DataFrame:
+    """The newest details snapshot cleaned into one typed row per game."""
     return Warehouse(spark, root).games
 
 
 def silver_player_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The player log cleaned into one valid observation per game and collection instant."""
     return Warehouse(spark, root).player_counts
 
 
 def silver_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The newest review snapshot as typed totals, ratio and has-reviews flag per game and fetch."""
     return Warehouse(spark, root).reviews
 
 
 def silver_achievements(spark: SparkSession, root: str) -> DataFrame:
+    """The achievement log cleaned, scaled to 0-100 and deduplicated per game, achievement and instant."""
     return Warehouse(spark, root).achievements
 
 
 def review_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every review snapshot cleaned into one review time series per game."""
     return Warehouse(spark, root).review_history
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each game's first price and every later change of price or currency across snapshots."""
     return H.price_history(Warehouse(spark, root).landing("app_details"))
 
 
 def player_counts_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded, invalid, duplicate and written by the player-count cleaning."""
     return Q.player_counts_audit(Warehouse(spark, root).landing("player_log"))
 
 
 def achievements_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded, invalid, duplicate and written by the achievement cleaning, and the scale rule."""
     return Q.achievements_audit(Warehouse(spark, root).landing("achievement_log"))
 
 
 def reviews_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded, invalid, duplicate and written by the review cleaning of the newest snapshot."""
     return Q.reviews_audit(Warehouse(spark, root).landing("review_snapshots"))
 
 
 def player_log_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Player-log rows the cleaning drops, each with the first failing check."""
     return Q.player_log_rejects(Warehouse(spark, root).landing("player_log"))
 
 
 def achievement_log_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Achievement-log rows the cleaning drops, each with the first failing check."""
     return Q.achievement_log_rejects(Warehouse(spark, root).landing("achievement_log"))
 
 
@@ -240,63 +271,78 @@ def achievement_log_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_game(spark: SparkSession, root: str) -> DataFrame:
+    """The game dimension: one row per game with its scalar store attributes."""
     return Warehouse(spark, root).dim_game
 
 
 def dim_genre(spark: SparkSession, root: str) -> DataFrame:
+    """The genre dimension: one row per genre id with its most common label."""
     return Warehouse(spark, root).dim_genre
 
 
 def game_genre(spark: SparkSession, root: str) -> DataFrame:
+    """The game-genre bridge: distinct (game, genre id) pairs."""
     return Warehouse(spark, root).game_genre
 
 
 def dim_category(spark: SparkSession, root: str) -> DataFrame:
+    """The category dimension: one row per category id with its most common label."""
     return Warehouse(spark, root).dim_category
 
 
 def game_category(spark: SparkSession, root: str) -> DataFrame:
+    """The game-category bridge: distinct (game, category id) pairs."""
     return Warehouse(spark, root).game_category
 
 
 def dim_developer(spark: SparkSession, root: str) -> DataFrame:
+    """The developer dimension: cleaned names with dense ids in code-point order."""
     return Warehouse(spark, root).dim_developer
 
 
 def game_developer(spark: SparkSession, root: str) -> DataFrame:
+    """The game-developer bridge through the developer dimension's ids."""
     return Warehouse(spark, root).game_developer
 
 
 def dim_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """The publisher dimension: cleaned names with dense ids in code-point order."""
     return Warehouse(spark, root).dim_publisher
 
 
 def game_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """The game-publisher bridge through the publisher dimension's ids."""
     return Warehouse(spark, root).game_publisher
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar from the earliest release through the as-of date."""
     return Warehouse(spark, root).dim_date
 
 
 def fact_player_count(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned player observation with its UTC date key."""
     return Warehouse(spark, root).fact_player_count
 
 
 def fact_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned review row with its UTC date key, without the score label."""
     return Warehouse(spark, root).fact_reviews
 
 
 def fact_achievements(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned completion percentage with its UTC date key."""
     return Warehouse(spark, root).fact_achievements
 
 
 def gold_fact_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct games and distinct dates of each fact table."""
     w = Warehouse(spark, root)
     return Q.gold_fact_audit(w.fact_player_count, w.fact_reviews, w.fact_achievements)
 
 
 def synthetic_player_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged synthetic daily player counts for sampled games, for demo dashboards."""
     w = Warehouse(spark, root)
     return G.synthetic_player_backfill(w.dim_game, w.as_of)
 
@@ -305,83 +351,101 @@ def synthetic_player_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_game_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: latest, peak and mean players, latest review totals and latest achievement summary."""
     return Warehouse(spark, root).metrics
 
 
 def daily_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per game and UTC day: observations, minimum, peak and mean players, and the peak's change."""
     return R.daily_player_stats(Warehouse(spark, root).fact_player_count)
 
 
 def review_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: total reviews at the first and last fetch and the growth between them."""
     return R.review_growth(Warehouse(spark, root).review_history)
 
 
 def rarest_achievements(spark: SparkSession, root: str) -> DataFrame:
+    """Per game, the three rarest achievements at its latest collection."""
     return R.rarest_achievements(Warehouse(spark, root).fact_achievements)
 
 
 def approx_player_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: exact observation count and approximate median and 95th percentile of players."""
     return R.approx_player_quantiles(Warehouse(spark, root).fact_player_count)
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per currency: exact game count and approximate price quartiles and 95th percentile."""
     return R.approx_price_quantiles(Warehouse(spark, root).dim_game)
 
 
 def report_top_games(spark: SparkSession, root: str) -> DataFrame:
+    """The ten games with the most peak players, with their latest review ratio."""
     return R.report_top_games(Warehouse(spark, root).metrics, 10)
 
 
 def report_top_games_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre, the five games with the most peak players."""
     w = Warehouse(spark, root)
     return R.report_top_games_per_genre(w.metrics, w.dim_genre, w.game_genre, 5)
 
 
 def report_genre_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre: games, summed peak players, pooled positive ratio and popularity rank."""
     w = Warehouse(spark, root)
     return R.report_genre_performance(w.metrics, w.dim_genre, w.game_genre)
 
 
 def report_category_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per store category: games, summed peak players, pooled positive ratio and popularity rank."""
     w = Warehouse(spark, root)
     return R.report_category_performance(w.metrics, w.dim_category, w.game_category)
 
 
 def report_genre_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre and UTC day: summed daily peaks and the change from the previous day."""
     w = Warehouse(spark, root)
     return R.report_genre_trends(w.dim_game, w.dim_genre, w.game_genre, w.fact_player_count)
 
 
 def report_top_publishers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten publishers with the most reviews, with game count and pooled ratio."""
     w = Warehouse(spark, root)
     return R.report_top_publishers(w.metrics, w.dim_publisher, w.game_publisher, 10)
 
 
 def report_top_developers(spark: SparkSession, root: str) -> DataFrame:
+    """The ten developers with the most reviews, with game count and pooled ratio."""
     w = Warehouse(spark, root)
     return R.report_top_developers(w.metrics, w.dim_developer, w.game_developer, 10)
 
 
 def report_review_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per review score: games, summed totals and pooled ratio from each game's latest review."""
     w = Warehouse(spark, root)
     return R.report_review_summary(w.dim_game, w.fact_reviews)
 
 
 def report_price_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per release year and currency: games, free games, and minimum, median and maximum price."""
     return R.report_price_trends(Warehouse(spark, root).dim_game)
 
 
 def report_release_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Releases per year and quarter, by platform, with a running total."""
     w = Warehouse(spark, root)
     return R.report_release_trends(w.dim_game, w.dim_date)
 
 
 def report_weekday_players(spark: SparkSession, root: str) -> DataFrame:
+    """Player activity by day of week: observations, games and mean players."""
     w = Warehouse(spark, root)
     return R.report_weekday_players(w.fact_player_count, w.dim_date)
 
 
 def report_developer_publisher_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Games per developer-publisher pair and whether the pair is self-published."""
     w = Warehouse(spark, root)
     return R.report_developer_publisher_pairs(
         w.dim_game, w.dim_developer, w.game_developer, w.dim_publisher, w.game_publisher
@@ -389,6 +453,7 @@ def report_developer_publisher_pairs(spark: SparkSession, root: str) -> DataFram
 
 
 def report_platform_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform: games, summed peak players and pooled positive ratio."""
     w = Warehouse(spark, root)
     return R.report_platform_performance(w.metrics, w.dim_game)
 
@@ -397,17 +462,20 @@ def report_platform_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Unpack every landed reply into bronze snapshots and logs; one row per dataset and period written."""
     w = Warehouse(spark, root)
     return J.load_bronze(spark, w.responses, fresh_work_dir(spark, "load_bronze"))
 
 
 def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the four silver tables from the landing tables; one status row per table."""
     use_utc(spark)
     silver_root = fresh_work_dir(spark, "refresh_silver")
     return J.refresh_silver(spark, J.landing_loaders(spark, root), silver_root)
 
 
 def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild silver, then the thirteen gold tables; one status row per gold table."""
     use_utc(spark)
     work = fresh_work_dir(spark, "refresh_gold")
     J.refresh_silver(spark, J.landing_loaders(spark, root), f"{work}/silver").collect()
@@ -415,6 +483,7 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze, silver and gold end to end from landed replies; one row per table written."""
     w = Warehouse(spark, root)
     return J.build_warehouse(spark, w.responses, fresh_work_dir(spark, "build_warehouse"), AS_OF)
 
@@ -433,6 +502,7 @@ PLAYER_FACT = T.StructType(
 
 
 def incremental_player_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the player log into the player-count fact, equal to a full rebuild."""
     use_utc(spark)
     work = fresh_work_dir(spark, "incremental_player_facts")
     ST.incremental_player_facts(
@@ -444,6 +514,7 @@ def incremental_player_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_peak_players(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the player log into each game's daily peak, correct under late repeats."""
     use_utc(spark)
     work = fresh_work_dir(spark, "stream_daily_peak_players")
     ST.incremental_player_facts(
@@ -458,6 +529,7 @@ def stream_daily_peak_players(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_review_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream review snapshots into the review fact history, equal to a full rebuild."""
     use_utc(spark)
     work = fresh_work_dir(spark, "incremental_review_facts")
     ST.incremental_review_facts(
@@ -469,6 +541,7 @@ def incremental_review_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_bronze_player_log(spark: SparkSession, root: str) -> DataFrame:
+    """Stream player-count replies into the player log, each reply exactly once."""
     use_utc(spark)
     work = fresh_work_dir(spark, "stream_bronze_player_log")
     ST.stream_bronze_player_log(spark, landing_path(root, "responses"), f"{work}/log", f"{work}/checkpoint")
@@ -476,6 +549,7 @@ def stream_bronze_player_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream replies into running counts per endpoint and outcome."""
     use_utc(spark)
     work = fresh_work_dir(spark, "stream_response_outcomes")
     ST.stream_response_outcomes(spark, landing_path(root, "responses"), f"{work}/counts", f"{work}/checkpoint")
