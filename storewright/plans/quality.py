@@ -79,8 +79,12 @@ def reviews_audit(snapshots: DataFrame) -> DataFrame:
 
 
 def player_log_rejects(log: DataFrame) -> DataFrame:
-    """Player-log rows dropped as invalid, each with the first failing check."""
-    parsed = parse_player_log(spread(log))
+    """Player-log rows dropped as invalid, each with the first failing check.
+
+    A plain scan, parse and filter: no shuffle, and the parse runs in the
+    scan's own tasks (the filter would be pushed below any spreading).
+    """
+    parsed = parse_player_log(log)
     reason = (
         F.when(F.col("fetched_at").isNull(), F.lit("bad_timestamp"))
         .when(F.col("count_value").isNull(), F.lit("bad_count"))
@@ -97,7 +101,7 @@ def player_log_rejects(log: DataFrame) -> DataFrame:
 
 def achievement_log_rejects(log: DataFrame) -> DataFrame:
     """Achievement-log rows dropped as invalid, each with the first failing check."""
-    parsed = parse_achievement_log(spread(log))
+    parsed = parse_achievement_log(log)
     reason = (
         F.when(F.col("fetched_at").isNull(), F.lit("bad_timestamp"))
         .when(F.col("percent_value").isNull(), F.lit("bad_percent"))
