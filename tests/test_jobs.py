@@ -97,3 +97,17 @@ def test_csv_log_round_trip_keeps_odd_names(spark, scratch):
         [(1, 'Alpha, "the" game', "10", "2026-03-05T00:00:10+00:00", 1),
          (2, "two\nlines", None, "2026-03-05T00:00:10+00:00", 2),
          (3, "  padded  ", "NA", "null", 3)])
+
+
+def test_loading_in_two_halves_equals_one_load(spark, data_root, scratch):
+    responses = read_landing(spark, f"{data_root}/sf0.01", "responses")
+    middle = responses.approxQuantile("ingest_seq", [0.5], 0.0)[0]
+    early = responses.filter(F.col("ingest_seq") <= middle)
+    jobs.load_bronze(spark, early, f"{scratch}/halves")
+    jobs.load_bronze(spark, responses, f"{scratch}/halves")
+    jobs.load_bronze(spark, responses, f"{scratch}/once")
+    for table in ("details", "reviews", "owner_estimates", "player_log", "achievement_log", "catalog", "featured"):
+        halves = spark.read.parquet(f"{scratch}/halves/{table}")
+        once = spark.read.parquet(f"{scratch}/once/{table}")
+        assert halves.count() == once.count(), table
+        assert halves.exceptAll(once.select(*halves.columns)).count() == 0, table
