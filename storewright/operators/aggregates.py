@@ -45,13 +45,15 @@ def approx_quantiles(
     value: str,
     quantiles: dict[str, float],
     count_name: str,
-    accuracy: int = 10000,
+    accuracy: int = 1000,
 ) -> DataFrame:
     """Exact group size and approximate quantiles per group.
 
     ``percentile_approx`` keeps a mergeable summary per group, so each value
     returned is an input value whose rank is within ``n / accuracy`` of the
-    exact one, and a large group is combined map-side.
+    exact one, and a large group is combined map-side. The default of 1000
+    keeps the rank error at a tenth of one percent of the group while the
+    summary of even a very large group stays a few thousand entries.
     """
     levels = list(quantiles.values())
     summary = F.percentile_approx(value, levels, accuracy).alias("_q")

@@ -293,14 +293,14 @@ def daily_player_stats(players: DataFrame) -> DataFrame:
     return per_day.withColumn("change", F.col("peak_players") - F.lag("peak_players").over(previous))
 
 
-def approx_player_quantiles(players: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_player_quantiles(players: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Exact observation count and approximate median and 95th percentile per game."""
     return approx_quantiles(
         players, ["appid"], "player_count", {"p50": 0.5, "p95": 0.95}, "observations", accuracy
     )
 
 
-def approx_price_quantiles(dim_game_df: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_price_quantiles(dim_game_df: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Exact game count and approximate price quartiles and 95th percentile per currency."""
     priced = dim_game_df.filter(F.col("price_final").isNotNull() & F.col("currency").isNotNull())
     return approx_quantiles(
