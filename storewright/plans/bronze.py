@@ -337,6 +337,7 @@ def owner_estimate_ranges(estimates: DataFrame) -> DataFrame:
     )
     return estimates.select(
         "snapshot_date",
+        "requested_appid",
         F.coalesce(F.col("appid"), F.col("requested_appid")).alias("appid"),
         "extracted_timestamp",
         owners.alias("owners"),
