@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import json
+import math
 from collections import Counter
 
 import duckdb
@@ -84,6 +85,32 @@ def duckdb_rows(root: str, sql: str, json_columns=()) -> tuple[list[str], Counte
     return columns, rows
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _order_key(row):
+    return tuple((v is None, repr(round(v, 4)) if isinstance(v, float) else repr(v)) for v in row)
+
+
+def same_rows(expected: Counter, actual: Counter) -> bool:
+    """Equal multisets of rows, floats compared with a relative tolerance.
+
+    Exact equality of the rounded rows is tried first; only when that fails
+    are the rows sorted and compared pairwise, since two engines may sum
+    doubles in a different order.
+    """
+    if expected == actual:
+        return True
+    left = sorted(expected.elements(), key=_order_key)
+    right = sorted(actual.elements(), key=_order_key)
+    return len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))
+
+
 def differences(expected: Counter, actual: Counter, limit: int = 5) -> str:
     missing = list((expected - actual).elements())[:limit]
     extra = list((actual - expected).elements())[:limit]

@@ -7,7 +7,7 @@ import pytest
 import storewright.queries as Q
 from storewright.oracles import oracle_queries
 
-from compare import differences, duckdb_rows, spark_rows
+from compare import differences, duckdb_rows, same_rows, spark_rows
 
 ORACLES = oracle_queries()
 
@@ -23,4 +23,4 @@ def test_query_matches_sql(spark, data_root, folder, name):
     columns, actual = spark_rows(getattr(Q, name)(spark, root), json_columns)
     expected_columns, expected = duckdb_rows(root, ORACLES[name], json_columns)
     assert columns == expected_columns
-    assert actual == expected, differences(expected, actual)
+    assert same_rows(expected, actual), differences(expected, actual)
