@@ -1,4 +1,4 @@
-"""Calendar helpers computed without reference to the session time zone."""
+"""Calendar helpers that do not depend on the session time zone."""
 
 from __future__ import annotations
 

@@ -44,7 +44,7 @@ def select_targets(
         "appid", "name", F.lit("popular").alias("pool")
     )
     # The fill size depends on how many popular apps qualified: a bounded
-    # scalar (at most the quota) brought to the driver to size the sample.
+    # scalar (at most the quota) brought to the Spark driver to size the sample.
     taken = popular.count()
     remaining = exclude_keys(named, popular, "appid")
     fill = seeded_sample(remaining, "appid", max(0, count - taken), seed).select(
