@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storewright.plans import bronze, gold, reports, silver
+from storewright.schemas import PLAYER_LOG
 from storewright.sources.landing import read_landing
 from storewright import streaming
 
@@ -73,3 +74,23 @@ def test_stream_player_log_and_outcomes_equal_batch(spark, scratch, data_root):
     assert spark_rows(log)[1] == spark_rows(bronze.bronze_player_counts(responses))[1]
     counts = spark.read.parquet(f"{scratch}/counts")
     assert spark_rows(counts)[1] == spark_rows(bronze.response_outcomes(responses))[1]
+
+
+def test_late_repeat_lowers_the_daily_peak(spark, scratch):
+    source = f"{scratch}/log"
+    first = [(1, "a", "100", "2026-07-01T10:00:00+00:00", 1), (1, "a", "40", "2026-07-01T14:00:00+00:00", 2)]
+    spark.createDataFrame(first, PLAYER_LOG).coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        streaming.incremental_player_facts(
+            spark, source, f"{scratch}/fact", f"{scratch}/cp", max_files_per_trigger=1, peaks_path=f"{scratch}/peaks")
+
+    run()
+    # A repeated run arrives late with a lower count for the same instant, and a broken row.
+    late = [(1, "a", "5", "2026-07-01T12:00:00+02:00", 3), (1, "a", "junk", "2026-07-01T10:00:00+00:00", 4)]
+    spark.createDataFrame(late, PLAYER_LOG).coalesce(1).write.mode("append").parquet(source)
+    run()
+    peaks = {(r.appid, r.date_id): r.peak_players for r in spark.read.parquet(f"{scratch}/peaks").collect()}
+    assert peaks == {(1, 20260701): 40}
+    facts = sorted(r.player_count for r in spark.read.parquet(f"{scratch}/fact").collect())
+    assert facts == [5, 40]
