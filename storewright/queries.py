@@ -28,6 +28,7 @@ from storewright.plans import reports as R
 from storewright.plans import silver as S
 from storewright.plans import targets as TG
 from storewright.session import fresh_work_dir, use_utc
+from storewright.sources.files import scan_parquet
 from storewright.sources.landing import landing_path, read_landing
 from storewright import streaming as ST
 
@@ -135,6 +136,50 @@ class Warehouse:
         )
 
 
+class StoredWarehouse:
+    """The gold tables written by ``refresh_gold`` under ``gold_root``, for reports over stored data.
+
+    It offers the same table properties as ``Warehouse``, so every report
+    builder runs unchanged over the stored star schema instead of rebuilding
+    silver and gold from the landing tables.
+    """
+
+    TABLES = (
+        "dim_game",
+        "dim_genre",
+        "game_genre",
+        "dim_category",
+        "game_category",
+        "dim_developer",
+        "game_developer",
+        "dim_publisher",
+        "game_publisher",
+        "dim_date",
+        "fact_player_count",
+        "fact_reviews",
+        "fact_achievements",
+    )
+
+    def __init__(self, spark: SparkSession, gold_root: str):
+        use_utc(spark)
+        self.spark = spark
+        self.gold_root = gold_root.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in StoredWarehouse.TABLES:
+            if name not in self._tables:
+                self._tables[name] = scan_parquet(self.spark, f"{self.gold_root}/{name}")
+            return self._tables[name]
+        raise AttributeError(name)
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return R.fact_game_metrics(
+            self.dim_game, self.fact_player_count, self.fact_reviews, self.fact_achievements
+        )
+
+
 # Bronze ---------------------------------------------------------------------
 
 

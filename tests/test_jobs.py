@@ -7,12 +7,15 @@ import os
 
 from pyspark.sql import functions as F
 
+import storewright.queries as Q
 from storewright.operators.sets import resume_snapshot
-from storewright.plans import jobs
+from storewright.plans import jobs, reports
 from storewright.schemas import PLAYER_LOG
 from storewright.sources.files import MissingSource, scan_csv_log, scan_parquet, sink_csv_append
 from storewright.sources.landing import read_landing
 
+from compare import same_rows, spark_rows
+
 AS_OF = dt.date(2026, 5, 31)
 
 
@@ -111,3 +114,19 @@ def test_loading_in_two_halves_equals_one_load(spark, data_root, scratch):
         once = spark.read.parquet(f"{scratch}/once/{table}")
         assert halves.count() == once.count(), table
         assert halves.exceptAll(once.select(*halves.columns)).count() == 0, table
+
+
+def test_reports_over_stored_gold_equal_reports_over_landing(spark, data_root, scratch):
+    root = f"{data_root}/sf0.01"
+    jobs.refresh_silver(spark, jobs.landing_loaders(spark, root), f"{scratch}/silver").collect()
+    jobs.refresh_gold(spark, f"{scratch}/silver", f"{scratch}/gold", AS_OF).collect()
+    stored = Q.StoredWarehouse(spark, f"{scratch}/gold")
+    pairs = [
+        (reports.report_genre_performance(stored.metrics, stored.dim_genre, stored.game_genre),
+         Q.report_genre_performance(spark, root)),
+        (reports.report_top_publishers(stored.metrics, stored.dim_publisher, stored.game_publisher),
+         Q.report_top_publishers(spark, root)),
+        (reports.report_release_trends(stored.dim_game, stored.dim_date), Q.report_release_trends(spark, root)),
+    ]
+    for from_gold, from_landing in pairs:
+        assert same_rows(spark_rows(from_landing)[1], spark_rows(from_gold)[1])
