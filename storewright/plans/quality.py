@@ -64,7 +64,7 @@ def achievements_audit(log: DataFrame) -> DataFrame:
 
 def reviews_audit(snapshots: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the review cleaning of the newest snapshot."""
-    parsed = parse_review_rows(spread(latest_snapshot(snapshots))).withColumn(
+    parsed = parse_review_rows(latest_snapshot(spread(snapshots))).withColumn(
         "_valid", F.col("fetched_at").isNotNull()
     )
     groups = parsed.groupBy("_valid", "appid", "fetched_at").agg(

@@ -74,6 +74,7 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already arrives in many splits and is returned unchanged;
     a small file written as one row group would otherwise be parsed by a
     single task. The round-robin spread has no key, so it cannot be skewed.
+    Apply it to a plain scan: filters above it are still pushed into the scan.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
@@ -186,18 +187,18 @@ REVIEW_COLUMNS = [
 
 def clean_reviews(snapshots: DataFrame) -> DataFrame:
     """Typed review rows with a valid instant, keep-last per (appid, fetched_at); ``ingest_seq`` kept."""
-    rows = parse_review_rows(spread(snapshots))
+    rows = parse_review_rows(snapshots)
     return keep_last(rows, ["appid", "fetched_at"], valid=F.col("fetched_at").isNotNull())
 
 
 def silver_reviews(snapshots: DataFrame) -> DataFrame:
     """The newest review snapshot as typed totals per game and fetch time."""
-    return clean_reviews(latest_snapshot(snapshots)).select(*REVIEW_COLUMNS)
+    return clean_reviews(latest_snapshot(spread(snapshots))).select(*REVIEW_COLUMNS)
 
 
 def review_history(snapshots: DataFrame) -> DataFrame:
     """Every review snapshot cleaned into one time series per game."""
-    kept = clean_reviews(snapshots)
+    kept = clean_reviews(spread(snapshots))
     return kept.select(*REVIEW_COLUMNS[:2], "snapshot_date", *REVIEW_COLUMNS[2:])
 
 
