@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewright.llm.storage import slices
+from storewright.llm.storage import slices, stored
 
 VERSION = "WARC/1.0\r\n"
 END = "\r\n\r\n"
@@ -32,7 +32,8 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     ).withColumn("payload_digest", F.sha1("payload"))
     large = rows.where(F.octet_length("payload") >= revisit_bytes)
     kept = large.groupBy("payload_digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("copies"))
-    kept = kept.where("copies > 1 AND kept IS NOT NULL").select(F.col("payload_digest").alias("digest"), "kept")
+    # Stored first, so that Spark knows its size: if it is small, payloads need no shuffle.
+    kept = stored(kept.where("copies > 1 AND kept IS NOT NULL").select(F.col("payload_digest").alias("digest"), "kept"), "copies")
     joined = rows.join(kept, F.col("payload_digest") == F.col("digest"), "left")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept"))
     return joined.select("page_id", "url", "payload", "payload_digest", refers.alias("refers_to"))
