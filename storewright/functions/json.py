@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def is_json(body: Column) -> Column:
-    """True when the text parses as JSON (truncated bodies do not)."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the whole text is one JSON value; truncated bodies and trailing text are not.
+
+    The parser stops after the first value, so the text is parsed as the only
+    element of a list. Repeated keys are valid JSON; ``session.use_utc`` lets the
+    parser accept them.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.try_parse_json(body).isNotNull() & listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
 
 
 def is_json_object(body: Column) -> Column:
     """True when the text is a JSON object."""
     return is_json(body) & F.json_object_keys(body).isNotNull()
-
-
-def json_int(body: Column, path: str) -> Column:
-    """A JSON value at ``path`` as a long, NULL when absent or not numeric."""
-    return F.try_variant_get(F.try_parse_json(body), path, "bigint").cast(T.LongType())

@@ -11,10 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# ISO-8601 instant: yyyy-MM-dd, 'T' or a space, HH:mm:ss, an optional fraction
-# and an optional offset (Z or +hh:mm); no offset means UTC.
-INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 instant: yyyy-MM-dd, 'T' or a space, HH:mm with optional seconds and
+# fraction, and an optional offset (Z, +hh:mm, +hhmm or +hh); no offset means UTC.
+INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 # Number text: optional surrounding white space, optional sign, digits with an
 # optional fraction or a leading-dot fraction, optional exponent.
@@ -36,11 +35,16 @@ def instant_text(c: Column, source_type: T.DataType | None = None) -> Column:
     if isinstance(source_type, (T.TimestampType, T.TimestampNTZType)):
         return c.cast(T.TimestampType())
     text = c.cast(T.StringType())
-    # After the shape check, an offset is a trailing 'Z' or a sign six
-    # characters from the end; plain substring tests avoid a second regex.
-    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    # After the shape check, only an offset puts one of these signs behind the
+    # date; plain substring tests avoid a second regex.
+    time = F.substring(text, 12, 30)
+    has_offset = text.endswith("Z") | time.contains("+") | time.contains("-")
+    # The cast needs seconds.
+    text = F.when(F.substring(text, 17, 1) == ":", text).otherwise(
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 30))
+    )
     zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(INSTANT_SHAPE), zoned.try_cast(T.TimestampType()))
+    return F.when(c.cast(T.StringType()).rlike(INSTANT_SHAPE), zoned.try_cast(T.TimestampType()))
 
 
 def number_text(c: Column, source_type: T.DataType | None = None) -> Column:

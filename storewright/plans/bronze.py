@@ -24,6 +24,10 @@ from storewright.schemas import (
 )
 
 
+#: An unquoted percent of an achievements reply; a backslash before the key means it stands inside a text.
+PERCENT_NUMBER = r'(?<!\\)("percent"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
 def _replies(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.filter(F.col("endpoint") == F.lit(endpoint))
 
@@ -169,7 +173,9 @@ def bronze_reviews(responses: DataFrame) -> DataFrame:
 
 def bronze_achievements(responses: DataFrame) -> DataFrame:
     """One log row per element of achievementpercentages.achievements, in list order."""
-    items = F.from_json("body", ACHIEVEMENTS_PAYLOAD).getField("achievementpercentages").getField(
+    # Percents are quoted before parsing, so that their digits stay as written.
+    body = F.regexp_replace("body", PERCENT_NUMBER, '$1"$2"')
+    items = F.from_json(body, ACHIEVEMENTS_PAYLOAD).getField("achievementpercentages").getField(
         "achievements"
     )
     exploded = _ok_json(responses, "achievements").select(
@@ -243,7 +249,7 @@ def response_outcome(responses: DataFrame) -> Column:
     )
     return (
         F.when(status.isNull(), F.lit("error"))
-        .when((status == 200) & parsed.isNull(), F.lit("error"))
+        .when((status == 200) & ~is_json(body), F.lit("error"))
         .when((status == 200) & no_data, F.lit("no_data"))
         .when(status == 200, F.lit("ok"))
         .when((status == 403) & (endpoint == "achievements"), F.lit("no_data"))
@@ -270,7 +276,7 @@ def details_records(bronze_details: DataFrame) -> DataFrame:
     return bronze_details.select(
         "source_appid",
         "snapshot_date",
-        F.col("extracted_timestamp").cast(T.StringType()).alias("extracted_timestamp"),
+        "extracted_timestamp",
         *[data.getField(f.name).alias(f.name) for f in DETAILS_DATA.fields],
         "ingest_seq",
     )
@@ -282,7 +288,7 @@ def review_records(bronze_reviews_df: DataFrame) -> DataFrame:
         "source_appid",
         "source_name",
         "snapshot_date",
-        F.col("extracted_timestamp").cast(T.StringType()).alias("extracted_timestamp"),
+        "extracted_timestamp",
         "success",
         "query_summary",
         "ingest_seq",

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from storewright.functions.calendar import utc_date
 from storewright.operators.sets import resume_snapshot
 from storewright.plans import bronze, gold, silver
-from storewright.session import fresh_work_dir, remove_run_folder
 from storewright.sources.files import (
     MissingSource,
     path_exists,
@@ -79,17 +78,17 @@ def write_snapshot(
         stored = stored_periods(spark, path, df.schema, partition, periods)
         if stored is not None:
             merged = resume_snapshot(stored, df, resume_keys)
-    staging = fresh_work_dir(spark, "snapshot")
-    rebalanced(merged, partition).write.partitionBy(partition).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    sink_dated_snapshot(staged, path, partition)
+    sink_dated_snapshot(rebalanced(merged, partition), path, partition)
+    # Counting by the partition column reads file footers only.
+    stored = spark.read.schema(df.schema).parquet(path)
+    if periods is None:
+        periods = touched_periods(df, partition)
     label = F.col(partition)
     if isinstance(df.schema[partition].dataType, T.DateType):
         label = F.date_format(label, "yyyyMMdd")
-    counts = staged.groupBy(label.alias("period")).agg(F.count(F.lit(1)).alias("rows"))
-    written = [(r["period"], int(r["rows"])) for r in counts.collect()]
-    remove_run_folder(spark, staging)
-    return written
+    written = stored.filter(F.col(partition).isin(*periods)) if periods else stored.limit(0)
+    counts = written.groupBy(label.alias("period")).agg(F.count(F.lit(1)).alias("rows"))
+    return [(r["period"], int(r["rows"])) for r in counts.collect()]
 
 
 def run_days(responses: DataFrame, endpoint: str) -> list:

@@ -7,7 +7,7 @@ groups yields every count at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,6 @@ from storewright.plans.silver import (
     parse_player_log,
     parse_review_rows,
     player_count_is_valid,
-    spread,
 )
 from storewright.sources.files import latest_snapshot
 
@@ -26,29 +25,39 @@ def _audit_counts(groups: DataFrame) -> list:
     """Counts over (valid, key) groups that carry ``_rows`` (raw rows in the group)."""
     valid = F.col("_valid")
     return [
-        F.sum("_rows").cast(T.LongType()).alias("rows_loaded"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast(T.LongType()).alias("rows_loaded"),
         F.coalesce(F.sum(F.when(~valid, F.col("_rows"))), F.lit(0)).cast(T.LongType()).alias("rows_invalid"),
         F.coalesce(F.sum(F.when(valid, F.col("_rows") - 1)), F.lit(0)).cast(T.LongType()).alias("rows_duplicate"),
         F.count_if(valid).alias("rows_written"),
     ]
 
 
+def _distinct(groups: DataFrame, column: str, counted: Column) -> Column:
+    """How many different values a column has in the counted groups.
+
+    A scalar subquery with one distinct count each: two of them in one aggregate
+    would copy every row. The condition reads the columns that the main aggregate
+    reads, so the shuffle of the groups is the same one and is reused.
+    """
+    return groups.select(F.count_distinct(F.when(counted & (F.col("_rows") > 0), F.col(column)))).scalar()
+
+
 def player_counts_audit(log: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the player-count cleaning."""
-    parsed = parse_player_log(spread(log)).withColumn(
+    parsed = parse_player_log(log).withColumn(
         "_valid", F.coalesce(player_count_is_valid(), F.lit(False))
     )
     groups = parsed.groupBy("_valid", "appid", "fetched_at").agg(F.count(F.lit(1)).alias("_rows"))
     return groups.agg(
         *_audit_counts(groups),
-        F.count_distinct(F.when(F.col("_valid"), F.col("appid"))).alias("games"),
-        F.count_distinct(F.when(F.col("_valid"), F.col("fetched_at"))).alias("timestamps"),
+        _distinct(groups, "appid", F.col("_valid")).alias("games"),
+        _distinct(groups, "fetched_at", F.col("_valid")).alias("timestamps"),
     )
 
 
 def achievements_audit(log: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the achievement cleaning, and the scale rule."""
-    parsed = parse_achievement_log(spread(log)).withColumn(
+    parsed = parse_achievement_log(log).withColumn(
         "_valid", F.coalesce(achievement_is_valid(), F.lit(False))
     )
     groups = parsed.groupBy("_valid", "appid", "achievement_name", "fetched_at").agg(
@@ -56,15 +65,15 @@ def achievements_audit(log: DataFrame) -> DataFrame:
     )
     return groups.agg(
         *_audit_counts(groups),
-        F.count_distinct(F.when(F.col("_valid"), F.col("appid"))).alias("games"),
-        F.count_distinct(F.when(F.col("_valid"), F.col("fetched_at"))).alias("timestamps"),
+        _distinct(groups, "appid", F.col("_valid") & F.col("_max").isNotNull()).alias("games"),
+        _distinct(groups, "fetched_at", F.col("_valid") & F.col("_max").isNotNull()).alias("timestamps"),
         F.coalesce(F.max(F.when(F.col("_valid"), F.col("_max"))) <= 1, F.lit(False)).alias("rescaled"),
     )
 
 
 def reviews_audit(snapshots: DataFrame) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the review cleaning of the newest snapshot."""
-    parsed = parse_review_rows(latest_snapshot(spread(snapshots))).withColumn(
+    parsed = parse_review_rows(latest_snapshot(snapshots)).withColumn(
         "_valid", F.col("fetched_at").isNotNull()
     )
     groups = parsed.groupBy("_valid", "appid", "fetched_at").agg(
@@ -119,11 +128,12 @@ def achievement_log_rejects(log: DataFrame) -> DataFrame:
 
 def fact_audit(name: str, fact: DataFrame) -> DataFrame:
     """Rows, distinct games and distinct dates of one fact table."""
-    return fact.agg(
+    days = fact.groupBy("appid", "date_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return days.agg(
         F.lit(name).alias("table_name"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("appid").alias("games"),
-        F.count_distinct("date_id").alias("dates"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast(T.LongType()).alias("rows"),
+        _distinct(days, "appid", F.lit(True)).alias("games"),
+        _distinct(days, "date_id", F.lit(True)).alias("dates"),
     )
 
 

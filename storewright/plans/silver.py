@@ -54,37 +54,9 @@ def player_count_is_valid() -> Column:
     )
 
 
-def valid_player_counts(log: DataFrame) -> DataFrame:
-    """Valid player-log rows, counts truncated, before deduplication (``ingest_seq`` kept)."""
-    return (
-        parse_player_log(log)
-        .filter(player_count_is_valid())
-        .select(
-            "appid",
-            "fetched_at",
-            truncate_to_long(F.col("count_value")).alias("player_count"),
-            "ingest_seq",
-        )
-    )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has task slots.
-
-    A large input already arrives in many splits and is returned unchanged;
-    a small file written as one row group would otherwise be parsed by a
-    single task. The round-robin spread has no key, so it cannot be skewed.
-    Apply it to a plain scan: filters above it are still pushed into the scan.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def silver_player_counts(log: DataFrame) -> DataFrame:
     """One observation per (appid, fetched_at instant): the valid row that arrived last."""
-    parsed = parse_player_log(spread(log)).withColumn("player_count", truncate_to_long(F.col("count_value")))
+    parsed = parse_player_log(log).withColumn("player_count", truncate_to_long(F.col("count_value")))
     kept = keep_last(parsed, ["appid", "fetched_at"], valid=player_count_is_valid())
     return kept.select("appid", "fetched_at", "player_count")
 
@@ -111,11 +83,6 @@ def achievement_is_valid() -> Column:
     )
 
 
-def valid_achievements(log: DataFrame) -> DataFrame:
-    """Valid achievement rows, before scaling and deduplication."""
-    return parse_achievement_log(log).filter(achievement_is_valid())
-
-
 def percent_scale_applies(parsed: DataFrame) -> Column:
     """True when the greatest valid percent of the whole log is at most 1 (a 0-1 scale).
 
@@ -145,7 +112,7 @@ def silver_achievements(log: DataFrame) -> DataFrame:
     whole deduplication key, which spreads even a game holding a large share
     of the log over its achievements and collections.
     """
-    parsed = parse_achievement_log(spread(log)).repartition(*ACHIEVEMENT_KEY)
+    parsed = parse_achievement_log(log).repartition(*ACHIEVEMENT_KEY)
     scaled = parsed.withColumn("scaled", rescale_percent(parsed))
     rows = scaled.withColumn("percent", clip(F.col("scaled"), 0.0, 100.0))
     kept = keep_last(rows, ACHIEVEMENT_KEY, valid=achievement_is_valid())
@@ -193,12 +160,12 @@ def clean_reviews(snapshots: DataFrame) -> DataFrame:
 
 def silver_reviews(snapshots: DataFrame) -> DataFrame:
     """The newest review snapshot as typed totals per game and fetch time."""
-    return clean_reviews(latest_snapshot(spread(snapshots))).select(*REVIEW_COLUMNS)
+    return clean_reviews(latest_snapshot(snapshots)).select(*REVIEW_COLUMNS)
 
 
 def review_history(snapshots: DataFrame) -> DataFrame:
     """Every review snapshot cleaned into one time series per game."""
-    kept = clean_reviews(spread(snapshots))
+    kept = clean_reviews(snapshots)
     return kept.select(*REVIEW_COLUMNS[:2], "snapshot_date", *REVIEW_COLUMNS[2:])
 
 

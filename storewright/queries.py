@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storewright.functions.calendar import utc_date
 from storewright.plans import bronze as B
 from storewright.plans import gold as G
 from storewright.plans import history as H
@@ -28,7 +29,7 @@ from storewright.plans import reports as R
 from storewright.plans import silver as S
 from storewright.plans import targets as TG
 from storewright.session import fresh_work_dir, use_utc
-from storewright.sources.files import scan_parquet
+from storewright.sources.files import scan_parquet, sink_log_append, stored_table
 from storewright.sources.landing import landing_path, read_landing
 from storewright import streaming as ST
 
@@ -38,9 +39,9 @@ AS_OF = dt.date(2026, 5, 31)
 class Warehouse:
     """Lazily derived silver and gold tables of one landing folder.
 
-    Each property builds its table's plan once per instance, from the landing
-    tables or from other properties, so a report that needs several tables
-    shares their plans; nothing is computed until an action runs.
+    A silver table is written once per instance, when it is first asked for, and
+    read back, so a report that derives several tables from it cleans its source
+    once. Gold tables are plans over these.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date = AS_OF):
@@ -49,6 +50,34 @@ class Warehouse:
         self.root = root
         self.as_of = as_of
 
+    @cached_property
+    def work(self) -> str:
+        """The folder of this instance's written tables."""
+        return fresh_work_dir(self.spark, "warehouse")
+
+    def written(self, name: str, table: DataFrame) -> DataFrame:
+        """Write a table, replacing it whole, and read it back."""
+        path = f"{self.work}/{name}"
+        table.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)
+
+    def snapshot(self, name: str, rows: DataFrame, partition: str = "snapshot_date", keys: list[str] | None = None) -> DataFrame:
+        """Write dated snapshots, where already stored ``keys`` win, and read them back."""
+        J.write_snapshot(self.spark, rows, f"{self.work}/{name}", partition, keys)
+        return stored_table(self.spark, f"{self.work}/{name}", rows.schema)
+
+    def log(self, name: str, rows: DataFrame, keys: tuple[str, ...] = ("ingest_seq",)) -> DataFrame:
+        """Append rows to a log by the day of their run, each once, and read the log back."""
+        dated = rows.withColumn("run_date", utc_date(F.col("fetched_at")))
+        sink_log_append(self.spark, dated, f"{self.work}/{name}", keys)
+        return stored_table(self.spark, f"{self.work}/{name}", dated.schema).select(rows.columns)
+
+    def companies(self, kind: str) -> tuple[DataFrame, DataFrame]:
+        """A company dimension and its bridge, written together so that their ids agree."""
+        dimension = self.written(f"gold/dim_{kind}", getattr(self, f"dim_{kind}"))
+        bridge = G.game_developer if kind == "developer" else G.game_publisher
+        return dimension, self.written(f"gold/game_{kind}", bridge(self.games, dimension))
+
     def landing(self, name: str) -> DataFrame:
         """A landing table of this folder, with its declared column types."""
         return read_landing(self.spark, self.root, name)
@@ -59,19 +88,19 @@ class Warehouse:
 
     @cached_property
     def games(self) -> DataFrame:
-        return S.silver_games(self.landing("app_details"))
+        return self.written("silver/games", S.silver_games(self.landing("app_details")))
 
     @cached_property
     def player_counts(self) -> DataFrame:
-        return S.silver_player_counts(self.landing("player_log"))
+        return self.written("silver/player_counts", S.silver_player_counts(self.landing("player_log")))
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return S.silver_reviews(self.landing("review_snapshots"))
+        return self.written("silver/reviews", S.silver_reviews(self.landing("review_snapshots")))
 
     @cached_property
     def achievements(self) -> DataFrame:
-        return S.silver_achievements(self.landing("achievement_log"))
+        return self.written("silver/achievements", S.silver_achievements(self.landing("achievement_log")))
 
     @cached_property
     def review_history(self) -> DataFrame:
@@ -185,7 +214,8 @@ class StoredWarehouse:
 
 def bronze_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Paged catalog replies as one dated snapshot per UTC day, in page order."""
-    return B.bronze_catalog(Warehouse(spark, root).responses)
+    w = Warehouse(spark, root)
+    return w.snapshot("catalog", B.bronze_catalog(w.responses))
 
 
 def bronze_top_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -195,32 +225,40 @@ def bronze_top_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_app_details(spark: SparkSession, root: str) -> DataFrame:
     """Successful store-details replies, the first per app and UTC day."""
-    return B.bronze_app_details(Warehouse(spark, root).responses)
+    w = Warehouse(spark, root)
+    return w.snapshot("details", B.bronze_app_details(w.responses), keys=["snapshot_date", "source_appid"])
 
 
 def bronze_player_counts(spark: SparkSession, root: str) -> DataFrame:
     """One player-log row per successful player-count reply."""
-    return B.bronze_player_counts(Warehouse(spark, root).responses)
+    w = Warehouse(spark, root)
+    return w.log("player_log", B.bronze_player_counts(w.responses))
 
 
 def bronze_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Review replies with success 1, the first per app and UTC day, whole payload kept."""
-    return B.bronze_reviews(Warehouse(spark, root).responses).drop("ingest_seq")
+    w = Warehouse(spark, root)
+    rows = B.bronze_reviews(w.responses)
+    return w.snapshot("reviews", rows, keys=["snapshot_date", "source_appid"]).drop("ingest_seq")
 
 
 def bronze_achievements(spark: SparkSession, root: str) -> DataFrame:
     """One achievement-log row per listed achievement, in list order."""
-    return B.bronze_achievements(Warehouse(spark, root).responses)
+    w = Warehouse(spark, root)
+    return w.log("achievement_log", B.bronze_achievements(w.responses), ("ingest_seq", "pos"))
 
 
 def bronze_owner_estimates(spark: SparkSession, root: str) -> DataFrame:
     """Non-empty owner-estimate payloads, the first per requested app and UTC day."""
-    return B.bronze_owner_estimates(Warehouse(spark, root).responses).drop("ingest_seq")
+    w = Warehouse(spark, root)
+    rows = B.bronze_owner_estimates(w.responses)
+    return w.snapshot("owner_estimates", rows, keys=["snapshot_date", "requested_appid"]).drop("ingest_seq")
 
 
 def bronze_featured(spark: SparkSession, root: str) -> DataFrame:
     """One featured-lists document per collection minute, the last to arrive."""
-    return B.bronze_featured(Warehouse(spark, root).responses).drop("ingest_seq")
+    w = Warehouse(spark, root)
+    return w.snapshot("featured", B.bronze_featured(w.responses), "period").drop("ingest_seq")
 
 
 def response_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +268,9 @@ def response_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:
     """Details records merged into day snapshots where the first stored record of an app wins."""
-    return B.resume_snapshot_merge(Warehouse(spark, root).landing("app_details"))
+    w = Warehouse(spark, root)
+    rows = B.resume_snapshot_merge(w.landing("app_details"))
+    return w.snapshot("details", rows, keys=["snapshot_date", "source_appid"])
 
 
 def featured_appearances(spark: SparkSession, root: str) -> DataFrame:
@@ -317,67 +357,80 @@ def achievement_log_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_game(spark: SparkSession, root: str) -> DataFrame:
     """The game dimension: one row per game with its scalar store attributes."""
-    return Warehouse(spark, root).dim_game
+    w = Warehouse(spark, root)
+    return w.written("gold/dim_game", w.dim_game)
 
 
 def dim_genre(spark: SparkSession, root: str) -> DataFrame:
     """The genre dimension: one row per genre id with its most common label."""
-    return Warehouse(spark, root).dim_genre
+    w = Warehouse(spark, root)
+    return w.written("gold/dim_genre", w.dim_genre.orderBy("genre_id"))
 
 
 def game_genre(spark: SparkSession, root: str) -> DataFrame:
     """The game-genre bridge: distinct (game, genre id) pairs."""
-    return Warehouse(spark, root).game_genre
+    w = Warehouse(spark, root)
+    return w.written("gold/game_genre", w.game_genre)
 
 
 def dim_category(spark: SparkSession, root: str) -> DataFrame:
     """The category dimension: one row per category id with its most common label."""
-    return Warehouse(spark, root).dim_category
+    w = Warehouse(spark, root)
+    return w.written("gold/dim_category", w.dim_category.orderBy("category_id"))
 
 
 def game_category(spark: SparkSession, root: str) -> DataFrame:
     """The game-category bridge: distinct (game, category id) pairs."""
-    return Warehouse(spark, root).game_category
+    w = Warehouse(spark, root)
+    return w.written("gold/game_category", w.game_category)
 
 
 def dim_developer(spark: SparkSession, root: str) -> DataFrame:
     """The developer dimension: cleaned names with dense ids in code-point order."""
-    return Warehouse(spark, root).dim_developer
+    w = Warehouse(spark, root)
+    return w.companies("developer")[0]
 
 
 def game_developer(spark: SparkSession, root: str) -> DataFrame:
     """The game-developer bridge through the developer dimension's ids."""
-    return Warehouse(spark, root).game_developer
+    w = Warehouse(spark, root)
+    return w.companies("developer")[1]
 
 
 def dim_publisher(spark: SparkSession, root: str) -> DataFrame:
     """The publisher dimension: cleaned names with dense ids in code-point order."""
-    return Warehouse(spark, root).dim_publisher
+    w = Warehouse(spark, root)
+    return w.companies("publisher")[0]
 
 
 def game_publisher(spark: SparkSession, root: str) -> DataFrame:
     """The game-publisher bridge through the publisher dimension's ids."""
-    return Warehouse(spark, root).game_publisher
+    w = Warehouse(spark, root)
+    return w.companies("publisher")[1]
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """The calendar from the earliest release through the as-of date."""
-    return Warehouse(spark, root).dim_date
+    w = Warehouse(spark, root)
+    return w.written("gold/dim_date", w.dim_date)
 
 
 def fact_player_count(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned player observation with its UTC date key."""
-    return Warehouse(spark, root).fact_player_count
+    w = Warehouse(spark, root)
+    return w.written("gold/fact_player_count", w.fact_player_count)
 
 
 def fact_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned review row with its UTC date key, without the score label."""
-    return Warehouse(spark, root).fact_reviews
+    w = Warehouse(spark, root)
+    return w.written("gold/fact_reviews", w.fact_reviews)
 
 
 def fact_achievements(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned completion percentage with its UTC date key."""
-    return Warehouse(spark, root).fact_achievements
+    w = Warehouse(spark, root)
+    return w.written("gold/fact_achievements", w.fact_achievements)
 
 
 def gold_fact_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -389,7 +442,7 @@ def gold_fact_audit(spark: SparkSession, root: str) -> DataFrame:
 def synthetic_player_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Flagged synthetic daily player counts for sampled games, for demo dashboards."""
     w = Warehouse(spark, root)
-    return G.synthetic_player_backfill(w.dim_game, w.as_of)
+    return w.written("demo/player_backfill", G.synthetic_player_backfill(w.dim_game, w.as_of))
 
 
 # Reports --------------------------------------------------------------------
@@ -553,7 +606,7 @@ def incremental_player_facts(spark: SparkSession, root: str) -> DataFrame:
     ST.incremental_player_facts(
         spark, landing_path(root, "player_log"), f"{work}/fact", f"{work}/checkpoint"
     )
-    return spark.read.schema(PLAYER_FACT).parquet(f"{work}/fact").select(
+    return stored_table(spark, f"{work}/fact", PLAYER_FACT).select(
         "appid", "date_id", "fetched_at", "player_count"
     )
 
@@ -569,8 +622,8 @@ def stream_daily_peak_players(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/checkpoint",
         peaks_path=f"{work}/peaks",
     )
-    schema = "appid bigint, peak_players bigint, date_id int"
-    return spark.read.schema(schema).parquet(f"{work}/peaks").select("appid", "date_id", "peak_players")
+    schema = T.StructType().add("appid", "bigint").add("date_id", "int").add("peak_players", "bigint")
+    return stored_table(spark, f"{work}/peaks", schema)
 
 
 def incremental_review_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -580,9 +633,8 @@ def incremental_review_facts(spark: SparkSession, root: str) -> DataFrame:
     ST.incremental_review_facts(
         spark, landing_path(root, "review_snapshots"), f"{work}/fact", f"{work}/checkpoint"
     )
-    return spark.read.parquet(f"{work}/fact").select(*G.FACT_REVIEW_COLUMNS).withColumn(
-        "date_id", F.col("date_id").cast(T.IntegerType())
-    ).select(*G.FACT_REVIEW_COLUMNS)
+    snapshots = read_landing(spark, root, "review_snapshots")
+    return stored_table(spark, f"{work}/fact", G.fact_reviews(S.silver_reviews(snapshots)).schema)
 
 
 def stream_bronze_player_log(spark: SparkSession, root: str) -> DataFrame:

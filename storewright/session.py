@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and let JSON objects repeat a key.
 
     Parsing and date keys are computed zone-independently, but timestamps are
     rendered and compared in the session zone, so every entry point fixes it.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,17 +54,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/storewright-runs/{purpose}-{uuid.uuid4().hex}"
-
-
-def remove_run_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run created with ``fresh_work_dir``, once its data is swapped in.
-
-    Only folders under the run area of the shared folder are removed; any
-    other path is refused.
-    """
-    if "/storewright-runs/" not in path:
-        raise ValueError(f"not a run folder: {path}")
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)

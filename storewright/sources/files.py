@@ -14,19 +14,29 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storewright.session import fresh_work_dir, remove_run_folder
-
 
 class MissingSource(Exception):
     """A source path that does not exist or holds no data files."""
 
 
 def _checked(df: DataFrame, path: str) -> DataFrame:
-    if not df.inputFiles():
+    if not has_data_files(df.sparkSession, path):
         raise MissingSource(path)
     return df
 
 
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is or holds a data file; the listing stops at the first one."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        if files.next().getPath().getName()[0] not in "._":
+            return True
+    return False
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
@@ -76,6 +86,13 @@ def scan_csv_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return _checked(df, path)
 
 
+def stored_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A written table with its columns in order; one without any row yet is empty."""
+    if not (path_exists(spark, path) and has_data_files(spark, path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+
+
 def latest_snapshot(df: DataFrame, column: str = "snapshot_date") -> DataFrame:
     """Only the rows of the greatest snapshot value.
 
@@ -127,7 +144,11 @@ def stored_periods(
 
 
 def sink_dated_snapshot(df: DataFrame, path: str, partition: str) -> None:
-    """Write one partition per period, replacing only the periods present in ``df``."""
+    """Write one partition per period, replacing only the periods present in ``df``.
+
+    ``df`` may read the partitions it replaces: Spark writes the new ones aside
+    and swaps them in when the job commits.
+    """
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -160,8 +181,7 @@ def sink_log_append(
 
     The log is partitioned by ``partition`` (the run's UTC date), so checking
     for already stored replies reads only the days of the incoming runs, not
-    the whole history. New rows are written to a staging folder and counted
-    there; the log is touched only when there is something to add.
+    the whole history. New rows are written once, straight into the log.
     ``periods`` may name a cheap superset of the incoming run dates.
     """
     if periods is None:
@@ -170,11 +190,8 @@ def sink_log_append(
     stored = stored_periods(spark, path, df.schema, partition, periods)
     if stored is not None:
         incoming = df.join(stored.select(*keys, partition), [*keys, partition], "left_anti")
-    staging = fresh_work_dir(spark, "log-append")
-    rebalanced(incoming, partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    appended = staged.count()
-    if appended:
-        staged.write.mode("append").partitionBy(partition).parquet(path)
-    remove_run_folder(spark, staging)
-    return appended
+    before = stored.count() if stored is not None else 0
+    rebalanced(incoming, partition).write.mode("append").partitionBy(partition).parquet(path)
+    # Both counts read file footers of the touched days only.
+    after = stored_periods(spark, path, df.schema, partition, periods)
+    return (after.count() if after is not None else 0) - before

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from storewright.operators.rows import conform_columns
 from storewright.schemas import LANDING
 from storewright.sources.files import scan_parquet
 
@@ -17,11 +17,4 @@ def landing_path(root: str, name: str) -> str:
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landing table and conform it to its declared column types."""
     df = scan_parquet(spark, landing_path(root, name))
-    schema = LANDING[name]
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    return conform_columns(df, LANDING[name])

@@ -23,7 +23,6 @@ from storewright.plans.gold import FACT_REVIEW_COLUMNS
 from storewright.functions.calendar import date_key, utc_date
 from storewright.functions.parse import truncate_to_long
 from storewright.plans.silver import parse_player_log, parse_review_rows, player_count_is_valid
-from storewright.session import fresh_work_dir, remove_run_folder
 from storewright.sources.files import rebalanced, sink_dated_snapshot, stored_periods, touched_periods
 
 Merge = Callable[[DataFrame, int], None]
@@ -58,20 +57,17 @@ def merge_into_partitions(
     path: str,
     keys: list[str],
     partition: str,
-    staging: str,
 ) -> DataFrame:
     """Merge rows into the stored partitions they touch, the greatest ``ingest_seq`` winning.
 
-    Returns the staged partitions that replaced the stored ones.
+    Returns the partitions as they are stored now.
     """
-    merged = rows
-    stored = stored_periods(spark, path, rows.schema, partition, touched_periods(rows, partition))
+    merged, periods = rows, touched_periods(rows, partition)
+    stored = stored_periods(spark, path, rows.schema, partition, periods)
     if stored is not None:
         merged = stored.unionByName(rows)
-    rebalanced(keep_last(merged, keys), partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    sink_dated_snapshot(staged, path, partition)
-    return staged
+    sink_dated_snapshot(rebalanced(keep_last(merged, keys), partition), path, partition)
+    return stored_periods(spark, path, rows.schema, partition, periods)
 
 
 def run_available(
@@ -142,15 +138,10 @@ def incremental_player_facts(
             rows = valid_rows(flagged)
             if rows.isEmpty():
                 return
-            facts_staging = fresh_work_dir(spark, f"facts-batch-{batch_id}")
-            staged = merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id", facts_staging)
+            merged = merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id")
             if peaks_path:
-                peaks = staged.groupBy("appid", "date_id").agg(F.max("player_count").alias("peak_players"))
-                peaks_staging = fresh_work_dir(spark, f"peaks-batch-{batch_id}")
-                rebalanced(peaks, "date_id").write.mode("overwrite").partitionBy("date_id").parquet(peaks_staging)
-                sink_dated_snapshot(spark.read.schema(peaks.schema).parquet(peaks_staging), peaks_path, "date_id")
-                remove_run_folder(spark, peaks_staging)
-            remove_run_folder(spark, facts_staging)
+                peaks = merged.groupBy("appid", "date_id").agg(F.max("player_count").alias("peak_players"))
+                sink_dated_snapshot(rebalanced(peaks, "date_id"), peaks_path, "date_id")
         finally:
             flagged.unpersist()
 
@@ -172,9 +163,7 @@ def incremental_review_facts(
             rows = valid_rows(flagged)
             if rows.isEmpty():
                 return
-            reviews_staging = fresh_work_dir(spark, f"reviews-batch-{batch_id}")
-            merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id", reviews_staging)
-            remove_run_folder(spark, reviews_staging)
+            merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id")
         finally:
             flagged.unpersist()
 

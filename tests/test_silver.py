@@ -64,6 +64,8 @@ def test_number_and_instant_text(spark):
         (4, "n", ".5", "2026-04-31T08:00:00+00:00", 4),
         (5, "n", "+3e2", "2026-03-05T00:00", 5),
         (6, "n", None, None, 6),
+        (7, "n", "7", "2026-03-05T00:30+0200", 7),
+        (8, "n", "8", "2026-03-05T01:00:00-05", 8),
     ]
     parsed = silver.parse_player_log(spark.createDataFrame(rows, PLAYER_LOG)).collect()
     got = {r.ingest_seq: (r.count_value, r.fetched_at and _utc(r.fetched_at)) for r in parsed}
@@ -71,8 +73,10 @@ def test_number_and_instant_text(spark):
     assert got[2] == (None, dt.datetime(2026, 3, 5, 0, 0, 10, tzinfo=UTC))
     assert got[3] == (None, None)
     assert got[4] == (0.5, None)
-    assert got[5] == (300.0, None)
+    assert got[5] == (300.0, dt.datetime(2026, 3, 5, tzinfo=UTC))
     assert got[6] == (None, None)
+    assert got[7][1] == dt.datetime(2026, 3, 4, 22, 30, tzinfo=UTC)
+    assert got[8][1] == dt.datetime(2026, 3, 5, 6, tzinfo=UTC)
 
 
 def achievement_log(spark, pairs):
