@@ -13,7 +13,7 @@ fixed parameter, never the clock.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 
 from storewright.functions.calendar import utc_date
 from storewright.plans import bronze as B
+from storewright.plans import checks as C
 from storewright.plans import gold as G
 from storewright.plans import history as H
+from storewright.plans import insights as I
 from storewright.plans import jobs as J
 from storewright.plans import quality as Q
 from storewright.plans import reports as R
@@ -556,6 +558,56 @@ def report_platform_performance(spark: SparkSession, root: str) -> DataFrame:
     return R.report_platform_performance(w.metrics, w.dim_game)
 
 
+def report_sale_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per game and sale: mean players in the week before the discount and in the week from its start."""
+    w = Warehouse(spark, root)
+    return I.sale_effect(w.landing("app_details"), w.player_counts)
+
+
+def forecast_daily_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each game's daily peak players for the next seven days, with a backtest on the last seven."""
+    return I.forecast_daily_peaks(R.daily_player_stats(Warehouse(spark, root).fact_player_count))
+
+
+def silver_review_texts(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per review found in the stored review payloads."""
+    w = Warehouse(spark, root)
+    return w.written("silver/review_texts", I.review_texts(B.bronze_reviews(w.responses)))
+
+
+def review_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per word of the review texts: the reviews that use it and how much more often those are positive."""
+    return I.review_terms(silver_review_texts(spark, root))
+
+
+# Checks ---------------------------------------------------------------------
+
+
+def validate_silver_data(spark: SparkSession, root: str) -> DataFrame:
+    """Per silver table and check: the rows checked and the rows that fail."""
+    w = Warehouse(spark, root)
+    return C.validate_silver_data(w.games, w.player_counts, w.reviews, w.achievements)
+
+
+def gold_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per reference between gold tables: its rows, and those whose key the dimension lacks."""
+    w = Warehouse(spark, root)
+    facts = ("fact_player_count", "fact_reviews", "fact_achievements")
+    tables = {name: getattr(w, name) for name in (*facts, "game_genre", "game_category", "dim_game", "dim_date", "dim_genre", "dim_category")}
+    for kind in ("developer", "publisher"):
+        tables[f"dim_{kind}"], tables[f"game_{kind}"] = w.companies(kind)
+    kinds = ("genre", "category", "developer", "publisher")
+    references = [(name, "appid", "dim_game") for name in (*facts, *(f"game_{kind}" for kind in kinds))]
+    references += [(name, "date_id", "dim_date") for name in facts]
+    references += [(f"game_{kind}", f"{kind}_id", f"dim_{kind}") for kind in kinds]
+    return reduce(DataFrame.unionByName, [C.key_audit(name, tables[name], column, to, tables[to]) for name, column, to in references])
+
+
+def pending_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Apps that a day's runs requested without storing anything for them."""
+    return C.pending_fetches(Warehouse(spark, root).responses)
+
+
 # Jobs -----------------------------------------------------------------------
 
 
@@ -622,7 +674,7 @@ def stream_daily_peak_players(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/checkpoint",
         peaks_path=f"{work}/peaks",
     )
-    schema = T.StructType().add("appid", "bigint").add("date_id", "int").add("peak_players", "bigint")
+    schema = T.StructType.fromDDL("appid bigint, date_id int, peak_players bigint")
     return stored_table(spark, f"{work}/peaks", schema)
 
 
