@@ -35,11 +35,12 @@ def _audit_counts(groups: DataFrame) -> list:
 def _distinct(groups: DataFrame, column: str, counted: Column) -> Column:
     """How many different values a column has in the counted groups.
 
-    A scalar subquery with one distinct count each: two of them in one aggregate
+    A scalar subquery over the distinct values: two distinct counts in one aggregate
     would copy every row. The condition reads the columns that the main aggregate
     reads, so the shuffle of the groups is the same one and is reused.
     """
-    return groups.select(F.count_distinct(F.when(counted & (F.col("_rows") > 0), F.col(column)))).scalar()
+    values = groups.select(F.when(counted & (F.col("_rows") > 0), F.col(column)).alias("value")).distinct()
+    return values.select(F.count("value")).scalar()
 
 
 def player_counts_audit(log: DataFrame) -> DataFrame:
