@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,33 +87,38 @@ class Passages:
     def __init__(self, items: list[tuple[object, list[str]]], seed_words: int) -> None:
         self.vocabulary: dict[str, int] = {}
         self.items = [(key, [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]) for key, words in items]
-        self.seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        self.seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
         widths = defaultdict(list)
         for number, (_, ids) in enumerate(self.items):
             widths[min(seed_words, len(ids))].append(number)
         for width, numbers in widths.items():
             hashes = [window_hashes(np.array(self.items[n][1], np.uint64), width) for n in numbers]
             owners = np.repeat(numbers, [len(h) for h in hashes])
-            pairs = np.unique(np.stack([np.concatenate(hashes), owners.astype(np.uint64)], 1), axis=0)
+            pairs, times = np.unique(np.stack([np.concatenate(hashes), owners.astype(np.uint64)], 1), axis=0, return_counts=True)
             values, first = np.unique(pairs[:, 0], return_index=True)
-            self.seeds[width] = values, np.r_[first, len(pairs)], pairs[:, 1].astype(np.int64)
+            self.seeds[width] = values, np.r_[first, len(pairs)], pairs[:, 1].astype(np.int64), times
 
     def leaks(self, text: str, coverage: float) -> Iterator[tuple[object, float, list[tuple[int, int, int]]]]:
         """Items of which the text holds at least that share, with their tiles."""
         words = WORD.findall(text.lower())
         ids = np.fromiter((self.vocabulary.get(w, 0) for w in words), np.uint64, len(words))
-        for width, (values, first, owners) in self.seeds.items():
+        for width, (values, first, owners, times) in self.seeds.items():
             hashes = window_hashes(ids, width)
             at = np.minimum(np.searchsorted(values, hashes), len(values) - 1)
             hits = np.flatnonzero(values[at] == hashes)
-            places = defaultdict(list)
-            for start, seed in zip(hits.tolist(), at[hits].tolist()):
+            places, usable = defaultdict(list), Counter()
+            for seed, found in Counter(at[hits].tolist()).items():
+                for pair in range(first[seed], first[seed + 1]):
+                    usable[int(owners[pair])] += min(found, int(times[pair]))
+            # Tiles use each seed at most as often as text and item both hold it. Even if every
+            # seed stood alone, the items left out here would be covered too little.
+            likely = {owner for owner, n in usable.items() if n * width >= coverage * len(self.items[owner][1])}
+            for start, seed in zip(hits.tolist(), at[hits].tolist()) if likely else ():
                 for owner in owners[first[seed] : first[seed + 1]].tolist():
-                    places[owner].append(start)
+                    if owner in likely:
+                        places[owner].append(start)
             for owner, starts in places.items():
                 key, pattern = self.items[owner]
-                if len({int(hashes[s]) for s in starts}) + width - 1 < coverage * len(pattern) / width:
-                    continue  # even if every seed stood alone, it would cover too little
                 covered = sorted({s + i for s in starts for i in range(width)})
                 near, origin = [], []
                 for place in covered:

@@ -163,6 +163,14 @@ def test_leaks_are_found_in_any_order_of_passages(spark, odd, empty):
     assert decontamination.find_leaks(empty, benchmark).collect() == [] == decontamination.find_leaks(docs, benchmark.limit(0)).collect()
 
 
+def test_leaks_of_items_that_repeat_themselves_are_found():
+    item = "row row row your boat " * 12
+    block = decontamination.Passages([(1, item.split()), (2, ["la"] * 60)], 5)
+    assert [(key, share) for key, share, _ in block.leaks(f"We sang: {item} and left.", 0.8)] == [(1, 1.0)]
+    assert [(key, share) for key, share, _ in block.leaks("la " * 60, 0.8)] == [(2, 1.0)]
+    assert list(block.leaks("row row row your boat, once only. " + "la " * 40, 0.8)) == []
+
+
 def test_tiles_are_longest_first_and_never_overlap():
     pattern, text = [1, 2, 3, 4, 5, 6, 7, 8], [3, 4, 5, 6, 7, -1, 1, 2, 3, 4, -1, 6, 7, 8]
     assert decontamination.greedy_tiles(pattern, text, 2) == [(2, 0, 5), (0, 6, 2)]
