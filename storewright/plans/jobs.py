@@ -20,8 +20,11 @@ from storewright.operators.sets import resume_snapshot
 from storewright.plans import bronze, gold, silver
 from storewright.sources.files import (
     MissingSource,
+    newest_by_name,
     path_exists,
     rebalanced,
+    scan_csv_log,
+    scan_json_snapshot,
     scan_parquet,
     stored_periods,
     touched_periods,
@@ -29,6 +32,7 @@ from storewright.sources.files import (
     sink_log_append,
     sink_parquet_overwrite,
 )
+from storewright.schemas import ACHIEVEMENT_LOG, APP_DETAILS, PLAYER_LOG, REVIEW_SNAPSHOTS
 from storewright.sources.landing import read_landing
 
 Loader = Callable[[], DataFrame]
@@ -162,6 +166,21 @@ def bronze_loaders(spark: SparkSession, root: str) -> dict[str, Loader]:
     }
 
 
+def file_loaders(spark: SparkSession, root: str) -> dict[str, Loader]:
+    """Loaders of the four cleaning sources from plain files.
+
+    ``details`` and ``reviews`` hold dated JSON snapshots, of which only the one
+    whose name sorts last is read; ``player_log`` and ``achievement_log`` hold
+    headed CSV files.
+    """
+    return {
+        "app_details": lambda: scan_json_snapshot(spark, newest_by_name(spark, f"{root}/details"), APP_DETAILS),
+        "review_snapshots": lambda: scan_json_snapshot(spark, newest_by_name(spark, f"{root}/reviews"), REVIEW_SNAPSHOTS),
+        "player_log": lambda: scan_csv_log(spark, f"{root}/player_log", PLAYER_LOG),
+        "achievement_log": lambda: scan_csv_log(spark, f"{root}/achievement_log", ACHIEVEMENT_LOG),
+    }
+
+
 SILVER_TABLES = [
     ("games", "app_details", silver.silver_games),
     ("reviews", "review_snapshots", silver.silver_reviews),
@@ -184,6 +203,30 @@ def refresh_silver(spark: SparkSession, loaders: dict[str, Loader], silver_root:
     return spark.createDataFrame(results, STATUS)
 
 
+#: Per silver table: the instant, label and value that stand for a row in an overview.
+SILVER_MEASURES = {
+    "games": (None, "name", "price_final"),
+    "reviews": ("fetched_at", "review_score_desc", "positive_ratio"),
+    "player_counts": ("fetched_at", None, "player_count"),
+    "achievements": ("fetched_at", "achievement_name", "percent"),
+}
+
+
+def silver_measures(spark: SparkSession, silver_root: str) -> DataFrame:
+    """Every stored silver row as ``(table_name, appid, fetched_at, label, value)``; absent tables have none."""
+    rows = spark.createDataFrame([], "table_name string, appid long, fetched_at timestamp, label string, value double")
+    for table, measures in SILVER_MEASURES.items():
+        try:
+            stored = scan_parquet(spark, f"{silver_root}/{table}")
+        except MissingSource:
+            continue
+        instant, label, value = (F.lit(None) if name is None else F.col(name) for name in measures)
+        rows = rows.union(
+            stored.select(F.lit(table), "appid", instant.cast("timestamp"), label.cast("string"), value.cast("double"))
+        )
+    return rows
+
+
 GOLD_TABLES = [
     "dim_game",
     "dim_genre",

@@ -3,12 +3,14 @@
 from storewright.sources.files import (
     MissingSource,
     latest_snapshot,
+    newest_by_name,
     path_exists,
     scan_csv_log,
     scan_json_snapshot,
     scan_parquet,
     sink_csv_append,
     sink_dated_snapshot,
+    sink_json_snapshots,
     sink_log_append,
     sink_parquet_overwrite,
 )
@@ -18,6 +20,7 @@ __all__ = [
     "MissingSource",
     "landing_path",
     "latest_snapshot",
+    "newest_by_name",
     "path_exists",
     "read_landing",
     "scan_csv_log",
@@ -25,6 +28,7 @@ __all__ = [
     "scan_parquet",
     "sink_csv_append",
     "sink_dated_snapshot",
+    "sink_json_snapshots",
     "sink_log_append",
     "sink_parquet_overwrite",
 ]

@@ -45,6 +45,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def newest_by_name(spark: SparkSession, path: str) -> str:
+    """The file or folder under ``path`` whose name sorts last, as dated snapshots are named."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [entry.getPath() for entry in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+    names = {entry.getName(): entry.toString() for entry in found if entry.getName()[0] not in "._"}
+    if not names:
+        raise MissingSource(path)
+    return names[max(names)]
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored Parquet table, nested columns included."""
     if not path_exists(spark, path):
@@ -79,6 +91,7 @@ def scan_csv_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         .option("escape", '"')
         .option("multiLine", True)
         .option("nullValue", "")
+        .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -157,6 +170,29 @@ def sink_dated_snapshot(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
+def sink_json_snapshots(df: DataFrame, path: str, partition: str = "snapshot_date", arrival: str = "ingest_seq", records: int = 16_384) -> None:
+    """Write dated snapshots as JSON files that each hold one array of records.
+
+    A snapshot is a folder named by its day (yyyymmdd). A reader has to take in
+    an array whole, so a file holds at most ``records`` consecutive arrivals;
+    ``arrival`` must be unique. Snapshots of days not in ``df`` stay.
+    """
+    rows = df.select(
+        F.date_format(partition, "yyyyMMdd").alias("day"),
+        F.floor(F.col(arrival) / records).alias("part"),
+        F.to_json(F.struct(*df.columns)).alias("record"),
+    )
+    arrays = rows.groupBy("day", "part").agg(F.concat(F.lit("["), F.array_join(F.collect_list("record"), ","), F.lit("]")).alias("value"))
+    (
+        arrays.drop("part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", 1)
+        .partitionBy("day")
+        .text(path)
+    )
+
+
 def sink_csv_append(df: DataFrame, path: str) -> None:
     """Append a run to a headed CSV log, quoting so names keep commas and newlines."""
     (

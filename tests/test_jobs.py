@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 import storewright.queries as Q
 from storewright.operators.sets import resume_snapshot
 from storewright.plans import jobs, reports
-from storewright.schemas import PLAYER_LOG
-from storewright.sources.files import MissingSource, scan_csv_log, scan_parquet, sink_csv_append
+from storewright.operators.rows import conform_columns
+from storewright.schemas import ACHIEVEMENT_LOG, APP_DETAILS, PLAYER_LOG
+from storewright.sources.files import MissingSource, scan_csv_log, scan_parquet, sink_csv_append, sink_json_snapshots
 from storewright.sources.landing import read_landing
 
 from compare import same_rows, spark_rows
@@ -130,3 +131,19 @@ def test_reports_over_stored_gold_equal_reports_over_landing(spark, data_root, s
     ]
     for from_gold, from_landing in pairs:
         assert same_rows(spark_rows(from_landing)[1], spark_rows(from_gold)[1])
+
+
+def test_silver_from_files_reads_the_newest_snapshot_and_keeps_text(spark, scratch):
+    # Made-up games; their names hold what files tend to lose.
+    names = ['Comma, "quote"', "tab\tand\r\nbreaks\rhere", "  padded  ", "NA", "null", "back\\slash"]
+    made = [(i, dt.date(2026, 3, 9 if i else 2), "2026-03-09T00:00:00Z", "game", name, i) for i, name in enumerate(["old", *names])]
+    details = spark.createDataFrame(made, "source_appid long, snapshot_date date, extracted_timestamp string, type string, name string, ingest_seq long")
+    sink_json_snapshots(conform_columns(details, APP_DETAILS), f"{scratch}/bronze/details", records=4)
+    achieved = [(1, "a game", name, "50.5", "2026-03-09T00:00:00Z", i) for i, name in enumerate(names)]
+    sink_csv_append(spark.createDataFrame(achieved, ACHIEVEMENT_LOG), f"{scratch}/bronze/achievement_log")
+
+    status = jobs.refresh_silver(spark, jobs.file_loaders(spark, f"{scratch}/bronze"), f"{scratch}/silver").collect()
+    assert {r.table_name: r.status for r in status} == {"games": "written", "reviews": "skipped", "player_counts": "skipped", "achievements": "written"}
+    rows = jobs.silver_measures(spark, f"{scratch}/silver").collect()
+    for table in ("games", "achievements"):
+        assert sorted(r.label for r in rows if r.table_name == table) == sorted(names)
