@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ SEED = 42
 #: Hashes whose bits are counted at once, and fingerprints compared at once.
 BLOCK = 65_536
 COMPARE = 1_024
+#: Fingerprints under one key that are compared in one task; more of them are spread over the cluster.
+LONGEST_RUN = 262_144
 
 
 def text_fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -113,9 +115,16 @@ def spanning_links(values: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each run of equal keys; rows arrive sorted by key."""
-    rest = [np.empty(0, np.int64)] * 3
+def _linked(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """Links ``(a, b)`` within each run of equal keys; rows arrive sorted by key.
+
+    Members of a run of more than ``longest`` rows are handed on one by one, as
+    ``(a, fingerprint)`` without ``b``, so no run has to fit into memory.
+    """
+
+    def made(a: object, b: object = None, fingerprint: object = None) -> pa.RecordBatch:
+        columns = [pa.nulls(len(a), pa.int64()) if c is None else pa.array(c, pa.int64()) for c in (a, b, fingerprint)]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "fingerprint"])
 
     def links(columns: list[np.ndarray]) -> pa.RecordBatch:
         key, value, node = columns
@@ -126,28 +135,66 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for s, e in zip(starts[ends - starts > 1], ends[ends - starts > 1])
             for a, b in spanning_links(value[s:e].view(np.uint64))
         ]
-        a, b = zip(*found) if found else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        return made(*(zip(*found) if found else ((), ())))
 
-    waiting = [rest]
+    def handed_on(columns: list[np.ndarray]) -> pa.RecordBatch:
+        key, value, node = columns
+        back, ring = np.uint64(SEGMENT_BITS * (int(key[0]) >> 32)), value.view(np.uint64)
+        plain = (ring << back) | (ring >> (np.uint64(64) - back)) if back else ring
+        return made(node, None, plain.view(np.int64))
+
+    waiting, held, passing = [[np.empty(0, np.int64)] * 3], 0, None
     for batch in batches:
         new = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if passing is not None:
+            more = int(np.searchsorted(new[0], passing, "right"))
+            if more:
+                yield handed_on([c[:more] for c in new])
+            new = [c[more:] for c in new]
+            if not len(new[0]):
+                continue
+            passing = None
         waiting.append(new)
-        if new[0][0] == new[0][-1] and len(waiting) > 1 and (not len(waiting[-2][0]) or waiting[-2][0][-1] == new[0][0]):
+        held += len(new[0])
+        if held <= longest and new[0][0] == new[0][-1] and (not len(waiting[-2][0]) or waiting[-2][0][-1] == new[0][0]):
             continue  # one long run goes on: join its parts only at its end
         joined = [np.concatenate(c) for c in zip(*waiting)]
         cut = int(np.searchsorted(joined[0], joined[0][-1]))
         yield links([c[:cut] for c in joined])
-        waiting = [[c[cut:] for c in joined]]
+        run = [c[cut:] for c in joined]
+        if len(run[0]) > longest:
+            yield handed_on(run)
+            passing, run = run[0][0], [c[:0] for c in run]
+        waiting, held = [run], len(run[0])
     yield links([np.concatenate(c) for c in zip(*waiting)])
 
 
-def fingerprint_links(nodes: DataFrame) -> DataFrame:
+def crowd_links(members: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all ``(node, fingerprint)`` within 3 bits, however many lie close together.
+
+    Of two such fingerprints, some value is at most 1 bit from one and 2 bits
+    from the other. So each member marks the values within 1 bit, whose smallest
+    marker then links to every member within 2 bits. No value has more than
+    2,081 members around it, so no group can grow with the data.
+    """
+
+    def around(bits: int) -> DataFrame:
+        flips = (sum(1 << bit for bit in chosen) for n in range(bits + 1) for chosen in combinations(range(64), n))
+        signed = ",".join(str(flip - (flip >> 63 << 64)) for flip in flips)
+        flip = F.explode(F.split(F.lit(signed), ",").cast("array<bigint>")).alias("flip")
+        return members.select("node", "fingerprint", flip).select("node", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("place"))
+
+    centres = around(1).groupBy("place").agg(F.min("node").alias("a"))
+    return around(2).join(centres, "place").where("a != node").select("a", F.col("node").alias("b"))
+
+
+def fingerprint_links(nodes: DataFrame, longest_run: int = LONGEST_RUN) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes whose fingerprints are within ``MAX_DISTANCE`` bits.
 
     ``nodes`` holds ``(node long, fingerprint long)`` with distinct fingerprints.
     Not every close pair is listed: within a key only a spanning forest is, so
-    dense groups of copies cost as many links as members.
+    dense groups of copies cost as many links as members. Nodes that share a key
+    with more than ``longest_run`` others are linked by ``crowd_links``.
     """
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +204,14 @@ def fingerprint_links(nodes: DataFrame) -> DataFrame:
             columns = [pa.array(x) for x in (key.view(np.int64), turned.view(np.int64), node[row])]
             yield pa.RecordBatch.from_arrays(columns, ["key", "value", "node"])
 
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _linked(batches, longest_run)
+
     keys = nodes.select("node", "fingerprint").mapInArrow(keyed, "key long, value long, node long")
-    return keys.repartition("key").sortWithinPartitions("key").mapInArrow(_linked, "a long, b long")
+    runs = keys.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long, fingerprint long")
+    found = stored(runs, "runs")
+    crowd = found.where("b IS NULL").select(F.col("a").alias("node"), "fingerprint").distinct()
+    return found.where("b IS NOT NULL").select("a", "b").unionByName(crowd_links(crowd))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:

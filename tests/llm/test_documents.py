@@ -152,6 +152,39 @@ def test_all_pairs_within_three_bits_share_a_key():
             assert linked
 
 
+@pytest.mark.parametrize("longest_run", [0, 20, 10**6])
+def test_crowds_of_near_copies_are_linked_like_few(spark, longest_run):
+    rng, prints = np.random.default_rng(3), set()
+    for centre in rng.integers(0, 2**64, 8, dtype=np.uint64).tolist():
+        for _ in range(40):
+            prints.add(centre)
+            centre_near = centre
+            for bit in rng.choice(64, rng.integers(1, 5), replace=False).tolist():
+                centre_near ^= 1 << bit
+            prints.add(centre_near)
+    prints = sorted(prints)
+    group = list(range(len(prints)))
+    for a, left in enumerate(prints):
+        for b in range(a):
+            if (left ^ prints[b]).bit_count() <= 3 and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    nodes = spark.createDataFrame([(i, x - (x >> 63 << 64)) for i, x in enumerate(prints)], "node long, fingerprint long")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        links = simhash.fingerprint_links(nodes, longest_run).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert all((prints[a] ^ prints[b]).bit_count() <= 3 for a, b in links)
+    found = list(range(len(prints)))
+    for a, b in links:
+        low, high = sorted((found[a], found[b]))
+        found = [low if g == high else g for g in found]
+    assert found == group and len(set(group)) > 8
+
+
 def test_leaks_are_found_in_any_order_of_passages(spark, odd, empty):
     item = "one two three four five six seven eight nine ten eleven twelve"
     moved = "seven eight nine ten eleven twelve and then ONE two, three four five six"
