@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ from storewright.llm.storage import slices
 #: How the vocabulary's texts are split before merges: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+#: What ``\s+(?!\S)`` matches in a long run of white space. That look-ahead keeps a state for each
+#: character and fails near a million. ``SPLIT`` doesn't count \x1c to \x1f as white space; Python does.
+LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}(?![\S\x1c-\x1f])")
 
 
 def rank_file(folder: str | None = None) -> bytes:
@@ -31,7 +36,20 @@ def encoder(ranks: bytes) -> Callable[[str], list[int]]:
     """Text to ids; strings that look like special tokens are ordinary text."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+
+    @cache
+    def splitting(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=table, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        ids, start = [], 0
+        for blank in LONG_BLANK.finditer(text) if len(text) >= 100_000 else ():
+            ids += splitting(SPLIT)(text[start : blank.start()])
+            ids += splitting(r"\s+")(blank[0])
+            start = blank.end()
+        return ids + splitting(SPLIT)(text[start:])
+
+    return encode
 
 
 def tokenized(batches: Iterable[pa.RecordBatch], ranks: bytes, end: int) -> Iterator[tuple[object, np.ndarray]]:

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from storewright.llm import best_fit_packing, concat_packing, decontamination, languages, quality, sharding, simhash
 from storewright.llm.storage import input_rows
+from storewright.llm.tokens import encoder, rank_file
 
 SCHEMA = (
     "doc_id long, text string, lang string, fingerprint string, component_id int, shard int, at string, rest string, "
@@ -86,6 +87,14 @@ def test_cut_pieces_give_back_every_token(odd, empty):
     assert concat_packing.concatenate_and_cut(empty).collect() == []
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\r\n \t\u3000\xa0\x85"])
+def test_very_long_white_space_has_its_ids(blank):
+    # Made-up texts of white space.
+    encode, run = encoder(rank_file()), blank * (1_200_000 // len(blank))
+    for text in (f"before{run}after\x1c{run[:100_000]}", f"{run[:100_001]}<|endoftext|>\n\n{run}"):
+        assert encode(text) + [0] == token_ids(text)
+
+
 def test_matrix_rows_hold_whole_documents_and_reset_positions(odd, empty):
     found = {}
     for row in best_fit_packing.packed_matrix(odd, length=128, pad=9).collect():
