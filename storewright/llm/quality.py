@@ -144,8 +144,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Ten heuristics vote on every document. The label model weighs them by their
     agreement over all documents: only the count of each pattern of votes leaves
     the cluster. Its posteriors, ``weak_label``, train a linear scorer on hashed
-    features of a sample of about ``sample_rows`` documents (never over twice as
-    many), chosen by the hash of their text. ``score`` is the scorer's
+    features of a sample of about ``sample_rows`` different texts (never over twice
+    as many), chosen by their hash; copies count once. ``score`` is the scorer's
     probability that the whole text is good, and documents reach ``threshold`` to
     be ``accepted``.
 
@@ -156,7 +156,6 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = class_table()
     texts, carried = text_rows(docs, id_col, text_col, carry)
     kind, id_type = texts.schema[0].dataType.simpleString(), arrow_type(texts, "doc_id")
-    draw = F.xxhash64("text", F.lit("sample"))
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -174,8 +173,10 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             columns = [pa.array([votes(stats) for stats, _ in made], pa.string()), pa.array(packed, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["votes", "features"])
 
-    share = min(1.0, sample_rows / max(1, sum(patterns.values())))
-    chosen = texts.where(draw <= F.lit(int(-(2**63) + share * (2**64 - 1)) if share < 1 else 2**63 - 1)).select("text")
+    filled = texts.where(F.col("text").rlike(r"[^ \t-\r]")).select("text", F.xxhash64("text", F.lit("sample")).alias("draw"))
+    share = min(1.0, sample_rows / max(1, filled.agg(F.approx_count_distinct("draw")).first()[0]))
+    drawn_texts = filled.where(F.col("draw") <= F.lit(int(-(2**63) + share * (2**64 - 1)) if share < 1 else 2**63 - 1))
+    chosen = drawn_texts.dropDuplicates(["draw"]).select("text")
     sample = chosen.mapInArrow(drawn, "votes string, features binary").limit(2 * sample_rows).collect()
     weights = np.zeros(BUCKETS + 1, np.float32)
     if sample:

@@ -240,3 +240,12 @@ def test_quality_agrees_with_held_out_labels(spark, data_root, odd, empty):
     assert found.count() == odd.count() and input_rows(found, odd.columns).columns == odd.columns
     assert {(r.score, r.accepted) for r in found.collect() if r.doc_id in (1, 2, 3)} == {(0.0, False)}
     assert quality.score_quality(empty).collect() == []
+
+
+def test_quality_is_learned_from_few_texts_with_many_copies(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    labelled = spark.read.parquet(f"{root}/documents.parquet").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
+    few = [row for good in (0, 1) for row in labelled.where(f"quality = {good}").orderBy("doc_id").select("doc_id", "text").limit(15).collect()]
+    copies = spark.createDataFrame(few, "doc_id long, text string").crossJoin(spark.range(200).select("id")).drop("id")
+    rows = quality.score_quality(copies, sample_rows=40).distinct().join(labelled, "doc_id").collect()
+    assert len(rows) == 30 and sum(r.accepted == (r.quality == 1) for r in rows) >= 28
