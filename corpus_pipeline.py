@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from storewright.llm import concat_packing, decontamination, languages, quality, simhash
 from storewright.llm.storage import input_rows, stored, table
 
-#: Cosine below which a text resembles no language that the corpus has.
-LEAST_LANGUAGE_SCORE = 0.05
+#: Cosine below which a text resembles no language that the corpus has: clean texts of at least
+#: ``SHORT_TEXT`` characters score over 0.32, random letters and most other languages under 0.25.
+LEAST_LANGUAGE_SCORE = 0.25
+#: The same for shorter texts, of which clean ones can score as low as random letters.
+LEAST_SHORT_SCORE = 0.05
+SHORT_TEXT = 120
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,7 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     if not prototypes:
         return docs
     found = languages.identify_languages(docs, prototypes, carry=True)
-    known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    least = F.when(F.length("text") < SHORT_TEXT, LEAST_SHORT_SCORE).otherwise(LEAST_LANGUAGE_SCORE)
+    known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= least)
     return input_rows(found.where(known), docs.columns)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from storewright.llm import best_fit_packing, concat_packing, decontamination, languages, quality, sharding, simhash
 from storewright.llm.storage import input_rows
 from storewright.llm.tokens import encoder, rank_file
@@ -231,6 +232,18 @@ def test_languages_are_learned_and_recognised(spark, data_root, odd, empty):
     assert languages.learn_prototypes(empty) == {} and languages.identify_languages(empty, {}).collect() == []
 
 
+def test_long_texts_in_other_languages_are_removed(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    clean = docs.join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("quality = 1"), "doc_id").select(docs.columns)
+    # Made-up texts: Polish, Finnish and random letters.
+    polish = "Wczoraj wieczorem poszliśmy do kina, ponieważ chcieliśmy zobaczyć nowy film o wojnie. Potem jedliśmy kolację w małej restauracji."
+    finnish = "Eilen illalla menimme elokuviin, koska halusimme nähdä uuden elokuvan. Sen jälkeen söimme illallista pienessä ravintolassa torin lähellä."
+    noise = "".join(np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz "), 2000))
+    other = spark.createDataFrame([(-1, polish, None), (-2, finnish, None), (-3, noise, None)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, clean.union(other), "")
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in clean.collect()}
+
+
 def test_quality_agrees_with_held_out_labels(spark, data_root, odd, empty):
     root = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{root}/labels.parquet")
