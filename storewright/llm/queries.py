@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,17 @@ from storewright.llm import (
     archives,
     best_fit_packing,
     chats,
+    clustering,
     concat_packing,
     decontamination,
     languages,
+    licenses,
     neighbours,
     quality,
     sharding,
     simhash,
 )
-from storewright.llm.storage import table
+from storewright.llm.storage import stored, table
 from storewright.session import fresh_work_dir
 
 
@@ -81,3 +85,26 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
     """All conversations with legal turns, rendered for training."""
     return chats.repair_and_render(table(spark, root, "conversations"))
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses named or quoted in each document, and the share of its words that this takes."""
+    found = licenses.find_licenses(table(spark, root, "documents"))
+    phrases = F.filter("places", lambda place: ~place["template"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.when(F.col("n_words") > 0, F.col("covered") / F.col("n_words")).otherwise(0.0).alias("score"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's cluster and squared distance to its centroid, with the sums of these distances."""
+    assigned, centres = clustering.cluster_vectors(table(spark, root, "embeddings"), clusters=16, rounds=3, dims=64)
+    assigned = stored(assigned, "clusters")
+    inertia = {row["cluster"]: row["sum(distance)"] for row in assigned.groupBy("cluster").sum("distance").collect()}
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in centres.tolist()]
+    clusters = [(i, inertia.get(i, 0), sum(inertia.values()), digest) for i, digest in enumerate(digests)]
+    known = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
