@@ -1,9 +1,9 @@
 """Layer jobs: bronze loading, silver and gold refreshes, and the whole warehouse build.
 
 Jobs are the only builders that write. Every table is replaced whole or per
-period; a dated snapshot is first merged and written to a fresh staging
-folder and then swapped in with dynamic partition overwrite, so no job ever
-overwrites a path it is reading. Each job returns a small status table.
+period: its rows are written to a new folder, which then becomes current in one
+step, so a job that fails leaves the stored table as it was. Logs are appended
+to, skipping rows they hold already. Each job returns a small status table.
 """
 
 from __future__ import annotations
@@ -21,19 +21,16 @@ from storewright.plans import bronze, gold, silver
 from storewright.sources.files import (
     MissingSource,
     newest_by_name,
-    path_exists,
-    rebalanced,
     scan_csv_log,
     scan_json_snapshot,
     scan_parquet,
     stored_periods,
     touched_periods,
-    sink_dated_snapshot,
     sink_log_append,
-    sink_parquet_overwrite,
 )
 from storewright.schemas import ACHIEVEMENT_LOG, APP_DETAILS, PLAYER_LOG, REVIEW_SNAPSHOTS
 from storewright.sources.landing import read_landing
+from storewright.sources.versions import replace_periods, replace_table
 
 Loader = Callable[[], DataFrame]
 
@@ -67,32 +64,15 @@ def write_snapshot(
     partition: str,
     resume_keys: list[str] | None = None,
     periods: list | None = None,
-) -> list[tuple[str, int]]:
-    """Write ``df`` as dated partitions, replacing only its periods.
+) -> DataFrame:
+    """Write ``df`` as dated partitions, replacing only its periods; returns the rows of these periods.
 
     With ``resume_keys``, records already stored for a period win and only new
     keys are added; ``periods`` (a superset of the periods in ``df``, cheap to
-    know up front) bounds which stored partitions are read. Returns (period,
-    rows) for every period written.
+    know up front) bounds which stored partitions are read.
     """
-    merged = df
-    if resume_keys:
-        if periods is None:
-            periods = touched_periods(df, partition)
-        stored = stored_periods(spark, path, df.schema, partition, periods)
-        if stored is not None:
-            merged = resume_snapshot(stored, df, resume_keys)
-    sink_dated_snapshot(rebalanced(merged, partition), path, partition)
-    # Counting by the partition column reads file footers only.
-    stored = spark.read.schema(df.schema).parquet(path)
-    if periods is None:
-        periods = touched_periods(df, partition)
-    label = F.col(partition)
-    if isinstance(df.schema[partition].dataType, T.DateType):
-        label = F.date_format(label, "yyyyMMdd")
-    written = stored.filter(F.col(partition).isin(*periods)) if periods else stored.limit(0)
-    counts = written.groupBy(label.alias("period")).agg(F.count(F.lit(1)).alias("rows"))
-    return [(r["period"], int(r["rows"])) for r in counts.collect()]
+    stored = stored_periods(spark, path, df.schema, df, partition, periods) if resume_keys else None
+    return replace_periods(df if stored is None else resume_snapshot(stored, df, resume_keys), path, partition)
 
 
 def run_days(responses: DataFrame, endpoint: str) -> list:
@@ -135,8 +115,10 @@ def load_bronze(spark: SparkSession, responses: DataFrame, root: str) -> DataFra
     ]
     for dataset, df, partition, keys, endpoint in snapshots:
         periods = run_days(responses, endpoint) if endpoint else None
-        for period, rows in write_snapshot(spark, df, f"{root}/{dataset}", partition, keys, periods):
-            results.append((dataset, period, rows))
+        written = write_snapshot(spark, df, f"{root}/{dataset}", partition, keys, periods)
+        period = F.date_format(partition, "yyyyMMdd") if partition == "snapshot_date" else F.col(partition)
+        # Counting by the partition column reads file footers only.
+        results += [(dataset, *row) for row in written.groupBy(period).count().collect()]
     logs = [
         ("player_log", bronze.bronze_player_counts(responses), "player_counts"),
         ("achievement_log", bronze.bronze_achievements(responses), "achievements"),
@@ -198,7 +180,7 @@ def refresh_silver(spark: SparkSession, loaders: dict[str, Loader], silver_root:
         except MissingSource:
             results.append((table, "skipped", None))
             continue
-        rows = sink_parquet_overwrite(build(df), f"{silver_root}/{table}")
+        rows = replace_table(build(df), f"{silver_root}/{table}")
         results.append((table, "written", rows))
     return spark.createDataFrame(results, STATUS)
 
@@ -255,7 +237,7 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str, as_of: d
 
     def write(name: str, df: DataFrame) -> None:
         path = f"{gold_root}/{name}"
-        counts[name] = sink_parquet_overwrite(df, path)
+        counts[name] = replace_table(df, path)
         written[name] = path
 
     try:
@@ -270,7 +252,7 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str, as_of: d
         write("game_category", gold.game_category(games))
         for entity, column in (("developer", "developers"), ("publisher", "publishers")):
             write(f"dim_{entity}", gold.company_dimension(games, column, entity))
-            dim = spark.read.parquet(written[f"dim_{entity}"])
+            dim = scan_parquet(spark, written[f"dim_{entity}"])
             write(f"game_{entity}", gold.company_bridge(games, dim, column, entity))
         write("dim_date", gold.dim_date(games, as_of))
     facts = [
@@ -311,9 +293,10 @@ def build_warehouse(spark: SparkSession, responses: DataFrame, root: str, as_of:
     gold_status = refresh_gold(spark, silver_root, gold_root, as_of).collect()
     results = []
     for table in BRONZE_TABLES:
-        path = f"{bronze_root}/{table}"
-        if path_exists(spark, path):
-            results.append(("bronze", table, spark.read.parquet(path).count()))
+        try:
+            results.append(("bronze", table, scan_parquet(spark, f"{bronze_root}/{table}").count()))
+        except MissingSource:
+            continue
     results += [("silver", r["table_name"], r["rows"]) for r in silver_status if r["status"] == "written"]
     results += [("gold", r["table_name"], r["rows"]) for r in gold_status if r["status"] == "written"]
     return spark.createDataFrame(results, LAYER_STATUS)

@@ -41,9 +41,9 @@ AS_OF = dt.date(2026, 5, 31)
 class Warehouse:
     """Lazily derived silver and gold tables of one landing folder.
 
-    A silver table is written once per instance, when it is first asked for, and
-    read back, so a report that derives several tables from it cleans its source
-    once. Gold tables are plans over these.
+    The games are written once per instance, when they are first asked for, and
+    read back, as reports derive several dimensions and bridges from them. All
+    other tables are plans, of which Spark runs only what a query needs.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date = AS_OF):
@@ -65,8 +65,7 @@ class Warehouse:
 
     def snapshot(self, name: str, rows: DataFrame, partition: str = "snapshot_date", keys: list[str] | None = None) -> DataFrame:
         """Write dated snapshots, where already stored ``keys`` win, and read them back."""
-        J.write_snapshot(self.spark, rows, f"{self.work}/{name}", partition, keys)
-        return stored_table(self.spark, f"{self.work}/{name}", rows.schema)
+        return J.write_snapshot(self.spark, rows, f"{self.work}/{name}", partition, keys)
 
     def log(self, name: str, rows: DataFrame, keys: tuple[str, ...] = ("ingest_seq",)) -> DataFrame:
         """Append rows to a log by the day of their run, each once, and read the log back."""
@@ -94,15 +93,15 @@ class Warehouse:
 
     @cached_property
     def player_counts(self) -> DataFrame:
-        return self.written("silver/player_counts", S.silver_player_counts(self.landing("player_log")))
+        return S.silver_player_counts(self.landing("player_log"))
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return self.written("silver/reviews", S.silver_reviews(self.landing("review_snapshots")))
+        return S.silver_reviews(self.landing("review_snapshots"))
 
     @cached_property
     def achievements(self) -> DataFrame:
-        return self.written("silver/achievements", S.silver_achievements(self.landing("achievement_log")))
+        return S.silver_achievements(self.landing("achievement_log"))
 
     @cached_property
     def review_history(self) -> DataFrame:
@@ -306,17 +305,20 @@ def silver_games(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_player_counts(spark: SparkSession, root: str) -> DataFrame:
     """The player log cleaned into one valid observation per game and collection instant."""
-    return Warehouse(spark, root).player_counts
+    w = Warehouse(spark, root)
+    return w.written("silver/player_counts", w.player_counts)
 
 
 def silver_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The newest review snapshot as typed totals, ratio and has-reviews flag per game and fetch."""
-    return Warehouse(spark, root).reviews
+    w = Warehouse(spark, root)
+    return w.written("silver/reviews", w.reviews)
 
 
 def silver_achievements(spark: SparkSession, root: str) -> DataFrame:
     """The achievement log cleaned, scaled to 0-100 and deduplicated per game, achievement and instant."""
-    return Warehouse(spark, root).achievements
+    w = Warehouse(spark, root)
+    return w.written("silver/achievements", w.achievements)
 
 
 def review_history(spark: SparkSession, root: str) -> DataFrame:
@@ -702,4 +704,4 @@ def stream_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = fresh_work_dir(spark, "stream_response_outcomes")
     ST.stream_response_outcomes(spark, landing_path(root, "responses"), f"{work}/counts", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/counts")
+    return scan_parquet(spark, f"{work}/counts")

@@ -9,12 +9,11 @@ from storewright.sources.files import (
     scan_json_snapshot,
     scan_parquet,
     sink_csv_append,
-    sink_dated_snapshot,
     sink_json_snapshots,
     sink_log_append,
-    sink_parquet_overwrite,
 )
 from storewright.sources.landing import landing_path, read_landing
+from storewright.sources.versions import replace_periods, replace_table
 
 __all__ = [
     "MissingSource",
@@ -23,12 +22,12 @@ __all__ = [
     "newest_by_name",
     "path_exists",
     "read_landing",
+    "replace_periods",
+    "replace_table",
     "scan_csv_log",
     "scan_json_snapshot",
     "scan_parquet",
     "sink_csv_append",
-    "sink_dated_snapshot",
     "sink_json_snapshots",
     "sink_log_append",
-    "sink_parquet_overwrite",
 ]

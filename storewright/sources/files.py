@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storewright.sources.versions import child_names, file_system, read_current
+
 
 class MissingSource(Exception):
     """A source path that does not exist or holds no data files."""
@@ -27,9 +29,7 @@ def _checked(df: DataFrame, path: str) -> DataFrame:
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is or holds a data file; the listing stops at the first one."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     files = fs.listFiles(hadoop_path, True)
     while files.hasNext():
         if files.next().getPath().getName()[0] not in "._":
@@ -39,17 +39,13 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def newest_by_name(spark: SparkSession, path: str) -> str:
     """The file or folder under ``path`` whose name sorts last, as dated snapshots are named."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     found = [entry.getPath() for entry in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
     names = {entry.getName(): entry.toString() for entry in found if entry.getName()[0] not in "._"}
     if not names:
@@ -58,9 +54,11 @@ def newest_by_name(spark: SparkSession, path: str) -> str:
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored Parquet table, nested columns included."""
-    if not path_exists(spark, path):
-        raise MissingSource(path)
+    """Read a stored Parquet table, nested columns included: the current version, or a plain folder or file."""
+    if (current := read_current(spark, path, schema)) is not None:
+        return current
+    if not path_exists(spark, path) or any(name.startswith("version=") for name in child_names(spark, path)):
+        raise MissingSource(path)  # nothing was written, or nothing became current
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         df = reader.parquet(path)
@@ -101,9 +99,10 @@ def scan_csv_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def stored_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A written table with its columns in order; one without any row yet is empty."""
-    if not (path_exists(spark, path) and has_data_files(spark, path)):
+    try:
+        return scan_parquet(spark, path, schema).select(schema.fieldNames())
+    except MissingSource:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
 def latest_snapshot(df: DataFrame, column: str = "snapshot_date") -> DataFrame:
@@ -116,58 +115,24 @@ def latest_snapshot(df: DataFrame, column: str = "snapshot_date") -> DataFrame:
     return df.filter(F.col(column) == newest)
 
 
-def sink_parquet_overwrite(df: DataFrame, path: str) -> int:
-    """Replace a whole table, so reruns are idempotent; returns the rows written.
-
-    The count is observed while the table is written, so no second job reads
-    it back. Observed metrics come from the final stage of the write, where
-    each task's update counts once.
-    """
-    observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(observation.get["rows"])
-
-
-def rebalanced(df: DataFrame, partition: str) -> DataFrame:
-    """Lay rows out by partition value before a partitioned write.
-
-    The rebalance hint lets adaptive execution size the output: small periods
-    are coalesced into one file each instead of one file per task and period,
-    and a hot period is split into several files rather than one task.
-    """
-    return df.hint("rebalance", partition)
-
-
 def touched_periods(df: DataFrame, partition: str) -> list:
     """The distinct period values of incoming rows: one per day or minute of a run, a short list."""
     return [row[0] for row in df.select(partition).distinct().collect()]
 
 
 def stored_periods(
-    spark: SparkSession, path: str, schema: T.StructType, partition: str, periods: list
+    spark: SparkSession, path: str, schema: T.StructType, rows: DataFrame, partition: str, periods: list | None = None
 ) -> DataFrame | None:
-    """Stored rows of the given periods only; a literal partition filter prunes every other period."""
-    if not periods or not path_exists(spark, path):
-        return None
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-    return stored.filter(F.col(partition).isin(*periods))
+    """The stored rows of the periods that occur in ``rows``; None while nothing is stored.
 
-
-def sink_dated_snapshot(df: DataFrame, path: str, partition: str) -> None:
-    """Write one partition per period, replacing only the periods present in ``df``.
-
-    ``df`` may read the partitions it replaces: Spark writes the new ones aside
-    and swaps them in when the job commits.
+    A literal partition filter prunes every other period. ``periods`` may name a
+    superset of them that is cheaper to know.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    try:
+        stored = scan_parquet(spark, path, schema)
+    except MissingSource:
+        return None
+    return stored.filter(F.col(partition).isin(*(touched_periods(rows, partition) if periods is None else periods)))
 
 
 def sink_json_snapshots(df: DataFrame, path: str, partition: str = "snapshot_date", arrival: str = "ingest_seq", records: int = 16_384) -> None:
@@ -220,14 +185,9 @@ def sink_log_append(
     the whole history. New rows are written once, straight into the log.
     ``periods`` may name a cheap superset of the incoming run dates.
     """
-    if periods is None:
-        periods = touched_periods(df, partition)
-    incoming = df
-    stored = stored_periods(spark, path, df.schema, partition, periods)
-    if stored is not None:
-        incoming = df.join(stored.select(*keys, partition), [*keys, partition], "left_anti")
-    before = stored.count() if stored is not None else 0
-    rebalanced(incoming, partition).write.mode("append").partitionBy(partition).parquet(path)
-    # Both counts read file footers of the touched days only.
-    after = stored_periods(spark, path, df.schema, partition, periods)
-    return (after.count() if after is not None else 0) - before
+    stored = stored_periods(spark, path, df.schema, df, partition, periods)
+    incoming = df if stored is None else df.join(stored.select(*keys, partition), [*keys, partition], "left_anti")
+    observation = Observation()
+    observed = incoming.hint("rebalance", partition).observe(observation, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("append").partitionBy(partition).parquet(path)
+    return int(observation.get["rows"])

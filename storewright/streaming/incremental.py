@@ -2,12 +2,11 @@
 
 Keep-last deduplication cannot use streaming ``dropDuplicates`` (it keeps the
 first row) or a watermark (it drops late rows). These jobs therefore hold no
-Spark state: each micro-batch cleans its rows, merges them with the stored
-rows of the date partitions it touches, writes the merged partitions to a
-fresh staging folder named after the batch, swaps those partitions in and
-removes the staging copy. A replayed batch rewrites the same partitions with
-the same rows, so replays are idempotent, and the checkpoint makes a restart
-resume after the last committed batch.
+Spark state: each micro-batch cleans its rows, merges them with the stored rows
+of the dates it touches, writes those dates aside and makes them current in one
+step. A run killed at any point leaves the table as it was before or after that
+step. The checkpoint makes a restart repeat the interrupted batch, and merging a
+batch twice changes nothing, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from storewright.plans.gold import FACT_REVIEW_COLUMNS
 from storewright.functions.calendar import date_key, utc_date
 from storewright.functions.parse import truncate_to_long
 from storewright.plans.silver import parse_player_log, parse_review_rows, player_count_is_valid
-from storewright.sources.files import rebalanced, sink_dated_snapshot, stored_periods, touched_periods
+from storewright.sources.files import stored_periods
+from storewright.sources.versions import file_system, replace_periods, replace_table
 
 Merge = Callable[[DataFrame, int], None]
 
@@ -34,9 +34,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     A file stream treats a plain path as the base of partition discovery,
     which must be a folder; a glob naming just the file avoids that.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
         return f"{hadoop_path.getParent().toString()}/{{{hadoop_path.getName()}}}"
     return path
@@ -51,23 +49,13 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(stream_path(spark, path))
 
 
-def merge_into_partitions(
-    spark: SparkSession,
-    rows: DataFrame,
-    path: str,
-    keys: list[str],
-    partition: str,
-) -> DataFrame:
+def merge_into_partitions(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str) -> DataFrame:
     """Merge rows into the stored partitions they touch, the greatest ``ingest_seq`` winning.
 
     Returns the partitions as they are stored now.
     """
-    merged, periods = rows, touched_periods(rows, partition)
-    stored = stored_periods(spark, path, rows.schema, partition, periods)
-    if stored is not None:
-        merged = stored.unionByName(rows)
-    sink_dated_snapshot(rebalanced(keep_last(merged, keys), partition), path, partition)
-    return stored_periods(spark, path, rows.schema, partition, periods)
+    stored = stored_periods(spark, path, rows.schema, rows, partition)
+    return replace_periods(keep_last(rows if stored is None else stored.unionByName(rows), keys), path, partition)
 
 
 def run_available(
@@ -141,7 +129,7 @@ def incremental_player_facts(
             merged = merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id")
             if peaks_path:
                 peaks = merged.groupBy("appid", "date_id").agg(F.max("player_count").alias("peak_players"))
-                sink_dated_snapshot(rebalanced(peaks, "date_id"), peaks_path, "date_id")
+                replace_periods(peaks, peaks_path, "date_id")
         finally:
             flagged.unpersist()
 
@@ -210,7 +198,7 @@ def stream_response_outcomes(
     counts = response_outcomes(file_stream(spark, responses_path, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        replace_table(batch, counts_path)
 
     (
         counts.writeStream.outputMode("complete")

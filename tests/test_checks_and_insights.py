@@ -31,7 +31,7 @@ def test_percent_digits_stay_as_written(spark):
     assert {r.achievement_name for r in rows} == {'a"percent": 7'}
 
 
-@pytest.mark.parametrize("body, outcome", [('{"a":1} x', "error"), ('{"a":1},{"b":2}', "error"), ('{"a":1,"a":2}', "ok"), ('{"a":', "error"), ("[1,2]", "ok")])
+@pytest.mark.parametrize("body, outcome", [('{"a":1} x', "error"), ('{"a":1}] x', "error"), ('{"a":1}],[1', "error"), ("", "error"), ('{"a":1},{"b":2}', "error"), ('{"a":1,"a":2}', "ok"), ('{"a":', "error"), ("[1,2]", "ok")])
 def test_only_whole_json_texts_count(spark, body, outcome):
     assert [r.outcome for r in bronze.response_outcomes(replies(spark, [("catalog", None, 200, body)])).collect()] == [outcome]
 

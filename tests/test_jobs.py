@@ -21,7 +21,7 @@ AS_OF = dt.date(2026, 5, 31)
 
 
 def _table_fingerprint(spark, path):
-    df = spark.read.parquet(path)
+    df = scan_parquet(spark, path)
     return df.count(), df.select(F.sum(F.pmod(F.xxhash64(*df.columns), F.lit(1_000_000_007)))).first()[0]
 
 
@@ -111,8 +111,8 @@ def test_loading_in_two_halves_equals_one_load(spark, data_root, scratch):
     jobs.load_bronze(spark, responses, f"{scratch}/halves")
     jobs.load_bronze(spark, responses, f"{scratch}/once")
     for table in ("details", "reviews", "owner_estimates", "player_log", "achievement_log", "catalog", "featured"):
-        halves = spark.read.parquet(f"{scratch}/halves/{table}")
-        once = spark.read.parquet(f"{scratch}/once/{table}")
+        halves = scan_parquet(spark, f"{scratch}/halves/{table}")
+        once = scan_parquet(spark, f"{scratch}/once/{table}")
         assert halves.count() == once.count(), table
         assert halves.exceptAll(once.select(*halves.columns)).count() == 0, table
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from storewright.plans import bronze, gold, reports, silver
 from storewright.schemas import PLAYER_LOG
+from storewright.sources.files import scan_parquet
+from storewright.sources import versions
 from storewright.sources.landing import read_landing
 from storewright import streaming
 
@@ -41,10 +44,10 @@ def test_incremental_player_facts_equal_batch(spark, scratch, player_log):
             peaks_path=f"{scratch}/peaks")
 
     _run_in_two_halves(player_log, scratch, run)
-    facts = spark.read.parquet(f"{scratch}/fact").select("appid", "date_id", "fetched_at", "player_count")
+    facts = scan_parquet(spark, f"{scratch}/fact").select("appid", "date_id", "fetched_at", "player_count")
     expected = gold.fact_player_count(silver.silver_player_counts(player_log))
     assert spark_rows(facts)[1] == spark_rows(expected)[1]
-    peaks = spark.read.parquet(f"{scratch}/peaks").select("appid", "date_id", "peak_players")
+    peaks = scan_parquet(spark, f"{scratch}/peaks").select("appid", "date_id", "peak_players")
     assert spark_rows(peaks)[1] == spark_rows(reports.daily_peaks(expected))[1]
 
 
@@ -56,7 +59,7 @@ def test_incremental_review_facts_equal_batch(spark, scratch, data_root):
             spark, source, f"{scratch}/fact", f"{scratch}/cp", max_files_per_trigger=2)
 
     _run_in_two_halves(snapshots, scratch, run)
-    facts = spark.read.parquet(f"{scratch}/fact").select(*gold.FACT_REVIEW_COLUMNS)
+    facts = scan_parquet(spark, f"{scratch}/fact").select(*gold.FACT_REVIEW_COLUMNS)
     history = silver.review_history(snapshots).withColumnRenamed("snapshot_date", "_s")
     expected = gold.fact_reviews(history)
     assert spark_rows(facts)[1] == spark_rows(expected)[1]
@@ -72,7 +75,7 @@ def test_stream_player_log_and_outcomes_equal_batch(spark, scratch, data_root):
     _run_in_two_halves(responses, scratch, run)
     log = spark.read.parquet(f"{scratch}/log")
     assert spark_rows(log)[1] == spark_rows(bronze.bronze_player_counts(responses))[1]
-    counts = spark.read.parquet(f"{scratch}/counts")
+    counts = scan_parquet(spark, f"{scratch}/counts")
     assert spark_rows(counts)[1] == spark_rows(bronze.response_outcomes(responses))[1]
 
 
@@ -90,7 +93,38 @@ def test_late_repeat_lowers_the_daily_peak(spark, scratch):
     late = [(1, "a", "5", "2026-07-01T12:00:00+02:00", 3), (1, "a", "junk", "2026-07-01T10:00:00+00:00", 4)]
     spark.createDataFrame(late, PLAYER_LOG).coalesce(1).write.mode("append").parquet(source)
     run()
-    peaks = {(r.appid, r.date_id): r.peak_players for r in spark.read.parquet(f"{scratch}/peaks").collect()}
+    peaks = {(r.appid, r.date_id): r.peak_players for r in scan_parquet(spark, f"{scratch}/peaks").collect()}
     assert peaks == {(1, 20260701): 40}
-    facts = sorted(r.player_count for r in spark.read.parquet(f"{scratch}/fact").collect())
+    facts = sorted(r.player_count for r in scan_parquet(spark, f"{scratch}/fact").collect())
     assert facts == [5, 40]
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_run_killed_during_a_commit_loses_and_repeats_nothing(spark, scratch, data_root, monkeypatch, after):
+    """The run dies at some commits, just before or just after rows become current, and is started again."""
+    player_log = read_landing(spark, f"{data_root}/sf0.001", "player_log")
+    source, publish, commits = f"{scratch}/source", versions.make_current, []
+    split_into_files(player_log, source, 2, True)
+    split_into_files(player_log, source, 2, False)
+
+    def dying(*commit):
+        commits.append(commit)
+        deadly = len(commits) in (1, 3, 6)  # facts, then peaks, then the next batch's facts
+        if after or not deadly:
+            publish(*commit)
+        if deadly:
+            raise RuntimeError("killed")
+
+    monkeypatch.setattr(versions, "make_current", dying)
+    for _ in range(4):
+        try:
+            streaming.incremental_player_facts(
+                spark, source, f"{scratch}/fact", f"{scratch}/cp", max_files_per_trigger=1, peaks_path=f"{scratch}/peaks")
+        except StreamingQueryException as error:
+            assert "killed" in str(error)
+    assert len(commits) == 8
+    facts = scan_parquet(spark, f"{scratch}/fact").select("appid", "date_id", "fetched_at", "player_count")
+    expected = gold.fact_player_count(silver.silver_player_counts(player_log))
+    assert spark_rows(facts)[1] == spark_rows(expected)[1]
+    peaks = scan_parquet(spark, f"{scratch}/peaks").select("appid", "date_id", "peak_players")
+    assert spark_rows(peaks)[1] == spark_rows(reports.daily_peaks(expected))[1]
