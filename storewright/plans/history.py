@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storewright.functions.calendar import utc_date
 from storewright.plans.silver import flatten_game, latest_games
 
 
@@ -68,3 +69,33 @@ def price_history(details: DataFrame) -> DataFrame:
     return with_previous.filter(changed).select(
         "appid", "snapshot_date", "price_final", "currency", "previous_price"
     )
+
+
+#: Days of log and prices that are joined together: a busy game is split into spans of time.
+SPAN_DAYS = 16
+
+
+def player_prices(players: DataFrame, details: DataFrame) -> DataFrame:
+    """Each player observation with the price and discount in force when it was made.
+
+    A price holds from the UTC day of its snapshot until the game's next snapshot,
+    the last one without end. Prices are listed once per span of days they touch,
+    so observations find theirs by game and span, and a game with a large share
+    of the log is spread over its spans.
+    """
+    kept = latest_games(details, per_snapshot=True)
+    discount = kept.select(F.col("source_appid").alias("appid"), "snapshot_date", F.col("price_overview.discount_percent").alias("discount_percent"))
+    prices = flatten_game(kept).select("appid", "snapshot_date", "price_final", "currency").join(discount, ["appid", "snapshot_date"])
+    span = lambda day: F.floor(F.unix_date(day) / SPAN_DAYS)
+    until = F.lead("snapshot_date").over(Window.partitionBy("appid").orderBy("snapshot_date"))
+    last_day = players.select(utc_date(F.max("fetched_at"))).scalar()
+    held = prices.withColumn("until", until).withColumn("last", F.coalesce(F.date_sub("until", 1), F.greatest("snapshot_date", last_day)))
+    spans = held.select(
+        F.col("appid").alias("_appid"), F.col("snapshot_date").alias("price_date"), "price_final", "currency", "discount_percent", "last",
+        F.explode(F.sequence(span(F.col("snapshot_date")), span(F.col("last")))).alias("_span"),
+    )
+    day = utc_date(F.col("fetched_at"))
+    in_force = (F.col("appid") == F.col("_appid")) & (span(day) == F.col("_span")) & day.between(F.col("price_date"), F.col("last"))
+    return players.join(spans, in_force, "left").select(
+        "appid", "fetched_at", "player_count", "price_date", "price_final", "currency", "discount_percent"
+    )

@@ -120,20 +120,19 @@ def daily_peaks(players: DataFrame) -> DataFrame:
     return players.groupBy("appid", "date_id").agg(F.max("player_count").alias("peak_players"))
 
 
-def report_genre_trends(
-    dim_game_df: DataFrame, dim: DataFrame, bridge: DataFrame, players: DataFrame
-) -> DataFrame:
-    """Per genre and day: summed daily peaks of its games and the change from its previous day."""
-    members = bridge.filter(F.col("genre_id").isNotNull()).join(
-        dim_game_df.select("appid"), "appid", "left_semi"
-    )
-    per_day = daily_peaks(players).join(members, "appid", "inner")
-    totals = per_day.groupBy("genre_id", "date_id").agg(
+def genre_days(members: DataFrame, players: DataFrame) -> DataFrame:
+    """Per genre and day: its games with players and their summed daily peaks; pairs without a genre don't count."""
+    per_day = daily_peaks(players).join(members.filter(F.col("genre_id").isNotNull()), "appid", "inner")
+    return per_day.groupBy("genre_id", "date_id").agg(
         F.count_distinct("appid").alias("games"),
         F.sum("peak_players").cast(T.LongType()).alias("players"),
     )
+
+
+def genre_changes(days: DataFrame, dim: DataFrame) -> DataFrame:
+    """Genre days with the genre's name and the change of players from its previous day."""
     previous = Window.partitionBy("genre_id").orderBy("date_id")
-    return totals.join(dim.select("genre_id", "genre_name"), "genre_id", "left").select(
+    return days.join(dim.select("genre_id", "genre_name"), "genre_id", "left").select(
         "genre_id",
         "genre_name",
         "date_id",
@@ -143,6 +142,14 @@ def report_genre_trends(
     )
 
 
+def report_genre_trends(
+    dim_game_df: DataFrame, dim: DataFrame, bridge: DataFrame, players: DataFrame
+) -> DataFrame:
+    """Per genre and day: summed daily peaks of its games and the change from its previous day."""
+    members = bridge.join(dim_game_df.select("appid"), "appid", "left_semi")
+    return genre_changes(genre_days(members, players), dim)
+
+
 def _top_companies(
     metrics: DataFrame, dim: DataFrame, bridge: DataFrame, entity: str, k: int
 ) -> DataFrame:

@@ -331,6 +331,12 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
     return H.price_history(Warehouse(spark, root).landing("app_details"))
 
 
+def fact_player_price(spark: SparkSession, root: str) -> DataFrame:
+    """Each player observation with the price and discount in force when it was made."""
+    w = Warehouse(spark, root)
+    return H.player_prices(w.fact_player_count, w.landing("app_details"))
+
+
 def player_counts_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows loaded, invalid, duplicate and written by the player-count cleaning."""
     return Q.player_counts_audit(Warehouse(spark, root).landing("player_log"))
@@ -653,6 +659,11 @@ PLAYER_FACT = T.StructType(
 )
 
 
+ACHIEVEMENT_FACT = T.StructType.fromDDL(
+    "appid bigint, achievement_name string, date_id int, fetched_at timestamp, percent double, greatest double, ingest_seq bigint"
+)
+
+
 def incremental_player_facts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the player log into the player-count fact, equal to a full rebuild."""
     use_utc(spark)
@@ -665,6 +676,25 @@ def incremental_player_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def incremental_achievement_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the achievement log into the achievement fact, equal to a full rebuild whatever its scale."""
+    use_utc(spark)
+    work = fresh_work_dir(spark, "incremental_achievement_facts")
+    ST.incremental_achievement_facts(spark, landing_path(root, "achievement_log"), f"{work}/fact", f"{work}/checkpoint")
+    return ST.achievement_facts(stored_table(spark, f"{work}/fact", ACHIEVEMENT_FACT))
+
+
+def incremental_genre_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the player log into daily player totals per genre."""
+    w = Warehouse(spark, root)
+    ST.incremental_player_facts(
+        spark, landing_path(root, "player_log"), f"{w.work}/fact", f"{w.work}/checkpoint",
+        summaries={f"{w.work}/genre_days": lambda facts: R.genre_days(w.game_genre, facts)},
+    )
+    days = stored_table(spark, f"{w.work}/genre_days", T.StructType.fromDDL("genre_id string, date_id int, games bigint, players bigint"))
+    return R.genre_changes(days, w.dim_genre)
+
+
 def stream_daily_peak_players(spark: SparkSession, root: str) -> DataFrame:
     """Stream the player log into each game's daily peak, correct under late repeats."""
     use_utc(spark)

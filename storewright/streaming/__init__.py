@@ -1,7 +1,9 @@
 """Structured Streaming jobs over appended log and reply files."""
 
 from storewright.streaming.incremental import (
+    achievement_facts,
     file_stream,
+    incremental_achievement_facts,
     incremental_player_facts,
     incremental_review_facts,
     merge_into_partitions,
@@ -10,7 +12,9 @@ from storewright.streaming.incremental import (
 )
 
 __all__ = [
+    "achievement_facts",
     "file_stream",
+    "incremental_achievement_facts",
     "incremental_player_facts",
     "incremental_review_facts",
     "merge_into_partitions",

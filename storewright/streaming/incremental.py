@@ -13,15 +13,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storewright.operators.rows import keep_last
 from storewright.plans.bronze import bronze_player_counts, response_outcomes
 from storewright.plans.gold import FACT_REVIEW_COLUMNS
 from storewright.functions.calendar import date_key, utc_date
-from storewright.functions.parse import truncate_to_long
-from storewright.plans.silver import parse_player_log, parse_review_rows, player_count_is_valid
+from storewright.functions.parse import clip, truncate_to_long
+from storewright.plans.reports import daily_peaks
+from storewright.plans.silver import (
+    ACHIEVEMENT_KEY,
+    achievement_is_valid,
+    parse_achievement_log,
+    parse_player_log,
+    parse_review_rows,
+    player_count_is_valid,
+)
 from storewright.sources.files import stored_periods
 from storewright.sources.versions import file_system, replace_periods, replace_table
 
@@ -49,13 +57,19 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(stream_path(spark, path))
 
 
-def merge_into_partitions(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str) -> DataFrame:
+def merge_into_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition: str, highest: str | None = None
+) -> DataFrame:
     """Merge rows into the stored partitions they touch, the greatest ``ingest_seq`` winning.
 
-    Returns the partitions as they are stored now.
+    The column ``highest`` keeps the greatest value that any row of a key ever
+    had, replaced rows included. Returns the partitions as they are stored now.
     """
     stored = stored_periods(spark, path, rows.schema, rows, partition)
-    return replace_periods(keep_last(rows if stored is None else stored.unionByName(rows), keys), path, partition)
+    merged = rows if stored is None else stored.unionByName(rows)
+    if highest:
+        merged = merged.withColumn(highest, F.max(highest).over(Window.partitionBy(*keys)))
+    return replace_periods(keep_last(merged, keys), path, partition)
 
 
 def run_available(
@@ -103,6 +117,43 @@ def valid_rows(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.col("_valid")).drop("_valid")
 
 
+def achievement_fact_rows(batch: DataFrame) -> DataFrame:
+    """Parsed achievement-log rows with their date key, ``ingest_seq`` and a ``_valid`` flag.
+
+    ``percent`` is as the log has it, and so is ``greatest``, from which the
+    scale of the whole log follows.
+    """
+    return parse_achievement_log(batch).select(
+        "appid",
+        "achievement_name",
+        date_key(utc_date(F.col("fetched_at"))).alias("date_id"),
+        "fetched_at",
+        F.col("percent_value").alias("percent"),
+        F.col("percent_value").alias("greatest"),
+        "ingest_seq",
+        F.coalesce(achievement_is_valid(), F.lit(False)).alias("_valid"),
+    )
+
+
+def _fold(
+    stream: DataFrame, fact_rows: Callable[[DataFrame], DataFrame], fold: Callable[[DataFrame], None], checkpoint: str
+) -> None:
+    """Hand the valid fact rows of every batch to ``fold``."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The cleaned batch is read three times (its dates, its emptiness and
+        # the merge), so it is parsed once and kept for the batch.
+        flagged = fact_rows(batch).persist()
+        try:
+            rows = valid_rows(flagged)
+            if not rows.isEmpty():
+                fold(rows)
+        finally:
+            flagged.unpersist()
+
+    run_available(stream, merge, checkpoint)
+
+
 def incremental_player_facts(
     spark: SparkSession,
     log_path: str,
@@ -110,30 +161,25 @@ def incremental_player_facts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     peaks_path: str | None = None,
+    summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ) -> None:
     """Fold newly appended player-log files into ``fact_player_count`` partitioned by date_id.
 
     With ``peaks_path``, each game's daily peak is also rewritten for every
     touched date from the merged facts, so a late repeat that lowers a count
-    lowers the peak.
+    lowers the peak. ``summaries`` maps the paths of further tables by date_id
+    to what they hold of a date's facts; they are kept up to date the same way.
     """
+    tables = dict(summaries or {})
+    if peaks_path:
+        tables[peaks_path] = daily_peaks
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # The cleaned batch is read three times (its dates, its emptiness and
-        # the merge), so it is parsed once and kept for the batch.
-        flagged = player_fact_rows(batch).persist()
-        try:
-            rows = valid_rows(flagged)
-            if rows.isEmpty():
-                return
-            merged = merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id")
-            if peaks_path:
-                peaks = merged.groupBy("appid", "date_id").agg(F.max("player_count").alias("peak_players"))
-                replace_periods(peaks, peaks_path, "date_id")
-        finally:
-            flagged.unpersist()
+    def fold(rows: DataFrame) -> None:
+        merged = merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id")
+        for path, summary in tables.items():
+            replace_periods(summary(merged), path, "date_id")
 
-    run_available(file_stream(spark, log_path, max_files_per_trigger), merge, checkpoint)
+    _fold(file_stream(spark, log_path, max_files_per_trigger), player_fact_rows, fold, checkpoint)
 
 
 def incremental_review_facts(
@@ -145,17 +191,40 @@ def incremental_review_facts(
 ) -> None:
     """Fold arriving review snapshot files into a review fact history partitioned by date_id."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        flagged = review_fact_rows(batch).persist()
-        try:
-            rows = valid_rows(flagged)
-            if rows.isEmpty():
-                return
-            merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id")
-        finally:
-            flagged.unpersist()
+    def fold(rows: DataFrame) -> None:
+        merge_into_partitions(spark, rows, fact_path, ["appid", "fetched_at"], "date_id")
+
+    _fold(file_stream(spark, snapshots_path, max_files_per_trigger), review_fact_rows, fold, checkpoint)
+
+
+def incremental_achievement_facts(
+    spark: SparkSession,
+    log_path: str,
+    fact_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Fold newly appended achievement-log files into stored achievement facts partitioned by date_id.
+
+    A log with no percent above 1 is on a 0-1 scale, so one late row can change
+    the scale of all rows. Percents are therefore stored as the log has them,
+    next to the greatest one ever seen for their key; ``achievement_facts``
+    reads the table and scales it. A turn of the scale rewrites nothing.
+    """
+
+    def fold(rows: DataFrame) -> None:
+        merge_into_partitions(spark, rows, fact_path, ACHIEVEMENT_KEY, "date_id", highest="greatest")
+
+    _fold(file_stream(spark, log_path, max_files_per_trigger), achievement_fact_rows, fold, checkpoint)
 
-    run_available(file_stream(spark, snapshots_path, max_files_per_trigger), merge, checkpoint)
+
+def achievement_facts(stored: DataFrame) -> DataFrame:
+    """``fact_achievements`` from what ``incremental_achievement_facts`` keeps.
+
+    The scale is one aggregate over a single column, in a scalar subquery.
+    """
+    scale = F.when(stored.select(F.max("greatest") <= 1).scalar(), F.lit(100)).otherwise(F.lit(1))
+    return stored.select("appid", "achievement_name", "date_id", "fetched_at", clip(F.col("percent") * scale, 0.0, 100.0).alias("percent"))
 
 
 def stream_bronze_player_log(

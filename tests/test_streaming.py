@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from storewright.plans import bronze, gold, reports, silver
-from storewright.schemas import PLAYER_LOG
+from storewright.schemas import ACHIEVEMENT_LOG, PLAYER_LOG
+from storewright.session import use_utc
 from storewright.sources.files import scan_parquet
 from storewright.sources import versions
 from storewright.sources.landing import read_landing
@@ -128,3 +129,59 @@ def test_a_run_killed_during_a_commit_loses_and_repeats_nothing(spark, scratch,
     assert spark_rows(facts)[1] == spark_rows(expected)[1]
     peaks = scan_parquet(spark, f"{scratch}/peaks").select("appid", "date_id", "peak_players")
     assert spark_rows(peaks)[1] == spark_rows(reports.daily_peaks(expected))[1]
+
+
+def test_achievement_facts_follow_the_scale_of_the_whole_log(spark, scratch):
+    use_utc(spark)
+    source, log = f"{scratch}/log", []
+    runs = [
+        # A log on a 0-1 scale so far, with a broken percent above 1.
+        [(1, "a", "first", "0.5", "2026-07-01T10:00:00Z", 1), (1, "a", "first", "7 %", "2026-07-01T10:00:00Z", 2), (2, "b", "x", "1", "2026-07-02T10:00:00Z", 3)],
+        # 40 ends that for all rows, even though a later row replaces it.
+        [(2, "b", "x", "0.25", "2026-07-02T10:00:00Z", 5), (2, "b", "x", "40", "2026-07-02T10:00:00Z", 4), (3, "c", "", "90", "2026-07-02T10:00:00Z", 6)],
+        [(1, "a", "first", "120", "2026-07-01T12:00:00+02:00", 9)],
+    ]
+    percents = []
+    for run in runs:
+        log += run
+        spark.createDataFrame(run, ACHIEVEMENT_LOG).coalesce(1).write.mode("append").parquet(source)
+        streaming.incremental_achievement_facts(spark, source, f"{scratch}/fact", f"{scratch}/cp")
+        facts = streaming.achievement_facts(scan_parquet(spark, f"{scratch}/fact"))
+        expected = gold.fact_achievements(silver.silver_achievements(spark.createDataFrame(log, ACHIEVEMENT_LOG)))
+        assert facts.columns == expected.columns and spark_rows(facts)[1] == spark_rows(expected)[1]
+        percents.append({row.appid: row.percent for row in facts.collect()})
+    assert percents == [{1: 50.0, 2: 100.0}, {1: 0.5, 2: 0.25}, {1: 100.0, 2: 0.25}]
+
+
+def test_incremental_achievement_facts_equal_batch(spark, scratch, data_root):
+    log = read_landing(spark, f"{data_root}/sf0.001", "achievement_log")
+
+    def run(source):
+        streaming.incremental_achievement_facts(spark, source, f"{scratch}/fact", f"{scratch}/cp", max_files_per_trigger=2)
+
+    _run_in_two_halves(log, scratch, run)
+    facts = streaming.achievement_facts(scan_parquet(spark, f"{scratch}/fact"))
+    assert spark_rows(facts)[1] == spark_rows(gold.fact_achievements(silver.silver_achievements(log)))[1]
+
+
+def test_genre_days_follow_late_and_corrected_rows(spark, scratch):
+    use_utc(spark)
+    source, log = f"{scratch}/log", []
+    members = spark.createDataFrame([(1, "rpg"), (1, "indie"), (2, "rpg"), (3, None)], "appid long, genre_id string")
+    dim = spark.createDataFrame([("rpg", "RPG"), ("indie", "Indie")], "genre_id string, genre_name string")
+    games = spark.createDataFrame([(1,), (2,), (3,)], "appid long")
+    runs = [
+        [(1, "a", "100", "2026-07-01T10:00:00Z", 1), (2, "b", "10", "2026-07-03T10:00:00Z", 2), (3, "c", "5", "2026-07-03T10:00:00Z", 3)],
+        # A peak is corrected downwards, and a day between the known ones gets its first row.
+        [(1, "a", "60", "2026-07-01T10:00:00Z", 4), (2, "b", "30", "2026-07-02T10:00:00Z", 5), (9, "z", "1", "2026-07-02T10:00:00Z", 6)],
+    ]
+    for run in runs:
+        log += run
+        spark.createDataFrame(run, PLAYER_LOG).coalesce(1).write.mode("append").parquet(source)
+        streaming.incremental_player_facts(
+            spark, source, f"{scratch}/fact", f"{scratch}/cp", summaries={f"{scratch}/days": lambda facts: reports.genre_days(members, facts)})
+        trends = reports.genre_changes(scan_parquet(spark, f"{scratch}/days"), dim)
+        facts = gold.fact_player_count(silver.silver_player_counts(spark.createDataFrame(log, PLAYER_LOG)))
+        assert spark_rows(trends)[1] == spark_rows(reports.report_genre_trends(games, dim, members, facts))[1]
+    rpg = sorted((r.date_id, r.games, r.players, r.change) for r in trends.collect() if r.genre_id == "rpg")
+    assert rpg == [(20260701, 1, 60, None), (20260702, 1, 30, -30), (20260703, 1, 10, -20)]
