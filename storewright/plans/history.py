@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewright.functions.calendar import utc_date
@@ -99,3 +99,25 @@ def player_prices(players: DataFrame, details: DataFrame) -> DataFrame:
     return players.join(spans, in_force, "left").select(
         "appid", "fetched_at", "player_count", "price_date", "price_final", "currency", "discount_percent"
     )
+
+
+def merge_games(stored: DataFrame | None, load: DataFrame, loaded_at: Column, batch: int, source: str = "app_details") -> DataFrame:
+    """The games table after a load: new games added, changed ones replaced whole, all others as they were.
+
+    ``dwh_load_timestamp`` is the time of the load that added a game;
+    ``dwh_last_updated`` and ``dwh_batch_id`` belong to the load that last added or
+    changed it. Lists count by content and order, and nulls are equal, so loading
+    the same games again changes nothing.
+    """
+    stamps = lambda added: [
+        added.alias("dwh_load_timestamp"), loaded_at.alias("dwh_last_updated"), F.lit(batch).alias("dwh_batch_id"), F.lit(source).alias("dwh_source")
+    ]
+    if stored is None:
+        return load.select("*", *stamps(loaded_at))
+    games = [F.col(column) for column in load.columns]
+    new = load.select("appid", F.struct(*games).alias("new"))
+    old = stored.select("appid", F.struct(*games).alias("old"), F.struct("*").alias("row"))
+    kept = F.col("new").isNull() | F.col("new").eqNullSafe(F.col("old"))
+    added = F.coalesce(F.col("row.dwh_load_timestamp"), loaded_at)
+    merged = F.when(kept, F.col("row")).otherwise(F.struct(*(F.col("new")[column].alias(column) for column in load.columns), *stamps(added)))
+    return old.join(new, "appid", "full").select(merged.alias("row")).select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from storewright.functions.calendar import utc_date
 from storewright.operators.sets import resume_snapshot
-from storewright.plans import bronze, gold, silver
+from storewright.plans import bronze, gold, history, silver
 from storewright.sources.files import (
     MissingSource,
     newest_by_name,
@@ -209,6 +209,22 @@ def silver_measures(spark: SparkSession, silver_root: str) -> DataFrame:
     return rows
 
 
+def merge_game_snapshots(spark: SparkSession, details: DataFrame, path: str) -> DataFrame:
+    """Merge each dated details snapshot into the stored games table, oldest first; returns the table.
+
+    Each load replaces the table in one step. Its number counts the snapshot
+    dates, so running the job again over the same snapshots repeats the numbers.
+    """
+    for number, day in enumerate(sorted(touched_periods(details, "snapshot_date")), 1):
+        load = silver.silver_games(details.where(F.col("snapshot_date") == day))
+        try:
+            stored = scan_parquet(spark, path)
+        except MissingSource:
+            stored = None
+        replace_table(history.merge_games(stored, load, F.lit(day).cast("timestamp"), number), path)
+    return scan_parquet(spark, path)
+
+
 GOLD_TABLES = [
     "dim_game",
     "dim_genre",

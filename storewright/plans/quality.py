@@ -7,7 +7,7 @@ groups yields every count at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,3 +145,38 @@ def gold_fact_audit(players: DataFrame, reviews: DataFrame, achievements: DataFr
         .unionByName(fact_audit("fact_reviews", reviews))
         .unionByName(fact_audit("fact_achievements", achievements))
     )
+
+
+#: Size of the distinct-count sketches: 2**12 registers, a standard error of 1.6 percent.
+SKETCH = 12
+
+
+def fact_day_summaries(name: str, fact: DataFrame) -> DataFrame:
+    """One row per day of a fact table, from which any span of days can be audited.
+
+    Rows are first summed per collection time, so a day is never sorted or held
+    as a whole. Every collection time lies on one day, so their numbers add up;
+    games and achievements recur, so sketches of them are kept.
+    """
+    sketch = lambda *columns: F.hll_sketch_agg(F.xxhash64(*columns), F.lit(SKETCH))
+    achievements = sketch("appid", "achievement_name") if "achievement_name" in fact.columns else F.lit(None).cast("binary")
+    collections = fact.groupBy("date_id", "fetched_at").agg(F.count(F.lit(1)).alias("rows"), sketch("appid").alias("games"), achievements.alias("achievements"))
+    return collections.groupBy("date_id").agg(
+        F.lit(name).alias("table_name"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("timestamps"),
+        F.hll_union_agg("games").alias("games"), F.hll_union_agg("achievements").alias("achievements"),
+    )
+
+
+def range_audit(days: DataFrame) -> DataFrame:
+    """Rows, collection times, games and achievements of every span between two days of each table.
+
+    ``days`` holds stored ``fact_day_summaries``; spans grow day by day over them.
+    """
+    later = days.withColumnRenamed("date_id", "last_date_id")
+    spans = days.select("table_name", F.col("date_id").alias("first_date_id")).join(later, "table_name").where("last_date_id >= first_date_id")
+    growing = Window.partitionBy("table_name", "first_date_id").orderBy("last_date_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    estimate = lambda column: F.hll_sketch_estimate(F.hll_union_agg(column).over(growing))
+    return spans.select(
+        "table_name", "first_date_id", "last_date_id", F.sum("rows").over(growing).alias("rows"), F.sum("timestamps").over(growing).alias("timestamps"),
+        estimate("games").alias("games"), F.when(F.col("table_name") == "fact_achievements", estimate("achievements")).alias("achievements"),
+    )

@@ -373,3 +373,50 @@ def report_platform_performance(metrics: DataFrame, dim_game_df: DataFrame) -> D
         F.coalesce(F.sum("peak_players"), F.lit(0)).cast(T.LongType()).alias("total_peak_players"),
         pooled_ratio(F.col("latest_total_positive"), F.col("latest_total_reviews")).alias("positive_ratio"),
     )
+
+
+def report_publisher_sales(dim_game_df: DataFrame, dim: DataFrame, bridge: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Per publisher and currency: its priced games' owner ranges, and these times their current prices.
+
+    A game's owners are those of its newest estimate with both bounds; it counts
+    fully for each of its publishers. A null currency is a group of its own.
+    """
+    ranges = estimates.where("owners_low IS NOT NULL AND owners_high IS NOT NULL").groupBy(F.col("requested_appid").alias("appid")).agg(
+        F.max_by(F.struct(F.col("owners_low").alias("low"), F.col("owners_high").alias("high")), "snapshot_date").alias("owners")
+    )
+    priced = dim_game_df.where("price_final IS NOT NULL").select("appid", "currency", "price_final").join(ranges, "appid")
+    sales = bridge.join(priced, "appid").groupBy("publisher_id", "currency").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("owners.low").alias("owners_min"), F.sum("owners.high").alias("owners_max"),
+        F.sum(F.col("owners.low") * F.col("price_final")).alias("sales_min"), F.sum(F.col("owners.high") * F.col("price_final")).alias("sales_max"),
+    )
+    return sales.join(dim, "publisher_id").select(
+        "publisher_id", "publisher_name", "currency", "games", "owners_min", "owners_max", "sales_min", "sales_max"
+    )
+
+
+def report_game_cube(dim_game_df: DataFrame, bridge: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Totals of games by genre, release year and free or paid, for every choice of these three.
+
+    ``by_...`` tells what a row is grouped by; a null there is a value of its own.
+    Rows without a genre come from games, not from their genres, so no game
+    counts twice in them.
+    """
+    measures = metrics.select("appid", "peak_players", "latest_total_reviews", "latest_total_positive")
+    games = dim_game_df.select("appid", F.year("release_date").alias("release_year"), "is_free").join(measures, "appid", "left")
+    genres = bridge.where("genre_id IS NOT NULL").select("appid", "genre_id")
+    year, free = F.col("release_year"), F.col("is_free")
+
+    def totals(rows: DataFrame, always: list[Column]) -> DataFrame:
+        sets = [[*always, *more] for more in ([], [year], [free], [year, free])]
+        grouped = lambda column: F.grouping(column) == 0
+        return rows.groupingSets(sets, *always, year, free).agg(
+            F.lit(bool(always)).alias("by_genre"), grouped("release_year").alias("by_year"), grouped("is_free").alias("by_free"),
+            F.count(F.lit(1)).alias("games"), F.coalesce(F.sum("peak_players"), F.lit(0)).alias("players"),
+            F.coalesce(F.sum("latest_total_reviews"), F.lit(0)).alias("reviews"),
+            pooled_ratio(F.col("latest_total_positive"), F.col("latest_total_reviews")).alias("positive_ratio"),
+        )
+
+    whole = totals(games, []).withColumn("genre_id", F.lit(None).cast("string"))
+    return totals(games.join(genres, "appid", "left"), [F.col("genre_id")]).unionByName(whole).select(
+        "by_genre", "by_year", "by_free", "genre_id", "release_year", "is_free", "games", "players", "reviews", "positive_ratio"
+    )

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from storewright.functions.calendar import utc_date
 from storewright.plans import bronze as B
 from storewright.plans import checks as C
+from storewright.plans import companies as CO
 from storewright.plans import gold as G
 from storewright.plans import history as H
 from storewright.plans import insights as I
@@ -449,6 +450,12 @@ def gold_fact_audit(spark: SparkSession, root: str) -> DataFrame:
     return Q.gold_fact_audit(w.fact_player_count, w.fact_reviews, w.fact_achievements)
 
 
+def merge_games(spark: SparkSession, root: str) -> DataFrame:
+    """All details snapshots merged into one games table that tells when each row was loaded and last changed."""
+    w = Warehouse(spark, root)
+    return J.merge_game_snapshots(spark, w.landing("app_details"), f"{w.work}/games")
+
+
 def synthetic_player_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Flagged synthetic daily player counts for sampled games, for demo dashboards."""
     w = Warehouse(spark, root)
@@ -566,6 +573,23 @@ def report_platform_performance(spark: SparkSession, root: str) -> DataFrame:
     return R.report_platform_performance(w.metrics, w.dim_game)
 
 
+def report_publisher_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher and currency: an estimate of its sales from owner ranges and current prices."""
+    w = Warehouse(spark, root)
+    return R.report_publisher_sales(w.dim_game, *w.companies("publisher"), owner_estimate_ranges(spark, root))
+
+
+def report_game_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Totals by genre, release year and free or paid, with every subtotal."""
+    w = Warehouse(spark, root)
+    return R.report_game_cube(w.dim_game, w.game_genre, w.metrics)
+
+
+def match_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Developer and publisher names with the company that they are spellings of."""
+    return CO.match_companies(Warehouse(spark, root).games)
+
+
 def report_sale_effect(spark: SparkSession, root: str) -> DataFrame:
     """Per game and sale: mean players in the week before the discount and in the week from its start."""
     w = Warehouse(spark, root)
@@ -597,6 +621,14 @@ def validate_silver_data(spark: SparkSession, root: str) -> DataFrame:
     return C.validate_silver_data(w.games, w.player_counts, w.reviews, w.achievements)
 
 
+def fact_range_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact table over every span of days, from one stored summary per table and day."""
+    w = Warehouse(spark, root)
+    facts = ("fact_player_count", "fact_reviews", "fact_achievements")
+    days = reduce(DataFrame.unionByName, [Q.fact_day_summaries(name, getattr(w, name)) for name in facts])
+    return Q.range_audit(w.written("audit/fact_days", days))
+
+
 def gold_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per reference between gold tables: its rows, and those whose key the dimension lacks."""
     w = Warehouse(spark, root)
@@ -659,11 +691,6 @@ PLAYER_FACT = T.StructType(
 )
 
 
-ACHIEVEMENT_FACT = T.StructType.fromDDL(
-    "appid bigint, achievement_name string, date_id int, fetched_at timestamp, percent double, greatest double, ingest_seq bigint"
-)
-
-
 def incremental_player_facts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the player log into the player-count fact, equal to a full rebuild."""
     use_utc(spark)
@@ -681,7 +708,8 @@ def incremental_achievement_facts(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = fresh_work_dir(spark, "incremental_achievement_facts")
     ST.incremental_achievement_facts(spark, landing_path(root, "achievement_log"), f"{work}/fact", f"{work}/checkpoint")
-    return ST.achievement_facts(stored_table(spark, f"{work}/fact", ACHIEVEMENT_FACT))
+    schema = "appid bigint, achievement_name string, date_id int, fetched_at timestamp, percent double, greatest double, ingest_seq bigint"
+    return ST.achievement_facts(stored_table(spark, f"{work}/fact", T.StructType.fromDDL(schema)))
 
 
 def incremental_genre_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -735,3 +763,12 @@ def stream_response_outcomes(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_work_dir(spark, "stream_response_outcomes")
     ST.stream_response_outcomes(spark, landing_path(root, "responses"), f"{work}/counts", f"{work}/checkpoint")
     return scan_parquet(spark, f"{work}/counts")
+
+
+def stream_outage_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream replies into each endpoint's outages: unbroken stretches of failed replies within a run."""
+    use_utc(spark)
+    work = fresh_work_dir(spark, "stream_outage_episodes")
+    ST.stream_outage_episodes(spark, landing_path(root, "responses"), f"{work}/outcomes", f"{work}/episodes", f"{work}/checkpoint")
+    schema = "endpoint string, run_at timestamp, first_seq bigint, started_at timestamp, ended_at timestamp, failures bigint, recovered boolean"
+    return stored_table(spark, f"{work}/episodes", T.StructType.fromDDL(schema))

@@ -10,6 +10,7 @@ from storewright.streaming.incremental import (
     stream_bronze_player_log,
     stream_response_outcomes,
 )
+from storewright.streaming.outages import outage_episodes, reply_outcomes, stream_outage_episodes
 
 __all__ = [
     "achievement_facts",
@@ -18,6 +19,9 @@ __all__ = [
     "incremental_player_facts",
     "incremental_review_facts",
     "merge_into_partitions",
+    "outage_episodes",
+    "reply_outcomes",
     "stream_bronze_player_log",
+    "stream_outage_episodes",
     "stream_response_outcomes",
 ]
