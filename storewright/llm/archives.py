@@ -6,10 +6,11 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storewright.llm.storage import slices, stored
+from storewright.llm.storage import slices
+from storewright.sources.files import stored
 
 VERSION = "WARC/1.0\r\n"
 END = "\r\n\r\n"
@@ -46,11 +47,15 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
     and ``continuation`` records that name it. A payload is also cut wherever it
     holds a record's first line itself, so that line starts a record and nothing
     else, and files can be read in splits.
+
+    Every row becomes a record of its own, repeated rows and rows without an id
+    included: a record's id is that of the page and a random part.
     """
-    urn = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(F.url_encode(F.col(column).cast("string")), F.lit("")), F.lit(">"))
+    page = lambda column: F.coalesce(F.url_encode(F.col(column).cast("string")), F.lit(""))
+    record = F.concat(F.lit("<urn:page:"), page("page_id"), F.lit("#"), "copy", F.lit(">"))
     quoted = F.col("payload").cast("string").contains(VERSION)
     pieces = F.when(quoted, F.split(F.col("payload").cast("string"), r"(?<=WARC)(?=/1\.0\r\n)")).otherwise(F.array(F.col("payload").cast("string")))
-    stored = records.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
+    stored = records.withColumn("copy", F.uuid()).withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
     last = F.greatest(F.lit(0), F.ceil(F.octet_length("piece") / chunk_bytes).cast("int") - 1)
     cut = (
         stored.withColumn("total", F.octet_length("payload"))
@@ -66,15 +71,15 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
     lines = F.concat(
         F.lit(VERSION),
         head("WARC-Type", F.when(F.col("refers_to").isNotNull(), "revisit").when(number > 1, "continuation").otherwise("response")),
-        F.when(number == 1, head("WARC-Record-ID", urn("page_id"))).otherwise(
+        F.when(number == 1, head("WARC-Record-ID", record)).otherwise(
             head("WARC-Record-ID", F.concat(F.lit("<urn:segment:"), F.uuid(), F.lit(">")))
         ),
         head("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         head("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("urn:unknown")), r"\s", "%20")),
         head("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
-        optional(F.col("refers_to").isNotNull(), head("WARC-Refers-To", urn("refers_to"))),
+        optional(F.col("refers_to").isNotNull(), head("WARC-Refers-To", F.concat(F.lit("<urn:page:"), page("refers_to"), F.lit(">")))),
         optional(~single, head("WARC-Segment-Number", number.cast("string"))),
-        optional(number > 1, head("WARC-Segment-Origin-ID", urn("page_id"))),
+        optional(number > 1, head("WARC-Segment-Origin-ID", record)),
         optional(
             ~single & (F.col("part") == F.col("parts") - 1) & (F.col("k") == F.col("last")),
             head("WARC-Segment-Total-Length", F.col("total").cast("string")),
@@ -85,23 +90,29 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
     cut.select(F.concat(lines, chunk.cast("string")).alias("value")).write.option("lineSep", END).text(path)
 
 
+def page_of(record: str | Column) -> Column:
+    """The page id in a record id; null for a page without one."""
+    return F.url_decode(F.nullif(F.substring_index(record, "#", 1), F.lit("")))
+
+
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     """Archives as a table of chunks: ``(record_id, chunk, record_type, refers_to, payload_digest, data)``.
 
     ``chunk`` numbers the segments of a record in order and is null for a record
     in one piece. Large files are read in splits, and no row is longer than the
-    chunks the archive was written with. Ids are texts.
+    chunks the archive was written with. Ids are texts; the page's id is what
+    ``page_of`` finds in that of a record.
     """
     raw = spark.read.option("lineSep", END + VERSION).text(path)
     head = F.substring_index("value", END, 1)
     field = lambda name: F.nullif(F.regexp_extract(F.col("head"), rf"(?:^|\n){name}: ([^\r\n]*)", 1), F.lit(""))
-    page = lambda name: F.url_decode(F.regexp_extract(F.col("head"), rf"(?:^|\n){name}: <urn:page:([^>]*)>", 1))
+    page = lambda name: F.regexp_extract(F.col("head"), rf"(?:^|\n){name}: <urn:page:([^>]*)>", 1)
     body = F.substring(F.col("value").cast("binary"), F.octet_length("head") + len(END) + 1, field("Content-Length").cast("int"))
     return raw.withColumn("head", head).where(field("WARC-Type").isNotNull()).select(
         F.when(field("WARC-Type") == "continuation", page("WARC-Segment-Origin-ID")).otherwise(page("WARC-Record-ID")).alias("record_id"),
         field("WARC-Segment-Number").cast("int").alias("chunk"),
         field("WARC-Type").alias("record_type"),
-        F.when(field("WARC-Refers-To").isNotNull(), page("WARC-Refers-To")).alias("refers_to"),
+        F.when(field("WARC-Refers-To").isNotNull(), page_of(page("WARC-Refers-To"))).alias("refers_to"),
         F.regexp_replace(field("WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"),
         body.alias("data"),
     )
@@ -133,7 +144,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Sizes and digests are computed from the payloads read, not taken from the
     headers. A record in one piece is digested where it is scanned; the chunks of
     larger ones are sorted and digested one after the other. A revisit has the
-    size and digest of the record it refers to. Ids are texts.
+    size and digest of the record it refers to. Ids are texts; a page archived
+    without an id has none here either.
     """
     chunks = read_chunks(spark, path)
     whole = chunks.where("chunk IS NULL AND record_type = 'response'").select(
@@ -145,12 +157,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     revisits = chunks.where("record_type = 'revisit'").select("record_id", "refers_to", F.col("payload_digest").alias("wanted"))
     targets = responses.select(F.col("digest").alias("wanted"), "bytes").where(F.col("bytes") > 0).distinct()
     final = responses.select(
-        F.col("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        page_of("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         F.lit("response").alias("record_type"), F.lit(None).cast("string").alias("refers_to"),
     )
     return final.unionByName(
         revisits.join(targets, "wanted", "left").select(
-            F.col("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("wanted").alias("payload_digest"),
+            page_of("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("wanted").alias("payload_digest"),
             F.lit("revisit").alias("record_type"), "refers_to",
         )
     )

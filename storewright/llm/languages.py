@@ -60,8 +60,9 @@ class Profiler:
 def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_languages: int = 10_000) -> dict[str, np.ndarray]:
     """One unit vector per language: the bundled profiles of all its documents.
 
-    Each profile counts by how far it is from what its partition has bundled
-    already, so thousands of copies of one text don't stand for a language.
+    Each different text counts once, its copies share its weight, so thousands of
+    copies don't stand for a language. The result is the same however rows are
+    spread over partitions.
     Rows with a null language or without letters teach nothing. Each partition
     sends one sum per language; only the final vectors reach the Spark driver. It
     refuses more than ``most_languages`` languages, which bounds that memory.
@@ -71,17 +72,19 @@ def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler, sums = Profiler(slots), {}
         for part in slices(batches):
-            for text, lang in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+            for text, lang, copies in zip(*(column.to_pylist() for column in part.columns)):
                 if (profile := profiler.profile(text)) is not None:
                     known = sums.setdefault(lang, np.zeros(DIMENSIONS, np.int64))
-                    new = 1 - float(known @ profile) / max(np.linalg.norm(known), 1e-9)
-                    known += np.rint(profile * (new * SCALE)).astype(np.int64)
+                    known += np.rint(profile * (SCALE / copies)).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.string()), pa.array([x.tolist() for x in sums.values()], pa.list_(pa.int64()))], ["lang", "sums"]
         )
 
     labelled = docs.where(F.col(lang_col).isNotNull()).select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    parts = labelled.mapInArrow(bundled, "lang string, sums array<long>").select("lang", F.posexplode("sums").alias("d", "x"))
+    keyed = labelled.withColumn("key", F.xxhash64("text", "lang"))
+    repeated = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    weighted = keyed.join(repeated, "key", "left").select("text", "lang", F.coalesce("copies", F.lit(1)).alias("copies"))
+    parts = weighted.mapInArrow(bundled, "lang string, sums array<long>").select("lang", F.posexplode("sums").alias("d", "x"))
     whole = parts.groupBy("lang", "d").agg(F.sum("x").alias("x")).groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("d", "x"))).alias("sums"))
     rows = whole.limit(most_languages + 1).collect()
     if len(rows) > most_languages:

@@ -19,6 +19,8 @@ FIRST_WIDTH, GROWTH = 0.25, 1.5
 #: A search ends when windows reach this many times the distance of the k-th nearest vector found.
 #: A vector as near then lies in a window with probability 0.87, so it misses the threshold once in hundreds.
 REACH = 1.5
+#: Vectors that are worth a task of their own.
+LEAST_ROWS = 2_048
 
 
 def matrix_of(column: pa.ChunkedArray) -> np.ndarray:
@@ -69,7 +71,7 @@ def nearest_in_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray,
 
 def nearest_vectors(
     vectors: DataFrame, queries: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-    block_rows: int = 32_768, query_rows: int = 8_192,
+    block_rows: int = 131_072, query_rows: int = 131_072,
 ) -> DataFrame:
     """The ``k`` nearest other vectors by cosine of every row for which ``queries`` holds.
 
@@ -79,9 +81,11 @@ def nearest_vectors(
     their length. Fewer than ``k`` candidates are all returned. An empty table
     gives an empty result.
 
-    All vectors are indexed, in blocks of about ``block_rows``; each block meets
-    the queries in blocks of about ``query_rows`` and keeps ``k`` rows per query,
-    so memory is bounded and groups of equal vectors cost nothing extra.
+    All vectors are indexed, in blocks of at most about ``block_rows``; each block
+    meets the queries in blocks of about ``query_rows`` and keeps ``k`` rows per
+    query, so memory is bounded and groups of equal vectors cost nothing extra.
+    Either side is sent once for each block of the other, so both blocks are as
+    large as a task can hold; small tables are cut finer, to use all cores.
     """
     usable = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("v"), queries.alias("asks")).where(
         F.col("vec_id").isNotNull()
@@ -90,7 +94,8 @@ def nearest_vectors(
     )
     usable = usable.withColumn("dims", F.size("v"))
     total, asking = usable.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, query_blocks = max(1, ceil(total / block_rows)), max(1, ceil(asking / query_rows))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks, query_blocks = max(1, ceil(total / block_rows), min(cores, total // LEAST_ROWS)), max(1, ceil(asking / query_rows))
     block = lambda count, salt: F.pmod(F.xxhash64("vec_id", "v", F.lit(salt)), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     index = usable.select("vec_id", "v", "dims", block(blocks, 1).alias("block")).select("*", every(query_blocks).alias("asked"))

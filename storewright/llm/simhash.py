@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storewright.llm.components import connected_components
-from storewright.llm.storage import slices, stored
+from storewright.llm.storage import slices
+from storewright.operators.components import connected_components
+from storewright.sources.files import stored
 
 #: The fingerprint is a ring of four 16-bit segments.
 SEGMENTS = 4
@@ -221,15 +222,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     16 hex digits and the smallest id reachable over links, the own id included.
     Rows with equal fingerprints are one node of the graph, so exact copies cost
     nothing beyond a map-side minimum. Null and blank texts share fingerprint 0.
-    A null id is never a component's id: such a row gets that of its equals, or
+    Ids may be numbers or texts. A null id is never a component's id: such a row gets that of its equals, or
     null if they have none. An empty table gives an empty result.
     """
     marked = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    groups = connected_components(fingerprint_links(nodes.where("node IS NOT NULL")))
-    final = nodes.join(groups, "node", "left").select(
-        F.col("fingerprint").alias("print"), F.coalesce("component", "node").alias("component_id")
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    links = fingerprint_links(prints.where("id IS NOT NULL").select(F.col("fingerprint").alias("node"), "fingerprint"))
+    grouped = prints.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("print"), "id", F.coalesce("component", "fingerprint").alias("component")
     )
+    final = grouped.join(grouped.groupBy("component").agg(F.min("id").alias("component_id")), "component")
     return marked.join(final, F.col("fingerprint") == F.col("print")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

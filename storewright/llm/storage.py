@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and batching for Arrow functions."""
+"""Reading the tables of a corpus folder, and batching for Arrow functions."""
 
 from __future__ import annotations
 
@@ -9,20 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from storewright.session import fresh_work_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back.
-
-    This cuts the plan, keeps rows that must not be computed twice and survives
-    the loss of executors. The table stays for as long as the caller's result
-    may be read; its folder lies under ``spark.checkpoint.dir``.
-    """
-    path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a corpus folder."""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -232,14 +234,46 @@ def test_languages_are_learned_and_recognised(spark, data_root, odd, empty):
     assert languages.learn_prototypes(empty) == {} and languages.identify_languages(empty, {}).collect() == []
 
 
-def test_long_texts_in_other_languages_are_removed(spark, data_root):
+def plain_fingerprint(text):
+    """The same fingerprint, bit by bit."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
+    shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+
+
+def test_fingerprints_and_groups_equal_brute_force_for_text_ids(spark, data_root, odd):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").selectExpr("concat('d', doc_id) AS doc_id", "text")
+    docs = docs.union(odd.where("doc_id IS NOT NULL").selectExpr("concat('odd', doc_id)", "text").distinct())
+    prints = {row.doc_id: plain_fingerprint(row.text) for row in docs.collect()}
+    group = {key: key for key in prints}
+    for key, value in sorted(prints.items()):
+        near = {group[other] for other, seen in prints.items() if (seen ^ value).bit_count() <= 3}
+        group = {other: min(near) if own in near else own for other, own in group.items()}
+    found = {row.doc_id: (int(row.fingerprint, 16), row.component_id) for row in simhash.near_duplicates(docs).collect()}
+    assert found == {key: (prints[key], group[key]) for key in prints}
+
+
+def test_language_scores_do_not_depend_on_partitions_or_copies(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang").distinct()
+    one = languages.learn_prototypes(docs.coalesce(1))
+    for other in (docs.repartition(16), docs.union(docs).union(docs.where("doc_id % 3 = 0"))):
+        found = languages.learn_prototypes(other)
+        assert found.keys() == one.keys() and all(np.allclose(found[lang], one[lang], atol=1e-5) for lang in one)
+    assert all((languages.learn_prototypes(docs.repartition(16))[lang] == one[lang]).all() for lang in one)
+
+
+def test_texts_in_other_languages_are_removed_whatever_their_length(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     clean = docs.join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("quality = 1"), "doc_id").select(docs.columns)
     # Made-up texts: Polish, Finnish and random letters.
     polish = "Wczoraj wieczorem poszliśmy do kina, ponieważ chcieliśmy zobaczyć nowy film o wojnie. Potem jedliśmy kolację w małej restauracji."
     finnish = "Eilen illalla menimme elokuviin, koska halusimme nähdä uuden elokuvan. Sen jälkeen söimme illallista pienessä ravintolassa torin lähellä."
     noise = "".join(np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz "), 2000))
-    other = spark.createDataFrame([(-1, polish, None), (-2, finnish, None), (-3, noise, None)], docs.schema)
+    long = [polish, finnish, noise]
+    short = ["Potem jedliśmy kolację w małej restauracji.", "halusimme nähdä uuden elokuvan", "Wszyscy ludzie rodzą się wolni i równi", noise[:40], noise[100:160]]
+    other = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(long + short)], docs.schema)
+    assert clean.where("length(text) < 60").count() > 2
     kept = corpus_pipeline.keep_known_languages(spark, clean.union(other), "")
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in clean.collect()}
 

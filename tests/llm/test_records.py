@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storewright.llm import archives, chats, neighbours
-from storewright.llm.components import connected_components
+from storewright.operators.components import connected_components
 
 
 def test_archives_give_back_sizes_digests_and_revisits(spark, scratch):
@@ -31,6 +31,18 @@ def test_archives_give_back_sizes_digests_and_revisits(spark, scratch):
     assert archives.read_records(spark, f"{scratch}/none").collect() == []
 
 
+def test_archives_keep_repeated_rows_and_rows_without_id_apart(spark, scratch):
+    # Made-up pages: long ones in several chunks, twice each, with and without an id.
+    long, other = "ab" * 700, "c" * 1500
+    rows = [(1, "u", long), (1, "u", long), (None, "u", other), (None, "u", other), (None, None, "short"), (None, None, "short"), (2, "u", other)]
+    archives.write_archives(archives.page_records(spark.createDataFrame(rows, "page_id long, url string, html string")), scratch + "/warc", chunk_bytes=400)
+    found = sorted((r.page_id or "", r.payload_bytes, r.record_type, r.refers_to or "") for r in archives.read_records(spark, scratch + "/warc").collect())
+    assert found == [
+        ("", 5, "response", ""), ("", 5, "response", ""), ("", 1500, "revisit", "2"), ("", 1500, "revisit", "2"),
+        ("1", 1400, "response", ""), ("1", 1400, "response", ""), ("2", 1500, "response", ""),
+    ]
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((40, 16))[rng.integers(0, 40, 1500)] + 0.6 * rng.standard_normal((1500, 16))
