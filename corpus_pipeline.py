@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewright.llm import concat_packing, decontamination, languages, quality, simhash
-from storewright.llm.storage import input_rows, stored, table
+from storewright.llm.storage import input_rows, table
+from storewright.sources.files import stored
 
-#: Cosine below which a text resembles no language that the corpus has: clean texts of at least
-#: ``SHORT_TEXT`` characters score over 0.32, random letters and most other languages under 0.25.
-LEAST_LANGUAGE_SCORE = 0.25
-#: The same for shorter texts, of which clean ones can score as low as random letters.
-LEAST_SHORT_SCORE = 0.05
-SHORT_TEXT = 120
+#: The cosine of a text with its language grows with the letter windows it has, about as
+#: sqrt(n / (n + TYPICAL_LENGTH)) for n characters. Texts below LEAST_LIKENESS of that resemble no
+#: language of the corpus: clean texts of any length reach at least 0.35, random letters and other
+#: languages mostly stay under 0.2.
+TYPICAL_LENGTH = 100
+LEAST_LIKENESS = 0.25
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     if not prototypes:
         return docs
     found = languages.identify_languages(docs, prototypes, carry=True)
-    least = F.when(F.length("text") < SHORT_TEXT, LEAST_SHORT_SCORE).otherwise(LEAST_LANGUAGE_SCORE)
+    least = LEAST_LIKENESS * F.sqrt(F.length("text") / (F.length("text") + TYPICAL_LENGTH))
     known = (F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= least)
     return input_rows(found.where(known), docs.columns)
 
