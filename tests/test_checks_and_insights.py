@@ -65,9 +65,20 @@ def test_key_audit_counts_null_and_unknown_keys(spark):
     assert (row.rows, row.orphan_rows, row.orphan_keys) == (5, 3, 1)
 
 
-def test_forecast_repeats_the_last_known_peak(spark):
+def test_forecast_adds_a_weekday_pattern_to_the_level(spark):
     daily = spark.createDataFrame([(1, 20260301, 5), (1, 20260310, 9), (2, 20260309, 4)], "appid long, date_id int, peak_players long")
     rows = insights.forecast_daily_peaks(daily).collect()
     assert {(r.appid, r.date_id, r.actual_peak, r.predicted_peak) for r in rows if r.actual_peak is not None} == {(1, 20260310, 9, 5.0)}
-    ahead = sorted((r.appid, r.date_id, r.predicted_peak) for r in rows if r.actual_peak is None)
-    assert ahead == [(1, 20260311 + i, 9.0) for i in range(7)] + [(2, 20260311 + i, 4.0) for i in range(7)]
+    ahead = {(r.appid, r.date_id): r.predicted_peak for r in rows if r.actual_peak is None}
+    # The level is 7; one Sunday lay 2 below it and one Tuesday 2 above, against 16 days of doubt.
+    expected = {(1, 20260311 + i): 7 + {4: -2 / 17, 6: 2 / 17}.get(i, 0) for i in range(7)} | {(2, 20260311 + i): 4 for i in range(7)}
+    assert ahead == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_forecast_beats_repeating_the_last_peak(spark, data_root, folder):
+    daily = Q.daily_player_stats(spark, f"{data_root}/{folder}").select("appid", "date_id", "peak_players").toPandas()
+    rows = Q.forecast_daily_peaks(spark, f"{data_root}/{folder}").where("actual_peak IS NOT NULL").toPandas()
+    known = daily[daily["date_id"] < rows["date_id"].min()].sort_values("date_id").groupby("appid")["peak_players"].last()
+    repeated = (rows["appid"].map(known) - rows["actual_peak"]).abs().sum()
+    assert (rows["predicted_peak"] - rows["actual_peak"]).abs().sum() < 0.8 * repeated

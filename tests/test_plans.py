@@ -26,6 +26,12 @@ def test_no_python_evaluation_in_plan(spark, data_root, name):
         assert node not in plan
 
 
+@pytest.mark.parametrize("name", ["top_games", "top_games_per_genre", "genre_performance", "category_performance", "platform_performance", "top_publishers", "top_developers"])
+def test_reports_do_not_read_achievements(spark, data_root, name):
+    plan = getattr(Q, f"report_{name}")(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "achievement" not in plan
+
+
 def test_log_scan_reads_only_needed_columns(spark, data_root):
     log = read_landing(spark, f"{data_root}/sf0.001", "player_log")
     plan = silver.silver_player_counts(log)._jdf.queryExecution().executedPlan().toString()
