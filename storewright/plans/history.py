@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewright.functions.calendar import utc_date
-from storewright.plans.silver import flatten_game, latest_games
+from storewright.plans.silver import GAME_COLUMNS, flatten_game, latest_games
 
 
 def catalog_changes(catalog: DataFrame) -> DataFrame:
@@ -101,23 +101,33 @@ def player_prices(players: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def merge_games(stored: DataFrame | None, load: DataFrame, loaded_at: Column, batch: int, source: str = "app_details") -> DataFrame:
-    """The games table after a load: new games added, changed ones replaced whole, all others as they were.
+def merge_games(stored: DataFrame | None, details: DataFrame, source: str = "app_details") -> DataFrame:
+    """The games table after every dated details snapshot that it hasn't seen: new games added, changed ones replaced whole.
 
+    Each snapshot date is one load, numbered from the first date of ``details``.
     ``dwh_load_timestamp`` is the time of the load that added a game;
     ``dwh_last_updated`` and ``dwh_batch_id`` belong to the load that last added or
-    changed it. Lists count by content and order, and nulls are equal, so loading
-    the same games again changes nothing.
+    changed it. Lists count by content and order, and nulls are equal.
+
+    All loads are merged at once, by comparing each game with its previous load.
+    Loads before the last stored change are in the table already; later ones are
+    taken again, which changes nothing if they are too.
     """
-    stamps = lambda added: [
-        added.alias("dwh_load_timestamp"), loaded_at.alias("dwh_last_updated"), F.lit(batch).alias("dwh_batch_id"), F.lit(source).alias("dwh_source")
-    ]
-    if stored is None:
-        return load.select("*", *stamps(loaded_at))
-    games = [F.col(column) for column in load.columns]
-    new = load.select("appid", F.struct(*games).alias("new"))
-    old = stored.select("appid", F.struct(*games).alias("old"), F.struct("*").alias("row"))
-    kept = F.col("new").isNull() | F.col("new").eqNullSafe(F.col("old"))
-    added = F.coalesce(F.col("row.dwh_load_timestamp"), loaded_at)
-    merged = F.when(kept, F.col("row")).otherwise(F.struct(*(F.col("new")[column].alias(column) for column in load.columns), *stamps(added)))
-    return old.join(new, "appid", "full").select(merged.alias("row")).select("row.*")
+    numbers = details.select("snapshot_date").distinct().withColumn("dwh_batch_id", F.row_number().over(Window.orderBy("snapshot_date")))
+    if stored is not None:
+        last_change = stored.select(F.max("dwh_last_updated")).scalar()
+        details = details.where(F.coalesce(F.col("snapshot_date") >= utc_date(last_change), F.lit(True)))
+    midnight = F.col("snapshot_date").cast("timestamp")
+    loads = flatten_game(latest_games(details, per_snapshot=True)).join(numbers, "snapshot_date")
+    stamps = ("dwh_load_timestamp", "dwh_last_updated", "dwh_batch_id")
+    seen = lambda games, fresh: games.select("appid", F.struct(*GAME_COLUMNS).alias("game"), *stamps, F.lit(fresh).alias("fresh"))
+    rows = seen(loads.withColumns({"dwh_load_timestamp": midnight, "dwh_last_updated": midnight}), True)
+    if stored is not None:
+        rows = seen(stored, False).unionByName(rows)
+    order = ("fresh", "dwh_batch_id")
+    before = F.lag("game").over(Window.partitionBy("appid").orderBy(*order))
+    changes = rows.withColumn("before", before).where(~F.col("game").eqNullSafe(F.col("before")))
+    merged = changes.groupBy("appid").agg(
+        F.max_by(F.struct("game", *stamps[1:]), F.struct(*order)).alias("last"), F.min("dwh_load_timestamp").alias("dwh_load_timestamp")
+    )
+    return merged.select("last.game.*", "dwh_load_timestamp", *(f"last.{stamp}" for stamp in stamps[1:]), F.lit(source).alias("dwh_source"))

@@ -210,18 +210,16 @@ def silver_measures(spark: SparkSession, silver_root: str) -> DataFrame:
 
 
 def merge_game_snapshots(spark: SparkSession, details: DataFrame, path: str) -> DataFrame:
-    """Merge each dated details snapshot into the stored games table, oldest first; returns the table.
+    """Merge the dated details snapshots into the stored games table, in one step; returns the table.
 
-    Each load replaces the table in one step. Its number counts the snapshot
-    dates, so running the job again over the same snapshots repeats the numbers.
+    ``details`` holds all snapshots, also those merged before, as loads are
+    numbered by their dates. Running the job again changes nothing.
     """
-    for number, day in enumerate(sorted(touched_periods(details, "snapshot_date")), 1):
-        load = silver.silver_games(details.where(F.col("snapshot_date") == day))
-        try:
-            stored = scan_parquet(spark, path)
-        except MissingSource:
-            stored = None
-        replace_table(history.merge_games(stored, load, F.lit(day).cast("timestamp"), number), path)
+    try:
+        stored = scan_parquet(spark, path)
+    except MissingSource:
+        stored = None
+    replace_table(history.merge_games(stored, details), path)
     return scan_parquet(spark, path)
 
 

@@ -42,9 +42,10 @@ AS_OF = dt.date(2026, 5, 31)
 class Warehouse:
     """Lazily derived silver and gold tables of one landing folder.
 
-    The games are written once per instance, when they are first asked for, and
-    read back, as reports derive several dimensions and bridges from them. All
-    other tables are plans, of which Spark runs only what a query needs.
+    The games with their lists are written once per instance, when they are first
+    asked for, and read back, as reports derive several dimensions and bridges from
+    them. All other tables, the game dimension included, are plans, of which Spark
+    runs only what a query needs.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date = AS_OF):
@@ -88,9 +89,13 @@ class Warehouse:
     def responses(self) -> DataFrame:
         return self.landing("responses")
 
+    @cached_property
+    def cleaned_games(self) -> DataFrame:
+        return S.silver_games(self.landing("app_details"))
+
     @cached_property
     def games(self) -> DataFrame:
-        return self.written("silver/games", S.silver_games(self.landing("app_details")))
+        return self.written("silver/games", self.cleaned_games)
 
     @cached_property
     def player_counts(self) -> DataFrame:
@@ -110,7 +115,7 @@ class Warehouse:
 
     @cached_property
     def dim_game(self) -> DataFrame:
-        return G.dim_game(self.games)
+        return G.dim_game(self.cleaned_games)
 
     @cached_property
     def dim_genre(self) -> DataFrame:

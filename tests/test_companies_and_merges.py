@@ -10,7 +10,9 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 import storewright.queries as Q
-from storewright.plans import companies, history, jobs, silver
+from storewright.operators.rows import conform_columns
+from storewright.plans import companies, jobs, silver
+from storewright.schemas import LANDING
 from storewright.sources.landing import read_landing
 
 
@@ -80,9 +82,30 @@ def test_only_changed_games_get_new_technical_columns(spark, scratch, data_root)
                 table[row.appid] = (row, old[1] if old else midnight, midnight, number)
     stamps = ("dwh_load_timestamp", "dwh_last_updated", "dwh_batch_id")
     assert {key: (tuple(row)[:-4], *(row[c] for c in stamps)) for key, row in merged.items()} == {k: (tuple(v[0]), *v[1:]) for k, v in table.items()}
-    newest = silver.silver_games(details)
-    again = history.merge_games(spark.createDataFrame(list(merged.values()), jobs.scan_parquet(spark, f"{scratch}/games").schema), newest, F.current_timestamp(), 99)
+    again = jobs.merge_game_snapshots(spark, details, f"{scratch}/games")
     assert {row.appid: row for row in again.collect()} == merged
+    # Snapshots that arrive over several runs give the same table as all at once.
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        grown = jobs.merge_game_snapshots(spark, details.where(F.col("snapshot_date") <= day), f"{scratch}/grown")
+    assert {row.appid: row for row in grown.collect()} == merged
+
+
+def test_merged_games_compare_lists_and_nulls(spark, scratch):
+    # Made-up snapshots: game 1 gets its genres reordered and back, 2 stays null, 3 is missing on a day, 4 comes late.
+    schema = "snapshot_date date, source_appid long, name string, type string, genres array<struct<id:string,description:string>>, ingest_seq long"
+    day = lambda n: dt.date(2025, 3, n)
+    a, b = ("1", "Action"), ("2", None)
+    rows = [
+        (day(1), 1, "A", [a, b]), (day(1), 2, None, None), (day(1), 3, "C", []), (day(2), 1, "A", [b, a]), (day(2), 2, None, None),
+        (day(3), 1, "A", [a, b]), (day(3), 2, None, None), (day(3), 3, "C", []), (day(3), 4, "D", [b]), (day(4), 4, "D", [b]),
+    ]
+    frame = spark.createDataFrame([(d, app, name, "game", genres, i) for i, (d, app, name, genres) in enumerate(rows)], schema)
+    details = conform_columns(frame, LANDING["app_details"])
+    table = jobs.merge_game_snapshots(spark, details, f"{scratch}/games").collect()
+    assert {row.appid: (row.dwh_load_timestamp.day, row.dwh_last_updated.day, row.dwh_batch_id) for row in table} == {
+        1: (1, 3, 3), 2: (1, 1, 1), 3: (1, 1, 1), 4: (3, 3, 3)
+    }
+    assert jobs.merge_game_snapshots(spark, details.limit(0), f"{scratch}/none").collect() == []
 
 
 def test_range_audit_stays_within_its_error(spark, data_root):
