@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = ("", "system", "user", "assistant")
 LEGAL = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 NEVER = 1e9
-#: Turns that are repaired together.
-CHUNK_TURNS = 4_096
+#: Turns that are repaired together, and the bytes of text after which a chunk takes no further turn.
+CHUNK_TURNS, CHUNK_BYTES = 4_096, 64 << 20
 
 
 class Costs(NamedTuple):
@@ -112,8 +113,8 @@ def repair_and_render(
     one row per conversation with ``first_turn`` 0. A very long one has several
     rows, whose texts make up its rendering in the order of ``first_turn``.
 
-    Turns are sorted over the whole cluster and cut into chunks of at most 4096.
-    A chunk is first summed up as the least costs between its states; from these,
+    Turns are sorted over the whole cluster and cut into chunks of at most 4096
+    turns and, but for a single longer turn, 64 MB of text. A chunk is first summed up as the least costs between its states; from these,
     the states at which a long conversation crosses chunks are chosen, and then
     all chunks are repaired on their own. So no task holds a whole conversation,
     and the result is the same least cost.
@@ -124,8 +125,22 @@ def repair_and_render(
     )
     order = ["conv_id", "turn", "role", "text"]
     ordered = rows.repartitionByRange(*order[:3], F.xxhash64("text")).sortWithinPartitions(*order[:3], F.xxhash64("text"))
-    # The id numbers the sorted rows; it is stored, so all later steps see the same chunks.
-    ordered = stored(ordered.withColumn("at", F.monotonically_increasing_id()), "turns").withColumn("chunk", F.floor(F.col("at") / CHUNK_TURNS))
+    limit = CHUNK_BYTES
+    # Every turn weighs at least its share of a full chunk, so one limit bounds turns and bytes.
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + -(-limit // CHUNK_TURNS)
+
+    @F.pandas_udf("long")
+    def full_chunks(weights: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        """How many chunks the turns before each one fill, within one sorted partition."""
+        total = 0
+        for batch in weights:
+            ends = total + batch.cumsum()
+            yield (ends - batch) // limit
+            total = int(ends.iloc[-1]) if len(ends) else total
+
+    # The id numbers the sorted rows, its upper bits the partition; it is stored, so all later steps see the same chunks.
+    ordered = stored(ordered.select("*", F.monotonically_increasing_id().alias("at"), full_chunks(weight).alias("full")), "turns")
+    ordered = ordered.withColumn("chunk", F.shiftleft(F.shiftright("at", 33), 33) + F.col("full")).drop("full")
     kind, id_type = rows.schema["conv_id"].dataType.simpleString(), arrow_type(rows, "conv_id")
 
     def runs(table: pa.Table) -> Iterator[tuple[object, int, int]]:
@@ -145,8 +160,9 @@ def repair_and_render(
             pa.array([key for key, _, _ in edges], id_type), pa.array([table["at"][start].as_py() for _, start, _ in edges], pa.int64()),
             pa.array([end - start for _, start, end in edges], pa.int64()),
             pa.array([repair.whole(roles[start:end]).ravel().tolist() for _, start, end in edges], pa.list_(pa.float64())),
+            table["chunk"][: len(edges)],
         ]
-        return pa.table(columns, names=["conv_id", "at", "turns", "costs"])
+        return pa.table(columns, names=["conv_id", "at", "turns", "costs", "chunk"])
 
     def joined(table: pa.Table) -> pa.Table:
         """The states at which each part of a conversation begins and ends, and the turns before it."""
@@ -155,8 +171,8 @@ def repair_and_render(
         after = repair.path(steps, START, None)
         before = np.cumsum([0, *table["turns"].to_pylist()[:-1]])
         last = [i == len(steps) - 1 for i in range(len(steps))]
-        columns = [table["at"], pa.array([START, *after[:-1]], pa.int32()), pa.array(after, pa.int32()), pa.array(before, pa.int64()), pa.array(last)]
-        return pa.table(columns, names=["at", "enters", "leaves", "before", "last"])
+        columns = [table["at"], pa.array([START, *after[:-1]], pa.int32()), pa.array(after, pa.int32()), pa.array(before, pa.int64()), pa.array(last), table["chunk"]]
+        return pa.table(columns, names=["at", "enters", "leaves", "before", "last", "chunk"])
 
     def rendered(table: pa.Table, edges: pa.Table) -> pa.Table:
         table, out = table.sort_by("at"), []
@@ -196,9 +212,8 @@ def repair_and_render(
 
     names = ["conv_id", "first_turn", "turns", "merged", "relabelled", "inserted", "text"]
     narrow = ordered.select("conv_id", "role", "at", "chunk")
-    ends = narrow.groupBy("chunk").applyInArrow(summed, f"conv_id {kind}, at long, turns long, costs array<double>")
-    edges = ends.groupBy("conv_id").applyInArrow(joined, "at long, enters int, leaves int, before long, last boolean")
-    edges = edges.withColumn("chunk", F.floor(F.col("at") / CHUNK_TURNS))
+    ends = narrow.groupBy("chunk").applyInArrow(summed, f"conv_id {kind}, at long, turns long, costs array<double>, chunk long")
+    edges = ends.groupBy("conv_id").applyInArrow(joined, "at long, enters int, leaves int, before long, last boolean, chunk long")
     return ordered.groupBy("chunk").cogroup(edges.groupBy("chunk")).applyInArrow(
         rendered, f"conv_id {kind}, first_turn long, turns long, merged long, relabelled long, inserted long, text string"
     )

@@ -70,9 +70,10 @@ def legal(roles):
     return len(rest) % 2 == 0 and all(role == ("user", "assistant")[i % 2] for i, role in enumerate(rest))
 
 
-@pytest.mark.parametrize("chunk", [4096, 3])
-def test_chats_become_legal_whatever_the_chunks(spark, monkeypatch, chunk):
-    monkeypatch.setattr(chats, "CHUNK_TURNS", chunk)
+@pytest.mark.parametrize(("turns", "size"), [(4096, 64 << 20), (3, 64 << 20), (4096, 50)])
+def test_chats_become_legal_whatever_the_chunks(spark, monkeypatch, turns, size):
+    monkeypatch.setattr(chats, "CHUNK_TURNS", turns)
+    monkeypatch.setattr(chats, "CHUNK_BYTES", size)
     # Made-up conversations with broken turn orders.
     talks = {i: roles for i, roles in enumerate(product(["system", "user", "assistant", None], repeat=3))}
     talks[100] = ["user", "user", "assistant", "system", "assistant"] * 4
@@ -96,6 +97,20 @@ def test_chats_become_legal_whatever_the_chunks(spark, monkeypatch, chunk):
     assert chats.repair_and_render(frame.limit(0)).collect() == []
 
 
+def test_long_turns_are_spread_over_chunks(spark, monkeypatch):
+    monkeypatch.setattr(chats, "CHUNK_BYTES", 1_000_000)
+    # Made-up turns of 300,000 bytes, one of 5,000,000, and short ones.
+    sizes = [300_000] * 12 + [5_000_000] + [10] * 20 + [300_000] * 7
+    rows = [(1, t, ("user", "assistant")[t % 2], "é" * (size // 2)) for t, size in enumerate(sizes)]
+    parts = sorted(chats.repair_and_render(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect(), key=lambda p: p.first_turn)
+    assert [p.first_turn for p in parts] == [sum(p.turns for p in parts[:i]) for i in range(len(parts))]
+    for part in parts:
+        # A chunk is closed by the turn that fills it.
+        assert sum(sizes[part.first_turn : part.first_turn + part.turns - 1]) < 1_000_000
+    whole = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in rows)
+    assert "".join(p.text for p in parts).replace("\n<|im_end|>", "<|im_end|>") == whole
+
+
 def test_components_of_paths_stars_and_nothing(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (5, 4), (4, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
