@@ -50,9 +50,18 @@ def validate_silver_data(games: DataFrame, players: DataFrame, reviews: DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
-def key_audit(name: str, table: DataFrame, column: str, dimension_name: str, dimension: DataFrame) -> DataFrame:
-    """How many rows and keys of a referring column are missing from its dimension."""
-    used = table.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+def key_counts(table: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows (``n``) of a table per combination of its keys, for ``key_audit`` of each of them."""
+    return table.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def key_audit(name: str, counts: DataFrame, column: str, dimension_name: str, dimension: DataFrame) -> DataFrame:
+    """How many rows and keys of a referring column are missing from its dimension.
+
+    ``counts`` are the table's ``key_counts``. Audits of several columns share
+    them, so Spark reads and groups the table once.
+    """
+    used = counts.groupBy(F.col(column).alias("key")).agg(F.sum("n").alias("n"))
     known = dimension.select(F.col(column).alias("key")).where("key IS NOT NULL").distinct().withColumn("found", F.lit(True))
     lost = F.col("found").isNull()
     return used.join(known, "key", "left").agg(

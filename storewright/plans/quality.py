@@ -21,7 +21,7 @@ from storewright.plans.silver import (
 from storewright.sources.files import latest_snapshot
 
 
-def _audit_counts(groups: DataFrame) -> list:
+def _audit_counts() -> list[Column]:
     """Counts over (valid, key) groups that carry ``_rows`` (raw rows in the group)."""
     valid = F.col("_valid")
     return [
@@ -50,7 +50,7 @@ def player_counts_audit(log: DataFrame) -> DataFrame:
     )
     groups = parsed.groupBy("_valid", "appid", "fetched_at").agg(F.count(F.lit(1)).alias("_rows"))
     return groups.agg(
-        *_audit_counts(groups),
+        *_audit_counts(),
         _distinct(groups, "appid", F.col("_valid")).alias("games"),
         _distinct(groups, "fetched_at", F.col("_valid")).alias("timestamps"),
     )
@@ -64,11 +64,14 @@ def achievements_audit(log: DataFrame) -> DataFrame:
     groups = parsed.groupBy("_valid", "appid", "achievement_name", "fetched_at").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("percent_value").alias("_max")
     )
-    return groups.agg(
-        *_audit_counts(groups),
-        _distinct(groups, "appid", F.col("_valid") & F.col("_max").isNotNull()).alias("games"),
-        _distinct(groups, "fetched_at", F.col("_valid") & F.col("_max").isNotNull()).alias("timestamps"),
-        F.coalesce(F.max(F.when(F.col("_valid"), F.col("_max"))) <= 1, F.lit(False)).alias("rescaled"),
+    # A game's collection has many achievements, so few rows are left to count distinct values in.
+    collections = groups.groupBy("appid", "fetched_at").agg(*_audit_counts(), F.max(F.when(F.col("_valid"), F.col("_max"))).alias("_max"))
+    names, written = ("rows_loaded", "rows_invalid", "rows_duplicate", "rows_written"), F.col("rows_written") > 0
+    return collections.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names],
+        F.count_distinct(F.when(written, F.col("appid"))).alias("games"),
+        F.count_distinct(F.when(written, F.col("fetched_at"))).alias("timestamps"),
+        F.coalesce(F.max("_max") <= 1, F.lit(False)).alias("rescaled"),
     )
 
 
@@ -82,7 +85,7 @@ def reviews_audit(snapshots: DataFrame) -> DataFrame:
         F.max_by("has_reviews", "ingest_seq").alias("_has_reviews"),
     )
     return groups.agg(
-        *_audit_counts(groups),
+        *_audit_counts(),
         F.count_if(F.col("_valid") & F.col("_has_reviews")).alias("with_reviews"),
         F.count_distinct(F.when(F.col("_valid"), F.col("fetched_at"))).alias("timestamps"),
     )
@@ -128,13 +131,13 @@ def achievement_log_rejects(log: DataFrame) -> DataFrame:
 
 
 def fact_audit(name: str, fact: DataFrame) -> DataFrame:
-    """Rows, distinct games and distinct dates of one fact table."""
+    """Rows, distinct games and distinct dates of one fact table, counted over its games' days."""
     days = fact.groupBy("appid", "date_id").agg(F.count(F.lit(1)).alias("_rows"))
     return days.agg(
         F.lit(name).alias("table_name"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast(T.LongType()).alias("rows"),
-        _distinct(days, "appid", F.lit(True)).alias("games"),
-        _distinct(days, "date_id", F.lit(True)).alias("dates"),
+        F.count_distinct("appid").alias("games"),
+        F.count_distinct("date_id").alias("dates"),
     )
 
 

@@ -20,10 +20,8 @@ def _latest(value: Column, instant: str = "fetched_at") -> Column:
     return F.max_by(value, F.col(instant))
 
 
-def fact_game_metrics(
-    dim: DataFrame, players: DataFrame, reviews: DataFrame, achievements: DataFrame
-) -> DataFrame:
-    """One row per game: player, review and achievement summaries (NULL when a fact has none)."""
+def game_popularity(dim: DataFrame, players: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per game: player and review summaries (NULL when a fact has none)."""
     player_stats = players.groupBy("appid").agg(
         _latest(F.col("player_count")).alias("latest_players"),
         F.max("player_count").alias("peak_players"),
@@ -43,6 +41,11 @@ def fact_game_metrics(
         F.col("_latest.p").alias("latest_total_positive"),
         F.col("_latest.r").alias("latest_positive_ratio"),
     )
+    return dim.select("appid", "name").join(player_stats, "appid", "left").join(review_stats, "appid", "left")
+
+
+def fact_game_metrics(popularity: DataFrame, achievements: DataFrame) -> DataFrame:
+    """The popularity of each game with its achievements at their latest collection (NULL when it has none)."""
     # Collections first: the key includes fetched_at, so a game with far more
     # achievements than any other is spread over its collections.
     per_collection = achievements.groupBy("appid", "fetched_at").agg(
@@ -55,18 +58,13 @@ def fact_game_metrics(
         F.col("_latest.n").alias("achievement_count"),
         F.col("_latest.mean").alias("mean_completion"),
     )
-    return (
-        dim.select("appid", "name")
-        .join(player_stats, "appid", "left")
-        .join(review_stats, "appid", "left")
-        .join(achievement_stats, "appid", "left")
-    )
+    return popularity.join(achievement_stats, "appid", "left")
 
 
-def report_top_games(metrics: DataFrame, k: int = 10) -> DataFrame:
+def report_top_games(popularity: DataFrame, k: int = 10) -> DataFrame:
     """Top k games by peak players (ties by appid), with their latest review ratio."""
     top = (
-        metrics.filter(F.col("peak_players").isNotNull())
+        popularity.filter(F.col("peak_players").isNotNull())
         .orderBy(F.col("peak_players").desc(), F.col("appid").asc())
         .limit(k)
     )
@@ -80,15 +78,15 @@ def report_top_games(metrics: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _member_metrics(metrics: DataFrame, bridge: DataFrame, key: str) -> DataFrame:
+def _member_metrics(popularity: DataFrame, bridge: DataFrame, key: str) -> DataFrame:
     """Bridge pairs with a non-NULL key whose game is in the game dimension."""
-    return bridge.filter(F.col(key).isNotNull()).join(metrics, "appid", "inner")
+    return bridge.filter(F.col(key).isNotNull()).join(popularity, "appid", "inner")
 
 
 def _group_performance(
-    metrics: DataFrame, dim: DataFrame, bridge: DataFrame, key: str, name: str
+    popularity: DataFrame, dim: DataFrame, bridge: DataFrame, key: str, name: str
 ) -> DataFrame:
-    members = _member_metrics(metrics, bridge, key)
+    members = _member_metrics(popularity, bridge, key)
     totals = members.groupBy(key).agg(
         F.count_distinct("appid").alias("games"),
         F.coalesce(F.sum("peak_players"), F.lit(0)).cast(T.LongType()).alias("total_peak_players"),
@@ -105,14 +103,14 @@ def _group_performance(
     )
 
 
-def report_genre_performance(metrics: DataFrame, dim: DataFrame, bridge: DataFrame) -> DataFrame:
+def report_genre_performance(popularity: DataFrame, dim: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per genre: games, summed peak players, pooled positive ratio and popularity rank."""
-    return _group_performance(metrics, dim, bridge, "genre_id", "genre_name")
+    return _group_performance(popularity, dim, bridge, "genre_id", "genre_name")
 
 
-def report_category_performance(metrics: DataFrame, dim: DataFrame, bridge: DataFrame) -> DataFrame:
+def report_category_performance(popularity: DataFrame, dim: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per store category: games, summed peak players, pooled positive ratio and popularity rank."""
-    return _group_performance(metrics, dim, bridge, "category_id", "category_name")
+    return _group_performance(popularity, dim, bridge, "category_id", "category_name")
 
 
 def daily_peaks(players: DataFrame) -> DataFrame:
@@ -151,10 +149,10 @@ def report_genre_trends(
 
 
 def _top_companies(
-    metrics: DataFrame, dim: DataFrame, bridge: DataFrame, entity: str, k: int
+    popularity: DataFrame, dim: DataFrame, bridge: DataFrame, entity: str, k: int
 ) -> DataFrame:
     key, name = f"{entity}_id", f"{entity}_name"
-    members = bridge.join(metrics, "appid", "inner")
+    members = bridge.join(popularity, "appid", "inner")
     totals = members.groupBy(key).agg(
         F.count_distinct("appid").alias("games"),
         F.coalesce(F.sum("latest_total_reviews"), F.lit(0)).cast(T.LongType()).alias("total_reviews"),
@@ -172,14 +170,14 @@ def _top_companies(
     )
 
 
-def report_top_publishers(metrics: DataFrame, dim: DataFrame, bridge: DataFrame, k: int = 10) -> DataFrame:
+def report_top_publishers(popularity: DataFrame, dim: DataFrame, bridge: DataFrame, k: int = 10) -> DataFrame:
     """Top k publishers by total reviews of their games."""
-    return _top_companies(metrics, dim, bridge, "publisher", k)
+    return _top_companies(popularity, dim, bridge, "publisher", k)
 
 
-def report_top_developers(metrics: DataFrame, dim: DataFrame, bridge: DataFrame, k: int = 10) -> DataFrame:
+def report_top_developers(popularity: DataFrame, dim: DataFrame, bridge: DataFrame, k: int = 10) -> DataFrame:
     """Top k developers by total reviews of their games."""
-    return _top_companies(metrics, dim, bridge, "developer", k)
+    return _top_companies(popularity, dim, bridge, "developer", k)
 
 
 def report_review_summary(dim_game_df: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -271,7 +269,7 @@ def report_developer_publisher_pairs(
 
 
 def report_top_games_per_genre(
-    metrics: DataFrame, dim: DataFrame, bridge: DataFrame, k: int = 5
+    popularity: DataFrame, dim: DataFrame, bridge: DataFrame, k: int = 5
 ) -> DataFrame:
     """Per genre, the top k games by peak players (ties by appid).
 
@@ -281,7 +279,7 @@ def report_top_games_per_genre(
     """
     members = (
         bridge.join(dim.select("genre_id"), "genre_id", "left_semi")
-        .join(metrics.filter(F.col("peak_players").isNotNull()), "appid", "inner")
+        .join(popularity.filter(F.col("peak_players").isNotNull()), "appid", "inner")
     )
     order = Window.partitionBy("genre_id").orderBy(F.col("peak_players").desc(), F.col("appid").asc())
     ranked = members.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
@@ -354,7 +352,7 @@ def review_growth(history: DataFrame) -> DataFrame:
 PLATFORMS = ("windows", "mac", "linux")
 
 
-def report_platform_performance(metrics: DataFrame, dim_game_df: DataFrame) -> DataFrame:
+def report_platform_performance(popularity: DataFrame, dim_game_df: DataFrame) -> DataFrame:
     """Per platform: games that run on it, their summed peak players and pooled positive ratio.
 
     A game counts in every platform it supports; a NULL flag counts as not
@@ -367,7 +365,7 @@ def report_platform_performance(metrics: DataFrame, dim_game_df: DataFrame) -> D
             "stack(3, 'windows', on_windows, 'mac', on_mac, 'linux', on_linux) as (platform, supported)"
         ),
     ).filter(F.coalesce(F.col("supported"), F.lit(False)))
-    members = flags.join(metrics, "appid", "inner")
+    members = flags.join(popularity, "appid", "inner")
     return members.groupBy("platform").agg(
         F.count_distinct("appid").alias("games"),
         F.coalesce(F.sum("peak_players"), F.lit(0)).cast(T.LongType()).alias("total_peak_players"),
@@ -394,14 +392,14 @@ def report_publisher_sales(dim_game_df: DataFrame, dim: DataFrame, bridge: DataF
     )
 
 
-def report_game_cube(dim_game_df: DataFrame, bridge: DataFrame, metrics: DataFrame) -> DataFrame:
+def report_game_cube(dim_game_df: DataFrame, bridge: DataFrame, popularity: DataFrame) -> DataFrame:
     """Totals of games by genre, release year and free or paid, for every choice of these three.
 
     ``by_...`` tells what a row is grouped by; a null there is a value of its own.
     Rows without a genre come from games, not from their genres, so no game
     counts twice in them.
     """
-    measures = metrics.select("appid", "peak_players", "latest_total_reviews", "latest_total_positive")
+    measures = popularity.select("appid", "peak_players", "latest_total_reviews", "latest_total_positive")
     games = dim_game_df.select("appid", F.year("release_date").alias("release_year"), "is_free").join(measures, "appid", "left")
     genres = bridge.where("genre_id IS NOT NULL").select("appid", "genre_id")
     year, free = F.col("release_year"), F.col("is_free")

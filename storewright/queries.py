@@ -165,11 +165,13 @@ class Warehouse:
     def fact_achievements(self) -> DataFrame:
         return G.fact_achievements(self.achievements)
 
+    @cached_property
+    def popularity(self) -> DataFrame:
+        return R.game_popularity(self.dim_game, self.fact_player_count, self.fact_reviews)
+
     @cached_property
     def metrics(self) -> DataFrame:
-        return R.fact_game_metrics(
-            self.dim_game, self.fact_player_count, self.fact_reviews, self.fact_achievements
-        )
+        return R.fact_game_metrics(self.popularity, self.fact_achievements)
 
 
 class StoredWarehouse:
@@ -209,11 +211,13 @@ class StoredWarehouse:
             return self._tables[name]
         raise AttributeError(name)
 
+    @cached_property
+    def popularity(self) -> DataFrame:
+        return R.game_popularity(self.dim_game, self.fact_player_count, self.fact_reviews)
+
     @cached_property
     def metrics(self) -> DataFrame:
-        return R.fact_game_metrics(
-            self.dim_game, self.fact_player_count, self.fact_reviews, self.fact_achievements
-        )
+        return R.fact_game_metrics(self.popularity, self.fact_achievements)
 
 
 # Bronze ---------------------------------------------------------------------
@@ -502,25 +506,25 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def report_top_games(spark: SparkSession, root: str) -> DataFrame:
     """The ten games with the most peak players, with their latest review ratio."""
-    return R.report_top_games(Warehouse(spark, root).metrics, 10)
+    return R.report_top_games(Warehouse(spark, root).popularity, 10)
 
 
 def report_top_games_per_genre(spark: SparkSession, root: str) -> DataFrame:
     """Per genre, the five games with the most peak players."""
     w = Warehouse(spark, root)
-    return R.report_top_games_per_genre(w.metrics, w.dim_genre, w.game_genre, 5)
+    return R.report_top_games_per_genre(w.popularity, w.dim_genre, w.game_genre, 5)
 
 
 def report_genre_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per genre: games, summed peak players, pooled positive ratio and popularity rank."""
     w = Warehouse(spark, root)
-    return R.report_genre_performance(w.metrics, w.dim_genre, w.game_genre)
+    return R.report_genre_performance(w.popularity, w.dim_genre, w.game_genre)
 
 
 def report_category_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per store category: games, summed peak players, pooled positive ratio and popularity rank."""
     w = Warehouse(spark, root)
-    return R.report_category_performance(w.metrics, w.dim_category, w.game_category)
+    return R.report_category_performance(w.popularity, w.dim_category, w.game_category)
 
 
 def report_genre_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -532,13 +536,13 @@ def report_genre_trends(spark: SparkSession, root: str) -> DataFrame:
 def report_top_publishers(spark: SparkSession, root: str) -> DataFrame:
     """The ten publishers with the most reviews, with game count and pooled ratio."""
     w = Warehouse(spark, root)
-    return R.report_top_publishers(w.metrics, w.dim_publisher, w.game_publisher, 10)
+    return R.report_top_publishers(w.popularity, w.dim_publisher, w.game_publisher, 10)
 
 
 def report_top_developers(spark: SparkSession, root: str) -> DataFrame:
     """The ten developers with the most reviews, with game count and pooled ratio."""
     w = Warehouse(spark, root)
-    return R.report_top_developers(w.metrics, w.dim_developer, w.game_developer, 10)
+    return R.report_top_developers(w.popularity, w.dim_developer, w.game_developer, 10)
 
 
 def report_review_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -575,7 +579,7 @@ def report_developer_publisher_pairs(spark: SparkSession, root: str) -> DataFram
 def report_platform_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per platform: games, summed peak players and pooled positive ratio."""
     w = Warehouse(spark, root)
-    return R.report_platform_performance(w.metrics, w.dim_game)
+    return R.report_platform_performance(w.popularity, w.dim_game)
 
 
 def report_publisher_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -587,7 +591,7 @@ def report_publisher_sales(spark: SparkSession, root: str) -> DataFrame:
 def report_game_cube(spark: SparkSession, root: str) -> DataFrame:
     """Totals by genre, release year and free or paid, with every subtotal."""
     w = Warehouse(spark, root)
-    return R.report_game_cube(w.dim_game, w.game_genre, w.metrics)
+    return R.report_game_cube(w.dim_game, w.game_genre, w.popularity)
 
 
 def match_companies(spark: SparkSession, root: str) -> DataFrame:
@@ -642,10 +646,13 @@ def gold_key_audit(spark: SparkSession, root: str) -> DataFrame:
     for kind in ("developer", "publisher"):
         tables[f"dim_{kind}"], tables[f"game_{kind}"] = w.companies(kind)
     kinds = ("genre", "category", "developer", "publisher")
-    references = [(name, "appid", "dim_game") for name in (*facts, *(f"game_{kind}" for kind in kinds))]
-    references += [(name, "date_id", "dim_date") for name in facts]
-    references += [(f"game_{kind}", f"{kind}_id", f"dim_{kind}") for kind in kinds]
-    return reduce(DataFrame.unionByName, [C.key_audit(name, tables[name], column, to, tables[to]) for name, column, to in references])
+    references = {name: {"appid": "dim_game", "date_id": "dim_date"} for name in facts}
+    references |= {f"game_{kind}": {"appid": "dim_game", f"{kind}_id": f"dim_{kind}"} for kind in kinds}
+    audits = []
+    for name, columns in references.items():
+        counts = C.key_counts(tables[name], list(columns))
+        audits += [C.key_audit(name, counts, column, to, tables[to]) for column, to in columns.items()]
+    return reduce(DataFrame.unionByName, audits)
 
 
 def pending_fetches(spark: SparkSession, root: str) -> DataFrame:

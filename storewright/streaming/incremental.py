@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storewright.operators.rows import keep_last
+from storewright.operators.rows import drop_invalid, keep_last
 from storewright.plans.bronze import bronze_player_counts, response_outcomes
 from storewright.plans.gold import FACT_REVIEW_COLUMNS
 from storewright.functions.calendar import date_key, utc_date
@@ -91,7 +91,7 @@ def player_fact_rows(batch: DataFrame) -> DataFrame:
         "fetched_at",
         truncate_to_long(F.col("count_value")).alias("player_count"),
         "ingest_seq",
-        F.coalesce(player_count_is_valid(), F.lit(False)).alias("_valid"),
+        player_count_is_valid().alias("_valid"),
     )
 
 
@@ -114,7 +114,7 @@ def valid_rows(flagged: DataFrame) -> DataFrame:
     Filtering the cached batch reads the stored flag; filtering before the
     cache would let Spark push the test below the parsing and parse twice.
     """
-    return flagged.filter(F.col("_valid")).drop("_valid")
+    return drop_invalid(flagged, [F.col("_valid")]).drop("_valid")
 
 
 def achievement_fact_rows(batch: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def achievement_fact_rows(batch: DataFrame) -> DataFrame:
         F.col("percent_value").alias("percent"),
         F.col("percent_value").alias("greatest"),
         "ingest_seq",
-        F.coalesce(achievement_is_valid(), F.lit(False)).alias("_valid"),
+        achievement_is_valid().alias("_valid"),
     )
 
 

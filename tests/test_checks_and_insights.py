@@ -61,7 +61,7 @@ def test_terms_count_each_review_once(spark):
 
 def test_key_audit_counts_null_and_unknown_keys(spark):
     table, known = spark.createDataFrame([(1,), (1,), (2,), (2,), (None,)], "appid long"), spark.createDataFrame([(1,), (None,)], "appid long")
-    row = checks.key_audit("t", table, "appid", "d", known).first()
+    row = checks.key_audit("t", checks.key_counts(table, ["appid"]), "appid", "d", known).first()
     assert (row.rows, row.orphan_rows, row.orphan_keys) == (5, 3, 1)
 
 

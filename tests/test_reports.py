@@ -41,7 +41,7 @@ def metrics(spark, players, achievements):
         [(1, at(1), 10, 5, 0.5), (1, at(2), None, None, None), (2, at(2), 4, 3, 0.75), (2, at(1), 8, 8, 1.0)],
         "appid long, fetched_at timestamp, total_reviews long, total_positive long, positive_ratio double",
     )
-    return reports.fact_game_metrics(games, players, reviews, achievements)
+    return reports.fact_game_metrics(reports.game_popularity(games, players, reviews), achievements)
 
 
 def test_metrics_keep_games_without_facts_and_take_the_latest_rows(metrics):
