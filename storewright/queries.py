@@ -642,7 +642,8 @@ def gold_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per reference between gold tables: its rows, and those whose key the dimension lacks."""
     w = Warehouse(spark, root)
     facts = ("fact_player_count", "fact_reviews", "fact_achievements")
-    tables = {name: getattr(w, name) for name in (*facts, "game_genre", "game_category", "dim_game", "dim_date", "dim_genre", "dim_category")}
+    tables = {name: getattr(w, name) for name in (*facts, "game_genre", "game_category", "dim_date", "dim_genre", "dim_category")}
+    tables["dim_game"] = G.dim_game(w.games)  # written for the companies anyway
     for kind in ("developer", "publisher"):
         tables[f"dim_{kind}"], tables[f"game_{kind}"] = w.companies(kind)
     kinds = ("genre", "category", "developer", "publisher")
