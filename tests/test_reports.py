@@ -57,6 +57,58 @@ def test_top_games_break_ties_by_appid_and_leave_out_games_never_observed(metric
     assert rows(reports.report_top_games(metrics, 1)) == [(1, 1, "One", 9, None)]
 
 
+@pytest.fixture(scope="module")
+def members(spark):
+    """Games 1 and 2 share a group, 3 was never played or reviewed, and 9 is no known game."""
+    return spark.createDataFrame([(1, 10), (2, 10), (9, 10), (3, 20), (2, 30), (1, None), (3, 40)], "appid long, member long")
+
+
+def groups(spark, members, kind: str):
+    """A dimension that lacks group 40, and its bridge."""
+    dimension = spark.createDataFrame([(10, "Ten"), (20, "Twenty"), (30, "Thirty"), (50, "Without games")], f"{kind}_id long, {kind}_name string")
+    return dimension, members.withColumnRenamed("member", f"{kind}_id")
+
+
+@pytest.mark.parametrize("kind", ["genre", "category"])
+def test_groups_are_ranked_by_the_summed_peaks_of_their_known_games(spark, metrics, members, kind):
+    report = getattr(reports, f"report_{kind}_performance")
+    assert rows(report(metrics, *groups(spark, members, kind))) == [(10, "Ten", 2, 18, 0.75, 1), (20, "Twenty", 1, 0, None, 3), (30, "Thirty", 1, 9, 0.75, 2)]
+
+
+@pytest.mark.parametrize("kind", ["publisher", "developer"])
+def test_top_companies_break_ties_by_id(spark, metrics, members, kind):
+    report = getattr(reports, f"report_top_{kind}s")
+    dimension, bridge = groups(spark, members.where("member IS NOT NULL"), kind)
+    assert rows(report(metrics, dimension, bridge)) == [(1, 10, "Ten", 2, 4, 0.75), (2, 30, "Thirty", 1, 4, 0.75), (3, 20, "Twenty", 1, 0, None)]
+    assert rows(report(metrics, dimension, bridge, 1)) == [(1, 10, "Ten", 2, 4, 0.75)]
+
+
+def test_platforms_count_games_that_say_they_run_there(spark, metrics):
+    games = spark.createDataFrame([(1, True, None, False), (2, True, True, False), (3, False, True, None)], "appid long, on_windows boolean, on_mac boolean, on_linux boolean")
+    assert rows(reports.report_platform_performance(metrics, games)) == [("mac", 2, 9, 0.75), ("windows", 2, 18, 0.75)]
+
+
+def test_genre_trends_sum_daily_peaks_and_compare_with_the_previous_observed_day(spark, players, metrics, members):
+    assert rows(reports.report_genre_trends(metrics, *groups(spark, members, "genre"), players)) == [
+        (10, "Ten", 20260301, 1, 9, None), (10, "Ten", 20260302, 1, 9, 0), (10, "Ten", 20260304, 1, 7, -2), (30, "Thirty", 20260302, 1, 9, None)
+    ]
+
+
+def test_weekdays_weigh_every_observation_alike(spark, players):
+    days = spark.createDataFrame([(20260301, 7, "Sunday"), (20260302, 1, "Monday")], "date_id int, day_of_week int, day_name string")
+    assert rows(reports.report_weekday_players(players, days)) == [(1, "Monday", 2, 2, 54.0), (7, "Sunday", 2, 1, 7.0)]
+
+
+def test_self_published_pairs_have_equal_names(spark, members):
+    games = spark.createDataFrame([(1,), (2,), (3,)], "appid long")
+    made_by = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (9, 2)], "appid long, developer_id long")
+    developers = spark.createDataFrame([(1, "Ten"), (2, "Other")], "developer_id long, developer_name string")
+    publishers, published_by = groups(spark, members.where("member IS NOT NULL"), "publisher")
+    assert rows(reports.report_developer_publisher_pairs(games, developers, made_by, publishers, published_by)) == [
+        (1, "Ten", 10, "Ten", 2, True), (1, "Ten", 30, "Thirty", 1, False), (2, "Other", 20, "Twenty", 1, False)
+    ]
+
+
 def test_daily_stats_compare_with_the_previous_observed_day(players):
     assert rows(reports.daily_player_stats(players.where("appid = 1"))) == [(1, 20260301, 2, 5, 9, 7.0, None), (1, 20260304, 1, 7, 7, 7.0, -2)]
 
