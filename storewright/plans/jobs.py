@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from storewright.functions.calendar import utc_date
 from storewright.operators.sets import resume_snapshot
 from storewright.plans import bronze, gold, history, silver
+from storewright.session import fresh_work_dir
 from storewright.sources.files import (
     MissingSource,
     newest_by_name,
@@ -85,8 +86,20 @@ def run_days(responses: DataFrame, endpoint: str) -> list:
     return touched_periods(replies.select(utc_date(F.col("run_at")).alias("day")), "day")
 
 
+def split_by_endpoint(responses: DataFrame) -> DataFrame:
+    """Copy the replies to the shared folder with one subfolder per endpoint, so that a read of one skips all others."""
+    path = fresh_work_dir(responses.sparkSession, "replies")
+    responses.write.option("compression", "zstd").partitionBy("endpoint").parquet(path)
+    return responses.sparkSession.read.schema(responses.schema).parquet(path)
+
+
 def load_bronze(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
-    """Unpack all landed replies into bronze snapshots and logs under ``root``."""
+    """Unpack all landed replies into bronze snapshots and logs under ``root``.
+
+    Every dataset comes from the replies of one endpoint. They are split by endpoint
+    first, so each of the many reads below takes only its own replies' bodies.
+    """
+    responses = split_by_endpoint(responses)
     results: list[tuple[str, str | None, int]] = []
     snapshots = [
         ("catalog", bronze.bronze_catalog(responses), "snapshot_date", None, None),
