@@ -103,6 +103,18 @@ def test_csv_log_round_trip_keeps_odd_names(spark, scratch):
          (3, "  padded  ", "NA", "null", 3)])
 
 
+def test_a_long_run_in_a_csv_log_can_be_read_by_several_tasks(spark, scratch):
+    # Made-up rows, all from one partition; every name holds a newline.
+    rows = spark.range(600_000).coalesce(1).select(
+        F.col("id").alias("appid"), F.lit("two\nlines").alias("name"), F.lit("1").alias("player_count"), F.lit("now").alias("fetched_at"), F.col("id").alias("ingest_seq")
+    )
+    sink_csv_append(rows, f"{scratch}/log")
+    back = scan_csv_log(spark, f"{scratch}/log", PLAYER_LOG)
+    per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 600_000 and max(per_file) <= 250_000
+    assert back.filter("name = 'two\nlines' and appid = ingest_seq").distinct().count() == 600_000
+
+
 def test_loading_in_two_halves_equals_one_load(spark, data_root, scratch):
     responses = read_landing(spark, f"{data_root}/sf0.01", "responses")
     middle = responses.approxQuantile("ingest_seq", [0.5], 0.0)[0]
